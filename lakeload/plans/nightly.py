@@ -167,3 +167,28 @@ def split_table_scan(
         pieces = spark.sparkContext.defaultParallelism
     split = SplitSpec(column, int(lower), int(upper), int(pieces))
     return source.read(spark, S.CONSTITUENT_ADDRESS.source, split)
+
+
+WAREHOUSE_JOB_SUMMARY_SQL = """
+SELECT 'DataWarehouse.DimSource' AS TableName, 'glue-job-datawarehouse-dim-migration' AS JobName,
+       (SELECT count(*) FROM dim_source) AS row_count
+UNION ALL SELECT 'Model.DimEmailAddress', 'datawarehouse-dim-migration', (SELECT count(*) FROM dim_email_address)
+UNION ALL SELECT 'Model.DimConstituentAggDemographic', 'datawarehouse-dim-migration',
+                 (SELECT count(*) FROM dim_constituent_demographic)
+UNION ALL SELECT 'Model.DimAddress', 'datawarehouse-dim-migration', (SELECT count(*) FROM dim_address)
+UNION ALL SELECT 'Model.FactConstituentAddress', 'datawarehouse-dim-migration',
+                 (SELECT count(*) FROM fact_constituent_address)
+UNION ALL SELECT 'Model.DimConstituent', 'glue-job-dimconstituent-data-migration', (SELECT count(*) FROM dim_constituent)
+"""
+
+PROSPECT_JOB_SUMMARY_SQL = """
+SELECT 'Prospect.DimProspect' AS TableName, 'glue-job-prospectdb-data-migration' AS JobName,
+       (SELECT count(*) FROM dim_prospect) AS row_count
+UNION ALL SELECT 'Prospect.DimProspectDemographic', 'glue-job-prospectdb-data-migration',
+                 (SELECT count(*) FROM dim_prospect_demographic)
+"""
+
+SPLIT_TABLE_SCAN_SQL = """
+SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator, LinkStatus, ETLModifiedDate
+FROM fact_constituent_address
+"""
