@@ -192,3 +192,89 @@ SPLIT_TABLE_SCAN_SQL = """
 SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator, LinkStatus, ETLModifiedDate
 FROM fact_constituent_address
 """
+
+
+# What each load writes, apart from the run timestamp (which a caller chooses):
+# the kept columns in order, mask tokens in place, and the two audit labels.
+LOAD_SOURCE_SQL = """
+SELECT SourceSK, SourceName, SourceSystemCode, IsActive, ETLModifiedDate,
+       'glue-job-datawarehouse-dim-migration' AS JobName, 'DataWarehouse.DimSource' AS TableName
+FROM dim_source
+"""
+
+LOAD_EMAIL_MASKED_SQL = """
+SELECT EmailAddressSK, 'masked' AS EmailAddressNK, 'masked' AS ProspectID, 'masked' AS CEREmailID,
+       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate,
+       'datawarehouse-dim-migration' AS JobName, 'Model.DimEmailAddress' AS TableName
+FROM dim_email_address
+"""
+
+LOAD_EMAIL_CLEAR_SQL = """
+SELECT EmailAddressSK, EmailAddressNK, ProspectID, CEREmailID,
+       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate,
+       'datawarehouse-dim-migration' AS JobName, 'Model.DimEmailAddress' AS TableName
+FROM dim_email_address
+"""
+
+LOAD_DEMOGRAPHIC_MASKED_SQL = """
+SELECT Age, ChildrenInterestsIndicator, 'masked' AS Education, 'masked' AS EthnicCode, 'masked' AS EthnicGroup,
+       EthnicIq, 'masked' AS EthnicIqZip4, 'masked' AS GrandChildrenIndicator, HomeToIncomeRatio,
+       HomeToIncomeRatioZip4, IncomeChangeIn12Month, IncomeIqPlus, IncomeIqPlusDisplay, IncomeIqPlusDisplayZip4,
+       IncomeIqPlusRatio, IncomeIqPlusRatioZip4, IncomeIqPlusZip4, 'masked' AS LanguageCode, 'masked' AS Marital,
+       'masked' AS SpendexEducation, SpendexEducationZip4,
+       'datawarehouse-dim-migration' AS JobName, 'Model.DimConstituentAggDemographic' AS TableName
+FROM dim_constituent_demographic
+"""
+
+LOAD_DEMOGRAPHIC_CLEAR_SQL = """
+SELECT Age, ChildrenInterestsIndicator, Education, EthnicCode, EthnicGroup, EthnicIq, EthnicIqZip4,
+       GrandChildrenIndicator, HomeToIncomeRatio, HomeToIncomeRatioZip4, IncomeChangeIn12Month, IncomeIqPlus,
+       IncomeIqPlusDisplay, IncomeIqPlusDisplayZip4, IncomeIqPlusRatio, IncomeIqPlusRatioZip4, IncomeIqPlusZip4,
+       LanguageCode, Marital, SpendexEducation, SpendexEducationZip4,
+       'datawarehouse-dim-migration' AS JobName, 'Model.DimConstituentAggDemographic' AS TableName
+FROM dim_constituent_demographic
+"""
+
+LOAD_ADDRESS_SQL = """
+SELECT AddressSK, CityName, PostalCode, PostalCodeExtension, CountryCode, CountryDescription,
+       'datawarehouse-dim-migration' AS JobName, 'Model.DimAddress' AS TableName
+FROM dim_address
+"""
+
+LOAD_CONSTITUENT_ADDRESS_SQL = """
+SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator,
+       'datawarehouse-dim-migration' AS JobName, 'Model.FactConstituentAddress' AS TableName
+FROM fact_constituent_address
+"""
+
+LOAD_CONSTITUENT_SQL = """
+SELECT ConstituentSK, C360ConstituentNK,
+       'glue-job-dimconstituent-data-migration' AS JobName, 'Model.DimConstituent' AS TableName
+FROM dim_constituent
+"""
+
+LOAD_PROSPECT_MASKED_SQL = """
+SELECT 'masked@masked.com' AS IndividualFirstName, 'masked@masked.com' AS IndividualLastName,
+       'glue-job-prospectdb-data-migration' AS JobName, 'Prospect.DimProspect' AS TableName
+FROM dim_prospect
+"""
+
+LOAD_PROSPECT_CLEAR_SQL = """
+SELECT IndividualFirstName, IndividualLastName,
+       'glue-job-prospectdb-data-migration' AS JobName, 'Prospect.DimProspect' AS TableName
+FROM dim_prospect
+"""
+
+LOAD_PROSPECT_DEMOGRAPHIC_MASKED_SQL = """
+SELECT '-1' AS IndividualAge, 'masked' AS IndividualGender, Individualethnicityidentificationsystemcode,
+       IndividualEthnicityIdentificationSystemV2Code, IndividualAIQ_ID, IndividualInfutorPID,
+       'glue-job-prospectdb-data-migration' AS JobName, 'Prospect.DimProspectDemographic' AS TableName
+FROM dim_prospect_demographic
+"""
+
+LOAD_PROSPECT_DEMOGRAPHIC_CLEAR_SQL = """
+SELECT IndividualAge, IndividualGender, Individualethnicityidentificationsystemcode,
+       IndividualEthnicityIdentificationSystemV2Code, IndividualAIQ_ID, IndividualInfutorPID,
+       'glue-job-prospectdb-data-migration' AS JobName, 'Prospect.DimProspectDemographic' AS TableName
+FROM dim_prospect_demographic
+"""

@@ -42,10 +42,19 @@ class SplitSpec:
         if self.upper < self.lower:
             raise ValueError("upper bound must not be below lower bound")
 
+    def effective_pieces(self) -> int:
+        """The piece count actually used: at most one piece per key between the bounds.
+
+        This is the rule Spark's own JDBC reader applies, so both sources split alike
+        and no piece is an empty key range.
+        """
+        return max(1, min(self.pieces, self.upper - self.lower))
+
     def boundaries(self) -> list[int]:
-        """The ``pieces - 1`` inner boundaries, evenly spaced between the bounds."""
+        """The inner boundaries, strictly increasing and evenly spaced between the bounds."""
         span = self.upper - self.lower
-        return [self.lower + (span * i) // self.pieces for i in range(1, self.pieces)]
+        k = self.effective_pieces()
+        return [self.lower + (span * i) // k for i in range(1, k)]
 
     def predicates(self) -> list[Column]:
         """One predicate per piece; together they cover every row exactly once."""

@@ -29,7 +29,7 @@ class ParquetExtracts:
 
     def read(self, spark: SparkSession, table: SourceTable, split: SplitSpec | None = None) -> DataFrame:
         df = self.table(spark, table.extract)
-        if split is None or split.pieces == 1:
+        if split is None or split.effective_pieces() == 1:
             return df
         # Each piece is its own scan with its range pushed into the Parquet reader,
         # the file-side twin of one JDBC query per range. Row groups whose min/max

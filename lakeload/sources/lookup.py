@@ -74,5 +74,8 @@ def _split_header(line: str) -> list[str]:
 
 
 def force_parse(df: DataFrame) -> Column:
-    """An aggregate that reads every field of every row, so a strict parse fails now."""
-    return F.count(F.hash(*[F.col(c) for c in df.columns]))
+    """An aggregate that reads every field of every row, so a strict parse fails now.
+
+    A sum of row hashes cannot be simplified away by the optimizer, unlike a count.
+    """
+    return F.sum(F.hash(*[F.col(c) for c in df.columns]).cast("bigint"))
