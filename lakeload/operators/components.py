@@ -44,11 +44,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col(DST).alias("u"), F.col(SRC).alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
-        .select(F.col("v").alias(SRC), F.col("m").alias(DST))
-        .distinct()
+    # Repeated edges are removed by the small-star step that always follows.
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+        F.col("v").alias(SRC), F.col("m").alias(DST)
     )
 
 
@@ -63,12 +61,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has one parent and every parent is a root."""
-    several_parents = edges.groupBy(SRC).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not several_parents.isEmpty():
-        return False
-    parents_with_parents = edges.join(edges.select(F.col(SRC).alias(DST)), DST, "left_semi")
-    return parents_with_parents.isEmpty()
+    """True when every node has at most one parent and no parent has a parent itself.
+
+    One aggregation over both ends of every edge answers both questions.
+    """
+    ends = edges.select(F.col(SRC).alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        edges.select(F.col(DST).alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    per_node = ends.groupBy("n").agg(F.sum("up").alias("parents"), F.max("down").alias("is_parent"))
+    broken = per_node.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
+    return broken.isEmpty()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:

@@ -18,7 +18,7 @@ from lakeload.plans import specs as S
 from lakeload.plans.loads import lake_root, load_table, preflight, read_table_snapshot, run_job
 from lakeload.sources.base import SplitSpec
 from lakeload.sources.extracts import ParquetExtracts
-from lakeload.sources.lookup import force_parse, parse_csv_lines
+from lakeload.sources.lookup import force_parse, parse_csv_lines, read_csv_lookup
 
 MASK_ON = "true"
 MASK_OFF = "false"
@@ -136,6 +136,11 @@ def publish_lookup(spark: SparkSession, parsed: DataFrame, root: str, area: str,
     return read_snapshot(spark, root, area, table)
 
 
+def load_lookup_file(spark: SparkSession, path: str, schema: str, root: str, area: str, table: str) -> DataFrame:
+    """Read a CSV lookup file strictly (header checked, fixed schema) and publish it."""
+    return publish_lookup(spark, read_csv_lookup(spark, path, schema), root, area, table)
+
+
 def territory_lookup_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Parse the territory CSV (held as numbered lines) and publish it under DATADB/territory."""
     lines = ParquetExtracts(source_dir).table(spark, "territory_csv")

@@ -1,0 +1,7 @@
+"""Streaming: nothing here streams.
+
+Every load in this package replaces a whole snapshot from a bounded source table,
+and the analytic queries read bounded tables, so all of them are batch jobs. A
+source that arrives as a stream of changes would need a merge into the lake
+tables, which these full loads deliberately do not do.
+"""
