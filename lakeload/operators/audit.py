@@ -16,7 +16,8 @@ RunTimestamp = _dt.datetime | str | Column | None
 def run_timestamp(value: RunTimestamp = None) -> Column:
     """The run timestamp as a constant ``timestamp`` column.
 
-    ``None`` takes the current time once. A timezone-aware datetime is an exact
+    ``None`` takes the current time, once: resolve it once per job and pass the
+    returned Column to every table so that all of them get the same instant. A timezone-aware datetime is an exact
     instant; a naive one is read as UTC. A string is parsed in the session time
     zone, like a SQL ``TIMESTAMP`` literal. A Column is cast to ``timestamp``.
     """

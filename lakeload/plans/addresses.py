@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import normalise_upper, postal_shape
@@ -55,9 +55,12 @@ HAVING count(DISTINCT AddressSK) >= 2
 def code_description_pairs(addresses: DataFrame) -> DataFrame:
     """Each stored (country code, description) pair, and how many descriptions its code has."""
     pairs = addresses.groupBy("CountryCode", "CountryDescription").agg(F.count(F.lit(1)).alias("row_count"))
-    # The window runs over distinct pairs, not rows: its partitions are one code's descriptions.
-    per_code = Window.partitionBy("CountryCode")
-    return pairs.withColumn("descriptions_for_code", F.count(F.lit(1)).over(per_code))
+    # Counted per code and joined back (nulls equal), so no task holds a whole code's pairs.
+    per_code = pairs.groupBy("CountryCode").agg(F.count(F.lit(1)).alias("descriptions_for_code")).alias("c")
+    p = pairs.alias("p")
+    return p.join(per_code, F.col("p.CountryCode").eqNullSafe(F.col("c.CountryCode"))).select(
+        "p.CountryCode", "p.CountryDescription", "p.row_count", "c.descriptions_for_code"
+    )
 
 
 def country_code_description_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

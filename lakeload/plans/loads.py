@@ -7,7 +7,6 @@ load does not keep are pruned into the scan.
 
 from __future__ import annotations
 
-import datetime as _dt
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -19,7 +18,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from lakeload.operators.audit import RunTimestamp, add_audit, run_timestamp
 from lakeload.operators.columns import MissingColumnError, drop_columns, keep_columns, resolve_names
-from lakeload.operators.masking import apply_policy, mask_requested
+from lakeload.operators.masking import apply_policy
 from lakeload.operators.sink import read_snapshot, write_snapshot
 from lakeload.plans.specs import JobSpec, TableSpec
 from lakeload.sources.base import SplitSpec, TableSource
@@ -54,13 +53,6 @@ def lake_root(spark: SparkSession, root: str | None = None) -> str:
     return f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}"
 
 
-def fixed_run_timestamp(run_ts: RunTimestamp = None) -> Column:
-    """Resolve a job's run timestamp once, so every table of the run gets the same value."""
-    if run_ts is None:
-        run_ts = _dt.datetime.now(_dt.timezone.utc)
-    return run_timestamp(run_ts)
-
-
 def spec_columns(spec: TableSpec) -> list[tuple[str, str]]:
     """Every (column, role) pair that a spec names: keep, mask and drop."""
     named = [(c, "keep") for c in spec.keep or ()]
@@ -138,7 +130,7 @@ def load_table(
     max_records_per_file: int | None = None,
 ) -> str:
     """Read one source table, build its snapshot and overwrite it in the lake; return the path."""
-    ts = run_ts if isinstance(run_ts, Column) else fixed_run_timestamp(run_ts)
+    ts = run_timestamp(run_ts)
     df = build_load(source.read(spark, spec.source, split), spec, mask, ts)
     return write_snapshot(df, root, spec.area, spec.table, max_records_per_file)
 
@@ -180,7 +172,8 @@ def run_job(
     writing stops the job too; tables written before it keep their new snapshot,
     and a rerun rewrites every snapshot in full. Returns one summary row per table.
     """
-    ts = run_ts if isinstance(run_ts, Column) else fixed_run_timestamp(run_ts)
+    # Resolved once: every table of the run is stamped with the same instant.
+    ts = run_timestamp(run_ts)
     if check_first:
         check_sources(spark, source, job.tables)
     for spec in job.tables:
@@ -188,17 +181,11 @@ def run_job(
     return snapshot_counts(spark, root, job.tables)
 
 
-def is_masked_run(mask: object) -> bool:
-    """Whether a run with this flag writes the masked variants."""
-    return mask_requested(mask)
-
-
 __all__ = [
     "MissingColumnError",
     "PreflightError",
     "build_load",
     "check_sources",
-    "fixed_run_timestamp",
     "lake_root",
     "load_table",
     "preflight",

@@ -28,7 +28,7 @@ MASK_OFF = "false"
 
 def leak_audit(spark: SparkSession, source: TableSource, root: str, run_ts: RunTimestamp = None, specs=S.MASKABLE_TABLES) -> DataFrame:
     """Write each masked snapshot, then count per masked column the rows that are not exactly its token."""
-    ts = fixed_run_timestamp(run_ts)
+    ts = run_timestamp(run_ts)
     parts = []
     for spec in specs:
         load_table(spark, source, spec, root, MASK_ON, ts)
@@ -62,7 +62,7 @@ def masked_snapshot_leak_audit(spark: SparkSession, source_dir: str, root: str |
 
 def pii_scan(spark: SparkSession, source: TableSource, root: str, run_ts: RunTimestamp = None, specs=S.ALL_TABLES) -> DataFrame:
     """Write a masked run's snapshots, then count email-shaped values in each clear string column."""
-    ts = fixed_run_timestamp(run_ts)
+    ts = run_timestamp(run_ts)
     parts = []
     for spec in specs:
         load_table(spark, source, spec, root, MASK_ON, ts)
@@ -112,7 +112,7 @@ def type_change_report(spark: SparkSession, source: TableSource, specs=S.MASKABL
     so no data needs to be written to know them. The result is sized by the
     catalog's columns, not by the tables.
     """
-    ts = fixed_run_timestamp(None)
+    ts = run_timestamp(None)
     rows = []
     for spec in specs:
         df = source.read(spark, spec.source)
@@ -133,10 +133,13 @@ def snapshot_agreement(spark: SparkSession, source: TableSource, root: str, run_
     """Load each maskable table masked and clear under one run timestamp and compare the rest.
 
     The masked columns are dropped from both snapshots and the remainders are
-    compared as multisets with ``exceptAll``, which counts repeats and treats
-    nulls as equal.
+    compared as multisets: each distinct remainder row is counted +1 per clear copy
+    and -1 per masked copy in one grouping (nulls equal), and the positive
+    balances are the clear rows left unmatched. The grouping is combined on the map
+    side, so a remainder shared by every row (as when all kept columns are masked)
+    never gathers in one task.
     """
-    ts = fixed_run_timestamp(run_ts)
+    ts = run_timestamp(run_ts)
     parts = []
     for spec in specs:
         masked_root, clear_root = f"{root}/masked", f"{root}/clear"
@@ -144,14 +147,20 @@ def snapshot_agreement(spark: SparkSession, source: TableSource, root: str, run_
         load_table(spark, source, spec, clear_root, MASK_OFF, ts)
         masked = read_table_snapshot(spark, masked_root, spec).drop(*spec.mask)
         clear = read_table_snapshot(spark, clear_root, spec).drop(*spec.mask)
-        unmatched = clear.exceptAll(masked)
+        balance = (
+            clear.withColumn("_side", F.lit(1))
+            .unionByName(masked.withColumn("_side", F.lit(-1)))
+            .groupBy(*clear.columns)
+            .agg(F.sum("_side").alias("_balance"))
+        )
+        unmatched = balance.select(F.greatest(F.col("_balance"), F.lit(0)).alias("_n"))
         parts.append(
             spark.range(1).select(
                 F.lit(spec.table_name).alias("TableName"),
                 masked.agg(F.count(F.lit(1))).scalar().alias("masked_rows"),
                 clear.agg(F.count(F.lit(1))).scalar().alias("clear_rows"),
                 F.lit(len(clear.columns)).cast("int").alias("compared_columns"),
-                unmatched.agg(F.count(F.lit(1))).scalar().alias("unmatched_rows"),
+                unmatched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar().alias("unmatched_rows"),
             )
         )
     return reduce(DataFrame.unionAll, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.operators.audit import RunTimestamp, add_audit
+from lakeload.operators.audit import RunTimestamp, add_audit, run_timestamp
 from lakeload.operators.columns import drop_columns as drop_step
 from lakeload.operators.columns import keep_columns as keep_step
 from lakeload.operators.masking import apply_policy, mask_columns as mask_step
@@ -47,7 +47,7 @@ def mask_switch(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_columns(spark: SparkSession, source_dir: str, run_ts: RunTimestamp = None) -> DataFrame:
     """The constituent dimension with the three audit columns of its load appended."""
     return add_audit(
-        T.read(spark, source_dir, T.CONSTITUENTS), S.CONSTITUENT.job_name, S.CONSTITUENT.table_name, fixed_run_timestamp(run_ts)
+        T.read(spark, source_dir, T.CONSTITUENTS), S.CONSTITUENT.job_name, S.CONSTITUENT.table_name, run_timestamp(run_ts)
     )
 
 
