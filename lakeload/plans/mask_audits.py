@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from lakeload.functions.text import email_like
-from lakeload.operators.audit import AUDIT_COLUMNS, RunTimestamp
+from lakeload.operators.audit import AUDIT_COLUMNS, RunTimestamp, run_timestamp
 from lakeload.plans import specs as S
-from lakeload.plans.loads import build_load, fixed_run_timestamp, lake_root, load_table, read_table_snapshot
+from lakeload.plans.loads import build_load, lake_root, load_table, read_table_snapshot
 from lakeload.sources.base import TableSource
 from lakeload.sources.extracts import ParquetExtracts
 

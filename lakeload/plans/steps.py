@@ -18,7 +18,7 @@ from lakeload.operators.masking import apply_policy, mask_columns as mask_step
 from lakeload.operators.sink import read_snapshot, write_snapshot
 from lakeload.plans import specs as S
 from lakeload.plans import tables as T
-from lakeload.plans.loads import fixed_run_timestamp, lake_root
+from lakeload.plans.loads import lake_root
 
 
 def keep_columns(spark: SparkSession, source_dir: str) -> DataFrame:
