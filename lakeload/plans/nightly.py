@@ -194,7 +194,8 @@ UNION ALL SELECT 'Prospect.DimProspectDemographic', 'glue-job-prospectdb-data-mi
 """
 
 SPLIT_TABLE_SCAN_SQL = """
-SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator, LinkStatus, ETLModifiedDate
+SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator, LinkStatus,
+       ETLModifiedDate::TIMESTAMP AS ETLModifiedDate
 FROM fact_constituent_address
 """
 
@@ -202,21 +203,21 @@ FROM fact_constituent_address
 # What each load writes, apart from the run timestamp (which a caller chooses):
 # the kept columns in order, mask tokens in place, and the two audit labels.
 LOAD_SOURCE_SQL = """
-SELECT SourceSK, SourceName, SourceSystemCode, IsActive, ETLModifiedDate,
+SELECT SourceSK, SourceName, SourceSystemCode, IsActive, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate,
        'glue-job-datawarehouse-dim-migration' AS JobName, 'DataWarehouse.DimSource' AS TableName
 FROM dim_source
 """
 
 LOAD_EMAIL_MASKED_SQL = """
 SELECT EmailAddressSK, 'masked' AS EmailAddressNK, 'masked' AS ProspectID, 'masked' AS CEREmailID,
-       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate,
+       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate,
        'datawarehouse-dim-migration' AS JobName, 'Model.DimEmailAddress' AS TableName
 FROM dim_email_address
 """
 
 LOAD_EMAIL_CLEAR_SQL = """
 SELECT EmailAddressSK, EmailAddressNK, ProspectID, CEREmailID,
-       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate,
+       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate,
        'datawarehouse-dim-migration' AS JobName, 'Model.DimEmailAddress' AS TableName
 FROM dim_email_address
 """

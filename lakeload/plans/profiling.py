@@ -8,6 +8,7 @@ in the same single pass, which is the one to run on every load at full size.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 from pathlib import Path
 
@@ -148,3 +149,48 @@ DEMOGRAPHIC_VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
     f"FROM dim_constituent_demographic GROUP BY 2"
     for c in DEMOGRAPHIC_MASKED
 )
+
+
+# The placeholder day (UTC) some source rows carry instead of a real modification time.
+SENTINEL_START = _dt.datetime(1900, 1, 1, tzinfo=_dt.timezone.utc)
+SENTINEL_END = _dt.datetime(1900, 1, 2, tzinfo=_dt.timezone.utc)
+
+
+def modified_date_profile(df: DataFrame, table_name: str, column: str = "ETLModifiedDate") -> DataFrame:
+    """Rows, missing and placeholder modification times, and the range of the real ones."""
+    ts = F.col(column)
+    # The placeholder day in UTC, compared as instants so the session time zone does not matter.
+    sentinel = (ts >= F.lit(SENTINEL_START)) & (ts < F.lit(SENTINEL_END))
+    real = F.when(ts.isNotNull() & ~sentinel, ts)
+    return df.agg(
+        F.lit(table_name).alias("table_name"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(ts.isNull()).alias("null_count"),
+        F.count_if(sentinel).alias("sentinel_count"),
+        F.min(real).alias("first_modified"),
+        F.max(real).alias("last_modified"),
+    )
+
+
+def source_modified_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Modification-time profile of every source table that records one, checked before a load."""
+    parts = []
+    for name in T.SOURCE_TABLES:
+        df = T.read(spark, source_dir, name)
+        if "ETLModifiedDate" in df.columns:
+            parts.append(modified_date_profile(df, name))
+    return reduce(DataFrame.unionAll, parts)
+
+
+_SENTINEL = (
+    "ETLModifiedDate >= TIMESTAMPTZ '1900-01-01 00:00:00+00' AND ETLModifiedDate < TIMESTAMPTZ '1900-01-02 00:00:00+00'"
+)
+SOURCE_MODIFIED_DATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE ETLModifiedDate IS NULL) AS row_nulls, "
+    f"count(*) FILTER (WHERE {_SENTINEL}) AS sentinel_count, "
+    f"CAST(min(ETLModifiedDate) FILTER (WHERE NOT ({_SENTINEL})) AS TIMESTAMP) AS first_modified, "
+    f"CAST(max(ETLModifiedDate) FILTER (WHERE NOT ({_SENTINEL})) AS TIMESTAMP) AS last_modified "
+    f"FROM {t}"
+    for t in T.SOURCE_TABLES
+).replace("row_nulls", "null_count")

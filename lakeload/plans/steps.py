@@ -64,11 +64,13 @@ def parquet_overwrite_sink(spark: SparkSession, source_dir: str, root: str | Non
 
 KEEP_COLUMNS_SQL = "SELECT CountryCode, CityName FROM dim_address"
 
-DROP_COLUMNS_SQL = "SELECT SourceSK, SourceName, SourceSystemCode, IsActive, ETLModifiedDate FROM dim_source"
+DROP_COLUMNS_SQL = """
+SELECT SourceSK, SourceName, SourceSystemCode, IsActive, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate FROM dim_source
+"""
 
 MASK_COLUMNS_SQL = """
 SELECT EmailAddressSK, 'masked' AS EmailAddressNK, 'masked' AS ProspectID, 'masked' AS CEREmailID,
-       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate
+       ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate
 FROM dim_email_address
 """
 
@@ -79,4 +81,8 @@ UNION ALL
 SELECT 'false', IndividualFirstName, IndividualLastName FROM dim_prospect
 """
 
-PARQUET_OVERWRITE_SINK_SQL = "SELECT * FROM fact_constituent_address"
+PARQUET_OVERWRITE_SINK_SQL = """
+SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator, LinkStatus,
+       ETLModifiedDate::TIMESTAMP AS ETLModifiedDate
+FROM fact_constituent_address
+"""

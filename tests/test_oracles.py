@@ -41,6 +41,7 @@ CASES = {
         profiling.demographic_value_frequencies,
         profiling.DEMOGRAPHIC_VALUE_FREQUENCIES_SQL,
     ),
+    "source_modified_dates": (profiling.source_modified_dates, profiling.SOURCE_MODIFIED_DATES_SQL),
     "split_table_scan": (nightly.split_table_scan, nightly.SPLIT_TABLE_SCAN_SQL),
     "warehouse_full_load_masked": (nightly.warehouse_full_load_masked, nightly.WAREHOUSE_JOB_SUMMARY_SQL),
     "prospect_full_load_clear": (nightly.prospect_full_load_clear, nightly.PROSPECT_JOB_SUMMARY_SQL),
