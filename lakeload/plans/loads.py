@@ -155,6 +155,19 @@ def snapshot_counts(spark: SparkSession, root: str, specs: Iterable[TableSpec])
     return reduce(DataFrame.unionAll, parts)
 
 
+def split_for(spark: SparkSession, source: TableSource, spec: TableSpec, pieces: int | None) -> SplitSpec | None:
+    """A key-range split of the spec's split column into ``pieces``, bounded by the key's actual range.
+
+    None when no split is asked for, the spec has no split column, or the table is empty.
+    """
+    if not pieces or pieces <= 1 or spec.split_column is None:
+        return None
+    lo, hi = source.key_bounds(spark, spec.source, spec.split_column)
+    if lo is None or hi is None:
+        return None
+    return SplitSpec(spec.split_column, int(lo), int(hi), int(pieces))
+
+
 def run_job(
     spark: SparkSession,
     source: TableSource,
@@ -164,20 +177,24 @@ def run_job(
     run_ts: RunTimestamp | Column = None,
     check_first: bool = True,
     max_records_per_file: int | None = None,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Refresh every table of a job, one after another, under one run timestamp.
 
     With ``check_first`` every source schema is checked before the first write, so
     a missing column stops the job before anything is overwritten. A failure while
     writing stops the job too; tables written before it keep their new snapshot,
-    and a rerun rewrites every snapshot in full. Returns one summary row per table.
+    and a rerun rewrites every snapshot in full. With ``pieces``, each table is
+    read as that many key ranges of its split column, in parallel; a database
+    serves each range on its own connection. Returns one summary row per table.
     """
     # Resolved once: every table of the run is stamped with the same instant.
     ts = run_timestamp(run_ts)
     if check_first:
         check_sources(spark, source, job.tables)
     for spec in job.tables:
-        load_table(spark, source, spec, root, mask, ts, max_records_per_file=max_records_per_file)
+        split = split_for(spark, source, spec, pieces)
+        load_table(spark, source, spec, root, mask, ts, split=split, max_records_per_file=max_records_per_file)
     return snapshot_counts(spark, root, job.tables)
 
 

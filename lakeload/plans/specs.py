@@ -28,6 +28,8 @@ class TableSpec:
     keep: tuple[str, ...] | None = None
     drop: tuple[str, ...] = ()
     mask: Mapping[str, str] = field(default_factory=lambda: MappingProxyType({}))
+    # A numeric key of the source table to split a large read on; it need not be kept.
+    split_column: str | None = None
 
     @property
     def maskable(self) -> bool:
@@ -111,6 +113,7 @@ SOURCE = TableSpec(
     job_name=WAREHOUSE_SOURCE_JOB,
     table_name="DataWarehouse.DimSource",
     drop=("maxrowversion",),
+    split_column="SourceSK",
 )
 
 EMAIL = TableSpec(
@@ -120,6 +123,7 @@ EMAIL = TableSpec(
     job_name=WAREHOUSE_DIM_JOB,
     table_name="Model.DimEmailAddress",
     mask=_policy({"EmailAddressNK": MASKED, "ProspectID": MASKED, "CEREmailID": MASKED}),
+    split_column="EmailAddressSK",
 )
 
 DEMOGRAPHIC = TableSpec(
@@ -130,6 +134,7 @@ DEMOGRAPHIC = TableSpec(
     table_name="Model.DimConstituentAggDemographic",
     keep=DEMOGRAPHIC_COLUMNS,
     mask=_policy({name: MASKED for name in DEMOGRAPHIC_MASKED}),
+    split_column="ConstituentSK",
 )
 
 ADDRESS = TableSpec(
@@ -139,6 +144,7 @@ ADDRESS = TableSpec(
     job_name=WAREHOUSE_DIM_JOB,
     table_name="Model.DimAddress",
     keep=("AddressSK", "CityName", "PostalCode", "PostalCodeExtension", "CountryCode", "CountryDescription"),
+    split_column="AddressSK",
 )
 
 CONSTITUENT_ADDRESS = TableSpec(
@@ -148,6 +154,7 @@ CONSTITUENT_ADDRESS = TableSpec(
     job_name=WAREHOUSE_DIM_JOB,
     table_name="Model.FactConstituentAddress",
     keep=("ConstituentSK", "AddressSK", "ConstituentAddressPreferredIndicator"),
+    split_column="ConstituentSK",
 )
 
 CONSTITUENT = TableSpec(
@@ -157,6 +164,7 @@ CONSTITUENT = TableSpec(
     job_name=CONSTITUENT_JOB,
     table_name="Model.DimConstituent",
     keep=("ConstituentSK", "C360ConstituentNK"),
+    split_column="ConstituentSK",
 )
 
 PROSPECT = TableSpec(
@@ -167,6 +175,7 @@ PROSPECT = TableSpec(
     table_name="Prospect.DimProspect",
     keep=("IndividualFirstName", "IndividualLastName"),
     mask=_policy({"IndividualFirstName": MASKED_EMAIL, "IndividualLastName": MASKED_EMAIL}),
+    split_column="ProspectSK",
 )
 
 PROSPECT_DEMOGRAPHIC = TableSpec(
@@ -177,6 +186,7 @@ PROSPECT_DEMOGRAPHIC = TableSpec(
     table_name="Prospect.DimProspectDemographic",
     keep=PROSPECT_DEMOGRAPHIC_COLUMNS,
     mask=_policy({"IndividualAge": MASKED_NUMBER, "IndividualGender": MASKED}),
+    split_column="ProspectSK",
 )
 
 WAREHOUSE = JobSpec("warehouse", (SOURCE, EMAIL, DEMOGRAPHIC, ADDRESS, CONSTITUENT_ADDRESS, CONSTITUENT))

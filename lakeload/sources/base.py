@@ -75,3 +75,7 @@ class TableSource(Protocol):
     def read(self, spark: SparkSession, table: SourceTable, split: SplitSpec | None = None) -> DataFrame:
         """The whole table, lazily; with ``split``, as key-range pieces."""
         ...
+
+    def key_bounds(self, spark: SparkSession, table: SourceTable, column: str) -> tuple[int | None, int | None]:
+        """Smallest and largest value of a numeric key, for spreading a split read."""
+        ...

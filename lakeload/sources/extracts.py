@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeload.sources.base import SourceTable, SplitSpec
 
@@ -36,3 +37,8 @@ class ParquetExtracts:
         # statistics miss the range are skipped without being decoded.
         pieces = [df.where(p) for p in split.predicates()]
         return reduce(DataFrame.unionAll, pieces)
+
+    def key_bounds(self, spark: SparkSession, table: SourceTable, column: str) -> tuple[int | None, int | None]:
+        """Smallest and largest value of a key (one small aggregate, one row back)."""
+        row = self.read(spark, table).agg(F.min(column), F.max(column)).first()
+        return row[0], row[1]

@@ -74,3 +74,8 @@ class JdbcSource:
 
     def read(self, spark: SparkSession, table: SourceTable, split: SplitSpec | None = None) -> DataFrame:
         return self.read_table(spark, table.qualified, split)
+
+    def key_bounds(self, spark: SparkSession, table: SourceTable, column: str) -> tuple[int | None, int | None]:
+        """Smallest and largest value of a key, computed inside the database (one row back)."""
+        row = self.read_query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table.qualified}").first()
+        return row[0], row[1]

@@ -101,3 +101,21 @@ def test_catalog_labels():
         ("Prospect.DimProspect", "glue-job-prospectdb-data-migration", "Prospect/DimProspect"),
         ("Prospect.DimProspectDemographic", "glue-job-prospectdb-data-migration", "Prospect/DimProspectDemographic"),
     ]
+
+
+def test_split_job_writes_the_same_snapshots(spark, tmp_path):
+    src = ParquetExtracts(sf_dir("sf0.001"))
+    plain, split = str(tmp_path / "plain"), str(tmp_path / "split")
+    run_job(spark, src, S.WAREHOUSE, plain, "true", TS1)
+    summary = run_job(spark, src, S.WAREHOUSE, split, "true", TS1, pieces=4).collect()
+    assert all(r["row_count"] > 0 for r in summary)
+    for spec in S.WAREHOUSE.tables:
+        a = sorted(map(tuple, read_table_snapshot(spark, plain, spec).collect()), key=repr)
+        b = sorted(map(tuple, read_table_snapshot(spark, split, spec).collect()), key=repr)
+        assert a == b, spec.table_name
+
+
+def test_every_spec_has_a_split_key_in_its_source(spark):
+    src = ParquetExtracts(sf_dir("sf0.001"))
+    for spec in S.ALL_TABLES:
+        assert spec.split_column in src.read(spark, spec.source).columns
