@@ -60,13 +60,18 @@ def masked_snapshot_leak_audit(spark: SparkSession, source_dir: str, root: str |
     return leak_audit(spark, ParquetExtracts(source_dir), lake_root(spark, root), run_ts)
 
 
-def pii_scan(spark: SparkSession, source: TableSource, root: str, run_ts: RunTimestamp = None, specs=S.ALL_TABLES) -> DataFrame:
-    """Write a masked run's snapshots, then count email-shaped values in each clear string column."""
+def pii_scan(spark: SparkSession, source: TableSource, run_ts: RunTimestamp = None, specs=S.ALL_TABLES) -> DataFrame:
+    """Count email-shaped values in each clear string column of a masked run's snapshots.
+
+    The rows counted are the masked loads' own output, built exactly as the jobs
+    write it; nothing is written, so the scan costs one read of each source with
+    no rewrite of the lake. Only string columns that are neither masked nor audit
+    columns are scanned, and Catalyst prunes the rest out of the read.
+    """
     ts = run_timestamp(run_ts)
     parts = []
     for spec in specs:
-        load_table(spark, source, spec, root, MASK_ON, ts)
-        snap = read_table_snapshot(spark, root, spec)
+        snap = build_load(source.read(spark, spec.source), spec, MASK_ON, ts)
         skip = {c.lower() for c in spec.mask} | {c.lower() for c in AUDIT_COLUMNS}
         cols = [f.name for f in snap.schema.fields if isinstance(f.dataType, StringType) and f.name.lower() not in skip]
         if not cols:
@@ -88,9 +93,9 @@ def pii_scan(spark: SparkSession, source: TableSource, root: str, run_ts: RunTim
     return reduce(DataFrame.unionAll, parts)
 
 
-def masked_snapshot_pii_scan(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: RunTimestamp = None) -> DataFrame:
+def masked_snapshot_pii_scan(spark: SparkSession, source_dir: str, run_ts: RunTimestamp = None) -> DataFrame:
     """Email-shaped values left in the clear string columns of a masked run's snapshots."""
-    return pii_scan(spark, ParquetExtracts(source_dir), lake_root(spark, root), run_ts)
+    return pii_scan(spark, ParquetExtracts(source_dir), run_ts)
 
 
 TYPE_REPORT_SCHEMA = StructType(

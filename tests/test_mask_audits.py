@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from lakeload.plans import mask_audits, specs as S
+from lakeload.plans.loads import run_job
 from lakeload.sources.extracts import ParquetExtracts
 from tests.conftest import odd_dir, sf_dir
 
@@ -24,9 +25,11 @@ def test_leak_audit_finds_no_leak(spark, lake):
     }
 
 
-def test_pii_scan_matches_brute_force(spark, lake):
+def test_pii_scan_matches_brute_force_over_written_snapshots(spark, lake):
     path = sf_dir("sf0.001")
-    got = {(r["TableName"], r["column_name"]): (r["value_count"], r["email_like_count"]) for r in mask_audits.masked_snapshot_pii_scan(spark, path, root=lake, run_ts=RUN_TS).collect()}
+    got = {(r["TableName"], r["column_name"]): (r["value_count"], r["email_like_count"]) for r in mask_audits.masked_snapshot_pii_scan(spark, path, run_ts=RUN_TS).collect()}
+    for job in (S.WAREHOUSE, S.PROSPECTS):
+        run_job(spark, ParquetExtracts(path), job, lake, "true", RUN_TS)
     expected = {}
     for spec in S.ALL_TABLES:
         snap = spark.read.parquet(f"{lake}/{spec.area}/{spec.table}")
