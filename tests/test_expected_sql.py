@@ -1,4 +1,4 @@
-"""Each analytic query against its reference SQL, run by DuckDB over the same tables."""
+"""Each analytic query against its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -50,7 +50,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     path = odd_dir() if folder == "odd" else sf_dir(folder)
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, path), duck(path), sql)

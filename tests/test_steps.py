@@ -1,4 +1,4 @@
-"""Single load steps previewed over the extracts, against reference SQL."""
+"""Single load steps previewed over the extracts, against expected-result SQL."""
 
 import pytest
 
@@ -16,7 +16,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_step_matches_reference_sql(spark, name, folder):
+def test_step_matches_expected_sql(spark, name, folder):
     path = odd_dir() if folder == "odd" else sf_dir(folder)
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, path), duck(path), sql)
