@@ -156,16 +156,19 @@ def snapshot_agreement(spark: SparkSession, source: TableSource, root: str, run_
             clear.withColumn("_side", F.lit(1))
             .unionByName(masked.withColumn("_side", F.lit(-1)))
             .groupBy(*clear.columns)
-            .agg(F.sum("_side").alias("_balance"))
+            .agg(
+                F.count_if(F.col("_side") == -1).alias("_masked"),
+                F.count_if(F.col("_side") == 1).alias("_clear"),
+                F.sum("_side").alias("_balance"),
+            )
         )
-        unmatched = balance.select(F.greatest(F.col("_balance"), F.lit(0)).alias("_n"))
         parts.append(
-            spark.range(1).select(
+            balance.agg(
                 F.lit(spec.table_name).alias("TableName"),
-                masked.agg(F.count(F.lit(1))).scalar().alias("masked_rows"),
-                clear.agg(F.count(F.lit(1))).scalar().alias("clear_rows"),
+                F.coalesce(F.sum("_masked"), F.lit(0)).cast("bigint").alias("masked_rows"),
+                F.coalesce(F.sum("_clear"), F.lit(0)).cast("bigint").alias("clear_rows"),
                 F.lit(len(clear.columns)).cast("int").alias("compared_columns"),
-                unmatched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar().alias("unmatched_rows"),
+                F.coalesce(F.sum(F.greatest(F.col("_balance"), F.lit(0))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
             )
         )
     return reduce(DataFrame.unionAll, parts)

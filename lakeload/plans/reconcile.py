@@ -29,25 +29,35 @@ def fingerprint(df: DataFrame) -> list[Column]:
 
 
 def reconcile(spark: SparkSession, source: TableSource, root: str, mask: object, specs, run_ts: RunTimestamp = None) -> DataFrame:
-    """One row per table: expected and written row counts and fingerprints, and whether they agree."""
+    """One row per table: expected and written row counts and fingerprints, and whether they agree.
+
+    Every side is one aggregate row tagged with its table and side; a single
+    grouping folds the tagged rows into one row per table, so the whole check is
+    one Spark job.
+    """
     ts = run_timestamp(run_ts)
-    parts = []
+    sides = []
     for spec in specs:
         expected = build_load(source.read(spark, spec.source), spec, mask, ts).drop(*AUDIT_COLUMNS)
         written = read_table_snapshot(spark, root, spec)
         written = written.select(*[written[c] for c in expected.columns])
-        e = expected.agg(*fingerprint(expected))
-        w = written.agg(*fingerprint(written))
-        parts.append(
-            spark.range(1).select(
-                F.lit(spec.table_name).alias("TableName"),
-                e.select("rows").scalar().alias("source_rows"),
-                w.select("rows").scalar().alias("lake_rows"),
-                (e.select("print").scalar() == w.select("print").scalar()).alias("fingerprint_match"),
-            )
-        )
-    out = reduce(DataFrame.unionAll, parts)
-    return out.withColumn("reconciled", (F.col("source_rows") == F.col("lake_rows")) & F.col("fingerprint_match"))
+        for side, df in (("source", expected), ("lake", written)):
+            sides.append(df.agg(*fingerprint(df)).select(F.lit(spec.table_name).alias("TableName"), F.lit(side).alias("side"), "rows", "print"))
+    tagged = reduce(DataFrame.unionAll, sides)
+
+    def pick(side: str, col: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(col)))
+
+    folded = tagged.groupBy("TableName").agg(
+        pick("source", "rows").alias("source_rows"),
+        pick("lake", "rows").alias("lake_rows"),
+        (pick("source", "print") == pick("lake", "print")).alias("fingerprint_match"),
+    )
+    order = F.create_map(*[x for i, spec in enumerate(specs) for x in (F.lit(spec.table_name), F.lit(i))])
+    return (
+        folded.withColumn("reconciled", (F.col("source_rows") == F.col("lake_rows")) & F.col("fingerprint_match"))
+        .orderBy(order[F.col("TableName")])
+    )
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: RunTimestamp = None) -> DataFrame:
