@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # CSV options shared by file reads and line parsing: strict, RFC 4180 quoting.
 CSV_OPTIONS = {"mode": "FAILFAST", "quote": '"', "escape": '"', "sep": ","}
@@ -25,16 +25,30 @@ def _schema(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def no_silent_nulls(df: DataFrame, schema: StructType) -> DataFrame:
+    """Keep empty text fields as empty strings and fail on an empty field of any other type.
+
+    A lookup file has no null marker, so a parsed null can only come from an empty
+    field: for text that is the empty string, and for a number it is an error.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            cols.append(F.coalesce(c, F.lit("")).alias(f.name))
+        else:
+            cols.append(F.when(c.isNull(), F.raise_error(F.lit(f"empty value in lookup column {f.name}"))).otherwise(c).alias(f.name))
+    return df.select(*cols)
+
+
 def read_csv_lookup(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV file with a header row under a fixed schema.
 
     ``enforceSchema=false`` makes Spark check the header's names against the schema.
     """
-    return (
-        spark.read.schema(_schema(schema))
-        .options(header="true", enforceSchema="false", **CSV_OPTIONS)
-        .csv(path)
-    )
+    st = _schema(schema)
+    df = spark.read.schema(st).options(header="true", enforceSchema="false", **CSV_OPTIONS).csv(path)
+    return no_silent_nulls(df, st)
 
 
 def parse_csv_lines(
@@ -64,7 +78,8 @@ def parse_csv_lines(
     body = lines.where((F.col(order_col) > 1) & (F.trim(F.col(line_col)) != F.lit("")))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in st.fields)
     parsed = F.from_csv(F.col(line_col), ddl, CSV_OPTIONS)
-    return body.select(parsed.alias("r")).select(*[F.col(f"r.{f.name}").alias(f.name) for f in st.fields])
+    typed = body.select(parsed.alias("r")).select(*[F.col(f"r.{f.name}").alias(f.name) for f in st.fields])
+    return no_silent_nulls(typed, st)
 
 
 def _split_header(line: str) -> list[str]:

@@ -46,7 +46,12 @@ def test_quotes_commas_blanks_and_repeats(spark):
     ]
 
 
-@pytest.mark.parametrize("bad", ["x1,T001,Label", "1,T001", "1,T001,Label,extra"])
+def test_empty_text_field_stays_empty(spark):
+    rows = parse_csv_lines(_lines(spark, ["TerritoryID,TerritoryCode,TerritoryLabel", "3,T003,", '4,"",x']), SCHEMA).collect()
+    assert sorted(tuple(r) for r in rows) == [(3, "T003", ""), (4, "", "x")]
+
+
+@pytest.mark.parametrize("bad", ["x1,T001,Label", "1,T001", "1,T001,Label,extra", ",T001,Label"])
 def test_malformed_line_fails_and_keeps_previous_snapshot(spark, lake, bad):
     good = _lines(spark, ["TerritoryID,TerritoryCode,TerritoryLabel", "1,T001,One"])
     N.publish_lookup(spark, parse_csv_lines(good, SCHEMA), lake, "DATADB", "territory")
