@@ -6,8 +6,9 @@ MapReduce and Beyond" (SoCC 2014). Each step is one aggregation (the smallest
 neighbour of every node) and one join, and the pair of steps converges in
 O(log^2 n) rounds to a forest of stars whose centres are the smallest node ids of
 their components. No step gathers a node's neighbourhood in one task: the
-minimum is a map-side combined aggregate, and a hub node's edges are spread over
-the join's partitions (adaptive execution splits a skewed partition).
+minimum is a map-side combined aggregate, and a hub node's edges are joined with
+a broadcast of the hub's own row while the other nodes' edges are shuffled
+(:func:`lakeload.operators.skew.lookup_join`).
 
 Every round is checkpointed to the session's checkpoint folder, which cuts the
 lineage and lets a lost executor's work be recovered from written files.
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.operators.skew import SALT_BUCKETS, lookup_join, salt
+
 SRC, DST = "src", "dst"
 
 
@@ -25,37 +28,46 @@ class ComponentsDidNotConverge(RuntimeError):
     """The round limit was reached before the graph became a forest of stars."""
 
 
-def group_star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
-    """Connect every node of a group to the group's smallest node.
+def group_star_edges(df: DataFrame, node: str, group: str, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Connect the members of each group with as many edges as members, never all pairs.
 
-    This joins all members of a group with as many edges as members (not all
-    pairs), which keeps the groups connected exactly as the pairwise graph would.
-    Rows with a null node or group are ignored.
+    A group is split into salt buckets by a hash of the member; every member is
+    linked to its bucket's smallest member, and every bucket centre to the group's
+    smallest member. The groups stay connected exactly as in the pairwise graph,
+    and a group holding a third of all rows is spread over ``buckets`` tasks: the
+    join on (group, bucket) has no hot key, and the second join sees at most
+    ``buckets`` rows per group. Rows with a null node or group are ignored.
     """
-    members = df.select(F.col(node).alias(SRC), F.col(group).alias("_g")).where(
-        F.col(SRC).isNotNull() & F.col("_g").isNotNull()
-    ).distinct()
-    centres = members.groupBy("_g").agg(F.min(SRC).alias(DST))
-    return members.join(centres, "_g").where(F.col(SRC) != F.col(DST)).select(SRC, DST)
+    members = (
+        df.select(F.col(node).alias(SRC), F.col(group).alias("_g"))
+        .where(F.col(SRC).isNotNull() & F.col("_g").isNotNull())
+        .distinct()
+        .withColumn("_b", salt(SRC, buckets))
+    )
+    bucket_centres = members.groupBy("_g", "_b").agg(F.min(SRC).alias("_c"))
+    to_bucket = members.join(bucket_centres, ["_g", "_b"]).select(SRC, F.col("_c").alias(DST))
+    group_centres = bucket_centres.groupBy("_g").agg(F.min("_c").alias("_m"))
+    to_group = bucket_centres.join(group_centres, "_g").select(F.col("_c").alias(SRC), F.col("_m").alias(DST))
+    return to_bucket.unionAll(to_group).where(F.col(SRC) != F.col(DST))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     both = edges.select(F.col(SRC).alias("u"), F.col(DST).alias("v")).unionAll(
         edges.select(F.col(DST).alias("u"), F.col(SRC).alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Repeated edges are removed by the small-star step that always follows.
-    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+    return lookup_join(both.where(F.col("v") > F.col("u")), smallest, "u", total=count).select(
         F.col("v").alias(SRC), F.col("m").alias(DST)
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     down = edges.select(
         F.greatest(SRC, DST).alias("u"), F.least(SRC, DST).alias("v")
     )
     smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(smallest, "u").select(F.col("v").alias(SRC), F.col("m").alias(DST))
+    moved = lookup_join(down, smallest, "u", total=count).select(F.col("v").alias(SRC), F.col("m").alias(DST))
     own = smallest.select(F.col("u").alias(SRC), F.col("m").alias(DST))
     return moved.unionAll(own).where(F.col(SRC) != F.col(DST)).distinct()
 
@@ -90,7 +102,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        n = e.count()
+        e = _small_star(_large_star(e, n), 2 * n).checkpoint()
     else:
         if not _is_star_forest(e):
             raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
@@ -112,4 +125,4 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
 def with_component_size(labelled: DataFrame) -> DataFrame:
     """Add ``component_size``: the number of nodes sharing the component label."""
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component")
+    return lookup_join(labelled, sizes, "component")

@@ -39,10 +39,6 @@ def address_links(bridge: DataFrame, addresses: DataFrame) -> DataFrame:
     return distinct_pairs(bridge).join(addresses.select(A), A, "left_semi")
 
 
-def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).dropDuplicates([key]).withColumn(flag, F.lit(True))
-
-
 # --- constituent_preferred_address -------------------------------------------------
 
 def preferred_address(constituents: DataFrame, bridge: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -96,13 +92,27 @@ LEFT JOIN dim_address a ON a.AddressSK = p.AddressSK
 # --- bridge_orphan_links -----------------------------------------------------------
 
 def orphan_links(bridge: DataFrame, constituents: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Distinct bridge pairs whose constituent is unknown or whose address is null or unknown."""
+    """Distinct bridge pairs whose constituent is unknown or whose address is null or unknown.
+
+    Existence is tested with semi and anti joins against the plain key columns of
+    the dimensions: repeated dimension keys cannot duplicate a pair, and adaptive
+    execution can split the pair side if one constituent holds most pairs.
+    """
     counts = bridge.groupBy(C, A).agg(F.count(F.lit(1)).alias("row_count"))
-    joined = counts.join(_known(constituents, C, "_c"), C, "left").join(_known(addresses, A, "_a"), A, "left")
-    missing_c = F.col("_c").isNull()
-    missing_a = F.col(A).isNull() | F.col("_a").isNull()
-    return joined.where(missing_c | missing_a).select(
-        C, A, missing_c.alias("missing_constituent"), missing_a.alias("missing_address"), "row_count"
+    known_c = constituents.select(C)
+    known_a = addresses.select(A)
+    no_c = counts.join(known_c, C, "left_anti")
+    has_c = counts.join(known_c, C, "left_semi")
+
+    def flagged(df: DataFrame, missing_c: bool, missing_a: bool) -> DataFrame:
+        return df.select(
+            C, A, F.lit(missing_c).alias("missing_constituent"), F.lit(missing_a).alias("missing_address"), "row_count"
+        )
+
+    return (
+        flagged(no_c.join(known_a, A, "left_anti"), True, True)
+        .unionAll(flagged(no_c.join(known_a, A, "left_semi"), True, False))
+        .unionAll(flagged(has_c.join(known_a, A, "left_anti"), False, True))
     )
 
 
@@ -319,7 +329,8 @@ HAVING sum(n) >= 2
 def without_address(constituents: DataFrame, bridge: DataFrame, addresses: DataFrame) -> DataFrame:
     """Constituents with no bridge link to an existing address."""
     linked = bridge.where(F.col(A).isNotNull()).select(C, A).join(addresses.select(A), A, "left_semi")
-    return constituents.select(C, "C360ConstituentNK").join(linked.select(C), C, "left_anti")
+    # One row per linked constituent, so a placeholder holding many links is no hot key.
+    return constituents.select(C, "C360ConstituentNK").join(linked.select(C).distinct(), C, "left_anti")
 
 
 def constituents_without_address(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ as ambiguous with their candidate count:
 * **name**: the prospect's normalised "FIRST LAST" equal to exactly one
   constituent's normalised full name;
 * **address**: the name match and an email match are different constituents
-  who share a postal address (one household).
+  of one household (connected through shared postal addresses).
 
 Each piece is a grouping or a key lookup, so the work grows linearly with the
 tables.
@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import normalise_lower, normalise_upper
+from lakeload.operators.skew import lookup_join
 from lakeload.plans import tables as T
-from lakeload.plans.bridge import A, C, distinct_pairs
+from lakeload.plans.bridge import A, C
+from lakeload.plans.households import address_households
 
 P = "ProspectSK"
 
@@ -50,12 +52,11 @@ def email_evidence(emails: DataFrame, constituents: DataFrame) -> DataFrame:
         .where(F.col("holders") == 1)
         .select("addr", C)
     )
-    via_address = (
-        norm.where(F.col("ProspectID").isNotNull() & F.col("addr").isNotNull())
-        .select(F.col("ProspectID").alias(P), "addr")
-        .join(holders, "addr")
-        .select(P, C)
+    prospect_addresses = norm.where(F.col("ProspectID").isNotNull() & F.col("addr").isNotNull()).select(
+        F.col("ProspectID").alias(P), "addr"
     )
+    # A placeholder address can be on a large share of prospect rows: a hot-key join.
+    via_address = lookup_join(prospect_addresses, holders, "addr").select(P, C)
     return direct.unionAll(via_address).join(known, C, "left_semi").distinct()
 
 
@@ -95,19 +96,22 @@ def match_prospects(
         [P, C],
         "left_semi",
     ).select(P, F.lit(True).alias("name_and_email_agree"))
-    links = distinct_pairs(bridge).join(addresses.select(A), A, "left_semi").select(C, A)
-    household = (
-        base.where(
-            F.col("name_constituent").isNotNull()
-            & F.col("email_constituent").isNotNull()
-            & (F.col("name_constituent") != F.col("email_constituent"))
-        )
-        .select(P, F.col("name_constituent").alias(C), F.col("email_constituent").alias("other"))
-        .join(links, C)
-        .join(links.select(F.col(C).alias("other"), A), ["other", A], "left_semi")
-        .select(P)
-        .distinct()
-        .withColumn("shared_household", F.lit(True))
+    # Households: constituents connected through shared existing addresses. Comparing
+    # the two constituents' household ids needs two key lookups per prospect, not a
+    # join of their address lists.
+    linked = bridge.where(F.col(A).isNotNull()).join(addresses.select(A), A, "left_semi")
+    homes = address_households(linked).select(C, "component_id")
+    candidates = base.where(
+        F.col("name_constituent").isNotNull()
+        & F.col("email_constituent").isNotNull()
+        & (F.col("name_constituent") != F.col("email_constituent"))
+    ).select(P, F.col("name_constituent").alias(C), F.col("email_constituent").alias("other"))
+    by_name = lookup_join(candidates, homes, C).withColumnRenamed("component_id", "_home")
+    by_email = lookup_join(
+        by_name.select(P, "_home", F.col("other").alias(C)), homes, C
+    )
+    household = by_email.where(F.col("_home") == F.col("component_id")).select(P).distinct().withColumn(
+        "shared_household", F.lit(True)
     )
     out = base.join(agree, P, "left").join(household, P, "left")
     agree_c = F.coalesce("name_and_email_agree", F.lit(False))

@@ -1,8 +1,6 @@
 """Connected components against a union-find over the same edges."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from lakeload.operators.components import connected_components, group_star_edges, with_component_size
 from lakeload.plans import households
 from tests.conftest import odd_dir, sf_dir
@@ -84,6 +82,7 @@ def test_long_chain_and_isolated_nodes(spark):
 
 def test_star_edges_are_linear_in_members(spark):
     df = spark.createDataFrame([(i, "hot") for i in range(1, 101)] + [(500, None)], "c bigint, g string")
-    edges = group_star_edges(df, "c", "g")
+    edges = group_star_edges(df, "c", "g", buckets=8)
     assert edges.count() == 99
-    assert edges.select(F.countDistinct("dst")).collect()[0][0] == 1
+    labels = connected_components(edges).collect()
+    assert {r["component"] for r in labels} == {1} and len(labels) == 100
