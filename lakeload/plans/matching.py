@@ -82,8 +82,9 @@ def match_prospects(
     full = F.concat_ws(" ", first, last)
     both = first.isNotNull() & last.isNotNull()
     prospect_names = prospects.select(P, F.when(both, person_name(full)).alias("name"))
+    # Names repeat heavily among prospects, so a common name is a hot key here.
     base = (
-        prospect_names.join(names, "name", "left")
+        lookup_join(prospect_names, names, "name", "left")
         .select(
             P,
             F.coalesce("name_candidates", F.lit(0)).cast("bigint").alias("name_candidates"),
