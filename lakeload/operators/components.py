@@ -72,8 +72,8 @@ def _small_star(edges: DataFrame, count: int) -> DataFrame:
     return moved.unionAll(own).where(F.col(SRC) != F.col(DST)).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one parent and no parent has a parent itself.
+def _star_forest_state(edges: DataFrame) -> tuple[bool, int]:
+    """Whether every node has at most one parent and no parent has a parent, and the edge count.
 
     One aggregation over both ends of every edge answers both questions.
     """
@@ -81,48 +81,57 @@ def _is_star_forest(edges: DataFrame) -> bool:
         edges.select(F.col(DST).alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
     )
     per_node = ends.groupBy("n").agg(F.sum("up").alias("parents"), F.max("down").alias("is_parent"))
-    broken = per_node.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
-    return broken.isEmpty()
+    broken = (F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1))
+    row = per_node.agg(F.count_if(broken).alias("broken"), F.sum("parents").alias("edges")).first()
+    return row["broken"] == 0, int(row["edges"] or 0)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
-    """Label each node with the smallest node id of its component.
-
-    ``edges`` has columns ``src`` and ``dst`` (undirected, any orientation,
-    repeats and self-loops allowed); ``nodes`` has one column ``node`` and adds
-    nodes without edges, which become components of their own. Returns
-    ``(node, component)``. Needs a checkpoint folder on the session.
-    """
+def _star_forest(edges: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
+    """Rewrite the edges into a forest of stars centred on each component's smallest node."""
     e = (
         edges.select(F.greatest(SRC, DST).alias(SRC), F.least(SRC, DST).alias(DST))
         .where(F.col(SRC) != F.col(DST))
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        n = e.count()
+    for _ in range(max_rounds + 1):
+        done, n = _star_forest_state(e)
+        if done:
+            return e, n
         e = _small_star(_large_star(e, n), 2 * n).checkpoint()
-    else:
-        if not _is_star_forest(e):
-            raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
-    labelled = e.select(F.col(SRC).alias("node"), F.col(DST).alias("component")).unionAll(
-        e.select(F.col(DST).alias("node"), F.col(DST).alias("component"))
-    ).distinct()
+    raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+    """Label each node with the smallest node id of its component and the component's size.
+
+    ``edges`` has columns ``src`` and ``dst`` (undirected, any orientation,
+    repeats and self-loops allowed); ``nodes`` has one column ``node`` and adds
+    nodes without edges, which become components of their own. Returns
+    ``(node, component, component_size)``. Needs a checkpoint folder on the session.
+    """
+    stars, n = _star_forest(edges, max_rounds)
+    # In a star forest every edge runs from a member to its centre, so a centre's
+    # component holds the centre and its in-degree's worth of members.
+    sizes = stars.groupBy(F.col(DST).alias("component")).agg((F.count(F.lit(1)) + 1).alias("component_size"))
+    members = lookup_join(stars.select(F.col(SRC).alias("node"), F.col(DST).alias("component")), sizes, "component", total=n)
+    centres = sizes.select(F.col("component").alias("node"), "component", "component_size")
+    labelled = members.select("node", "component", "component_size").unionAll(centres)
     if nodes is not None:
         alone = (
             nodes.select("node")
             .where(F.col("node").isNotNull())
             .distinct()
-            .join(labelled, "node", "left_anti")
-            .select("node", F.col("node").alias("component"))
+            .join(labelled.select("node"), "node", "left_anti")
+            .select("node", F.col("node").alias("component"), F.lit(1).cast("bigint").alias("component_size"))
         )
         labelled = labelled.unionAll(alone)
     return labelled
 
 
 def with_component_size(labelled: DataFrame) -> DataFrame:
-    """Add ``component_size``: the number of nodes sharing the component label."""
+    """Add ``component_size`` to ``(node, component)`` labels: the nodes sharing the label."""
+    if "component_size" in labelled.columns:
+        return labelled
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return lookup_join(labelled, sizes, "component")

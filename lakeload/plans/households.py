@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import normalise_lower
-from lakeload.operators.components import connected_components, group_star_edges, with_component_size
+from lakeload.operators.components import connected_components, group_star_edges
 from lakeload.plans import tables as T
 from lakeload.plans.loads import shared_folder
 
@@ -23,7 +23,7 @@ C = "ConstituentSK"
 def _components(members: DataFrame, group: str) -> DataFrame:
     nodes = members.select(F.col(C).alias("node")).where(F.col("node").isNotNull())
     labelled = connected_components(group_star_edges(members, C, group), nodes)
-    return with_component_size(labelled).select(
+    return labelled.select(
         F.col("node").alias(C), F.col("component").alias("component_id"), "component_size"
     )
 
