@@ -42,7 +42,8 @@ def lookup_join(
     otherwise). Rows of ``big`` whose key holds at least ``max(total / share,
     min_rows)`` rows are joined with a broadcast of the lookup rows of just those
     keys (at most ``share`` rows); the other rows are joined by a shuffle in which
-    no key is hot. ``how`` is ``inner`` or ``left``.
+    no key is hot. ``how`` is ``inner`` or ``left``. ``big`` is read up to three
+    times (count, hot keys, join), so pass a checkpointed or cheap-to-scan input.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")

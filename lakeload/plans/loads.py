@@ -158,9 +158,10 @@ def snapshot_counts(spark: SparkSession, root: str, specs: Iterable[TableSpec])
 def split_for(spark: SparkSession, source: TableSource, spec: TableSpec, pieces: int | None) -> SplitSpec | None:
     """A key-range split of the spec's split column into ``pieces``, bounded by the key's actual range.
 
-    None when no split is asked for, the spec has no split column, or the table is empty.
+    None when no split is asked for, the spec has no split column, the source
+    already reads in parallel (Parquet extracts), or the table is empty.
     """
-    if not pieces or pieces <= 1 or spec.split_column is None:
+    if not pieces or pieces <= 1 or spec.split_column is None or getattr(source, "parallel_scan", False):
         return None
     lo, hi = source.key_bounds(spark, spec.source, spec.split_column)
     if lo is None or hi is None:

@@ -17,9 +17,17 @@ from lakeload.sources.base import SourceTable, SplitSpec
 
 @dataclass(frozen=True)
 class ParquetExtracts:
-    """A folder of Parquet extracts, one per source table."""
+    """A folder of Parquet extracts, one per source table.
+
+    Spark already reads Parquet in parallel, one task per file block, so jobs do
+    not split these reads further. An explicit key-range split (``read`` with a
+    ``SplitSpec``) is one pushed-down scan per range: row groups whose statistics
+    miss a range are skipped, which makes it cheap when the extract is written in
+    key order and a full scan per piece when it is not.
+    """
 
     folder: str
+    parallel_scan = True
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.columns import MissingColumnError
 from lakeload.plans import specs as S
-from lakeload.plans.loads import PreflightError, load_table, read_table_snapshot, run_job
+from lakeload.plans.loads import PreflightError, load_table, read_table_snapshot, run_job, split_for
 from lakeload.sources.extracts import ParquetExtracts
 from tests.conftest import sf_dir
 
@@ -103,11 +103,19 @@ def test_catalog_labels():
     ]
 
 
+class SplittingExtracts(ParquetExtracts):
+    """Extracts that a job splits like a database, to check split loads."""
+
+    parallel_scan = False
+
+
 def test_split_job_writes_the_same_snapshots(spark, tmp_path):
-    src = ParquetExtracts(sf_dir("sf0.001"))
+    src = SplittingExtracts(sf_dir("sf0.001"))
     plain, split = str(tmp_path / "plain"), str(tmp_path / "split")
     run_job(spark, src, S.WAREHOUSE, plain, "true", TS1)
     summary = run_job(spark, src, S.WAREHOUSE, split, "true", TS1, pieces=4).collect()
+    assert split_for(spark, src, S.CONSTITUENT_ADDRESS, 4).effective_pieces() == 4
+    assert split_for(spark, ParquetExtracts(sf_dir("sf0.001")), S.CONSTITUENT_ADDRESS, 4) is None
     assert all(r["row_count"] > 0 for r in summary)
     for spec in S.WAREHOUSE.tables:
         a = sorted(map(tuple, read_table_snapshot(spark, plain, spec).collect()), key=repr)
