@@ -98,7 +98,7 @@ def _star_forest(edges: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
         done, n = _star_forest_state(e)
         if done:
             return e, n
-        e = _small_star(_large_star(e, n), 2 * n).checkpoint()
+        e = _small_star(_large_star(e, n), n).checkpoint()
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
 

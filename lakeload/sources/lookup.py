@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from lakeload.functions.text import is_blank
+
 # CSV options shared by file reads and line parsing: strict, RFC 4180 quoting.
 CSV_OPTIONS = {"mode": "FAILFAST", "quote": '"', "escape": '"', "sep": ","}
 
@@ -75,7 +77,7 @@ def parse_csv_lines(
         expected = [f.name for f in st.fields]
         if [n.lower() for n in names] != [n.lower() for n in expected]:
             raise LookupFormatError(f"header {names} does not match {expected}")
-    body = lines.where((F.col(order_col) > 1) & (F.trim(F.col(line_col)) != F.lit("")))
+    body = lines.where((F.col(order_col) > 1) & ~is_blank(F.col(line_col)))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in st.fields)
     parsed = F.from_csv(F.col(line_col), ddl, CSV_OPTIONS)
     typed = body.select(parsed.alias("r")).select(*[F.col(f"r.{f.name}").alias(f.name) for f in st.fields])

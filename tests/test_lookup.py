@@ -36,6 +36,7 @@ def test_quotes_commas_blanks_and_repeats(spark):
         "12,t012,Pelanor   ",
         "",
         "   ",
+        "\t",
     ]
     rows = sorted(tuple(r) for r in parse_csv_lines(_lines(spark, texts), SCHEMA).collect())
     assert rows == [
