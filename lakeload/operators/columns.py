@@ -41,5 +41,6 @@ def keep_columns(df: DataFrame, names: Sequence[str], table: str = "table") -> D
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Remove the named columns, ignoring case; a name that matches nothing is ignored."""
-    return df.drop(*names)
+    """Remove the named columns, ignoring case whatever the session's setting; a name that matches nothing is ignored."""
+    present = [c for c in resolve_names(df.columns, names).values() if c is not None]
+    return df.drop(*present) if present else df

@@ -73,6 +73,12 @@ def test_keep_of_missing_column_raises(spark):
 def test_drop_ignores_missing_and_case(spark):
     df = spark.createDataFrame([(1, b"\x00")], "id int, MaxRowVersion binary")
     assert drop_columns(df, ["maxrowversion", "not_there"]).columns == ["id"]
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        assert drop_columns(df, ["maxrowversion"]).columns == ["id"]
+        assert keep_columns(df, ["ID"]).columns == ["ID"]
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
 
 
 def test_audit_columns_are_appended_in_order(spark):
