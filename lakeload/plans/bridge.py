@@ -383,3 +383,25 @@ SELECT t.row_rank, t.ConstituentSK, c.FullName, t.row_count,
        t.row_count / (SELECT count(*) FROM fact_constituent_address)::DOUBLE AS share
 FROM top t LEFT JOIN dim_constituent c ON c.ConstituentSK = t.ConstituentSK
 """
+
+
+# --- link_status_profile -----------------------------------------------------------
+
+def link_status_profile(bridge: DataFrame) -> DataFrame:
+    """Bridge rows per normalised link status (trimmed, upper-cased, empty as null), with the
+    number of distinct stored spellings behind each."""
+    return bridge.groupBy(normalise_upper("LinkStatus").alias("status")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("LinkStatus").alias("spellings"),
+    )
+
+
+def bridge_link_status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the bridge's link status is spelled, to normalise it before status-based filters."""
+    return link_status_profile(T.read(spark, source_dir, T.BRIDGE))
+
+
+BRIDGE_LINK_STATUS_PROFILE_SQL = """
+SELECT nullif(upper(trim(LinkStatus)), '') AS status, count(*) AS row_count, count(DISTINCT LinkStatus) AS spellings
+FROM fact_constituent_address GROUP BY 1
+"""

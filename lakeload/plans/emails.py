@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.text import email_domain, is_blank, normalise_lower
+from lakeload.functions.text import email_domain, email_like, is_blank, normalise_lower
 from lakeload.plans import tables as T
 
 NK = "EmailAddressNK"
@@ -94,3 +94,67 @@ SELECT Segment, EmailStatus, count(*) AS row_count, count(ProspectID) AS with_pr
        count(*) FILTER (WHERE EmailAddressNK IS NULL OR trim(EmailAddressNK) = '') AS blank_address
 FROM dim_email_address GROUP BY Segment, EmailStatus
 """
+
+
+# Email address checks, in report order: name and condition on the stored address.
+def _hygiene_checks(c: F.Column) -> list[tuple[str, F.Column]]:
+    present = c.isNotNull() & ~is_blank(c)
+    return [
+        ("null", c.isNull()),
+        ("blank", c.isNotNull() & is_blank(c)),
+        ("edge_blanks", present & (c != F.regexp_replace(c, r"^\s+|\s+$", ""))),
+        ("upper_case", present & (c != F.lower(c))),
+        ("at_word", present & F.lower(c).contains(" at ") & ~c.contains("@")),
+        ("email_shaped", email_like(c)),
+        ("not_email_shaped", present & ~email_like(c)),
+        ("too_long", F.length(c) > 254),
+        ("non_ascii", c.rlike("[^\\x00-\\x7F]")),
+    ]
+
+
+def hygiene_profile(emails: DataFrame) -> DataFrame:
+    """Rows failing or passing each address check, and their share of all rows, in one pass."""
+    checks = _hygiene_checks(F.col(NK))
+    wide = emails.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(checks)]
+    )
+    structs = [
+        F.struct(F.lit(name).alias("check"), F.col(f"_c{i}").alias("row_count"), F.lit(i).alias("_order"))
+        for i, (name, _) in enumerate(checks)
+    ]
+    return wide.select("_rows", F.inline(F.array(*structs))).select(
+        "check",
+        "row_count",
+        F.when(F.col("_rows") > 0, F.col("row_count") / F.col("_rows")).otherwise(F.lit(0.0)).cast("double").alias("share"),
+    )
+
+
+def email_hygiene_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many stored email addresses are null, blank, padded, upper-case, spelled with "at", shaped
+    like an address or not, too long for an address, or non-ASCII: the clean-up list before a campaign."""
+    return hygiene_profile(T.read(spark, source_dir, T.EMAILS))
+
+
+EMAIL_HYGIENE_PROFILE_SQL = """
+WITH t AS (SELECT EmailAddressNK AS v FROM dim_email_address),
+c AS (
+    SELECT count(*) AS n,
+           count(*) FILTER (WHERE v IS NULL) AS c_null,
+           count(*) FILTER (WHERE v IS NOT NULL AND trim(v) = '') AS c_blank,
+           count(*) FILTER (WHERE trim(v) <> '' AND v <> trim(v)) AS c_edge,
+           count(*) FILTER (WHERE trim(v) <> '' AND v <> lower(v)) AS c_upper,
+           count(*) FILTER (WHERE trim(v) <> '' AND contains(lower(v), ' at ') AND NOT contains(v, '@')) AS c_at,
+           count(*) FILTER (WHERE regexp_matches(trim(v), '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')) AS c_shaped,
+           count(*) FILTER (WHERE trim(v) <> '' AND NOT regexp_matches(trim(v), '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')) AS c_not,
+           count(*) FILTER (WHERE length(v) > 254) AS c_long,
+           count(*) FILTER (WHERE regexp_matches(v, '[^\\x00-\\x7F]')) AS c_ascii
+    FROM t
+)
+SELECT check_name AS "check", row_count, CASE WHEN n > 0 THEN row_count / n ELSE 0.0 END::DOUBLE AS share
+FROM c, (VALUES
+    ('null', 1), ('blank', 2), ('edge_blanks', 3), ('upper_case', 4), ('at_word', 5),
+    ('email_shaped', 6), ('not_email_shaped', 7), ('too_long', 8), ('non_ascii', 9)) AS k(check_name, pos),
+LATERAL (SELECT CASE pos WHEN 1 THEN c_null WHEN 2 THEN c_blank WHEN 3 THEN c_edge WHEN 4 THEN c_upper
+                         WHEN 5 THEN c_at WHEN 6 THEN c_shaped WHEN 7 THEN c_not WHEN 8 THEN c_long
+                         ELSE c_ascii END AS row_count)
+"""

@@ -16,6 +16,8 @@ CASES = {
     "bridge_repeated_links": (bridge.bridge_repeated_links, bridge.BRIDGE_REPEATED_LINKS_SQL),
     "constituents_without_address": (bridge.constituents_without_address, bridge.CONSTITUENTS_WITHOUT_ADDRESS_SQL),
     "busiest_constituents": (bridge.busiest_constituents, bridge.BUSIEST_CONSTITUENTS_SQL),
+    "bridge_link_status_profile": (bridge.bridge_link_status_profile, bridge.BRIDGE_LINK_STATUS_PROFILE_SQL),
+    "email_hygiene_profile": (emails.email_hygiene_profile, emails.EMAIL_HYGIENE_PROFILE_SQL),
     "duplicate_addresses": (addresses.duplicate_addresses, addresses.DUPLICATE_ADDRESSES_SQL),
     "country_code_description_pairs": (
         addresses.country_code_description_pairs,
