@@ -99,21 +99,26 @@ def match_prospects(
     ).select(P, F.lit(True).alias("name_and_email_agree"))
     # Households: constituents connected through shared existing addresses. Comparing
     # the two constituents' household ids needs two key lookups per prospect, not a
-    # join of their address lists.
-    linked = bridge.where(F.col(A).isNotNull()).join(addresses.select(A), A, "left_semi")
-    homes = address_households(linked).select(C, "component_id")
+    # join of their address lists. The household job runs only when some prospect
+    # has a name match and a different email match to compare.
     candidates = base.where(
         F.col("name_constituent").isNotNull()
         & F.col("email_constituent").isNotNull()
         & (F.col("name_constituent") != F.col("email_constituent"))
     ).select(P, F.col("name_constituent").alias(C), F.col("email_constituent").alias("other"))
-    by_name = lookup_join(candidates, homes, C).withColumnRenamed("component_id", "_home")
-    by_email = lookup_join(
-        by_name.select(P, "_home", F.col("other").alias(C)), homes, C
-    )
-    household = by_email.where(F.col("_home") == F.col("component_id")).select(P).distinct().withColumn(
-        "shared_household", F.lit(True)
-    )
+    if candidates.isEmpty():
+        household = base.sparkSession.createDataFrame([], f"{P} bigint, shared_household boolean")
+    else:
+        linked = bridge.where(F.col(A).isNotNull()).join(addresses.select(A), A, "left_semi")
+        homes = address_households(linked).select(C, "component_id")
+        by_name = lookup_join(candidates, homes, C).withColumnRenamed("component_id", "_home")
+        by_email = lookup_join(by_name.select(P, "_home", F.col("other").alias(C)), homes, C)
+        household = (
+            by_email.where(F.col("_home") == F.col("component_id"))
+            .select(P)
+            .distinct()
+            .withColumn("shared_household", F.lit(True))
+        )
     out = base.join(agree, P, "left").join(household, P, "left")
     agree_c = F.coalesce("name_and_email_agree", F.lit(False))
     household_c = F.coalesce("shared_household", F.lit(False))
