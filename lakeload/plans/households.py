@@ -53,3 +53,31 @@ def email_identity_components(spark: SparkSession, source_dir: str) -> DataFrame
     """Connected identity clusters of constituents that share any email address."""
     shared_folder(spark)
     return email_identities(T.read(spark, source_dir, T.EMAILS))
+
+
+# Expected results by brute force: every pair within a shared key is an edge and the
+# reachable set of each node is expanded until it stops growing. Quadratic per
+# component, so only for checking small tables.
+_REACH_SQL = """
+WITH RECURSIVE members AS (
+    {members}
+), edges AS (
+    SELECT DISTINCT a.c AS src, b.c AS dst FROM members a JOIN members b ON a.g = b.g
+), reach(node, other) AS (
+    SELECT src, dst FROM edges
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other
+)
+SELECT node AS ConstituentSK, min(other) AS component_id, count(DISTINCT other) AS component_size
+FROM reach GROUP BY node
+"""
+
+SHARED_ADDRESS_COMPONENTS_SQL = _REACH_SQL.format(
+    members="SELECT DISTINCT ConstituentSK AS c, AddressSK AS g FROM fact_constituent_address WHERE AddressSK IS NOT NULL"
+)
+
+EMAIL_IDENTITY_COMPONENTS_SQL = _REACH_SQL.format(
+    members="SELECT DISTINCT ConstituentSK AS c, nullif(lower(trim(EmailAddressNK)), '') AS g "
+    "FROM dim_email_address "
+    "WHERE ConstituentSK IS NOT NULL AND nullif(lower(trim(EmailAddressNK)), '') IS NOT NULL"
+)

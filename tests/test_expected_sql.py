@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeload.plans import addresses, bridge, constituents, emails, nightly, profiling, prospects
+from lakeload.plans import addresses, bridge, constituents, emails, households, nightly, profiling, prospects
 from tests.conftest import odd_dir, sf_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -18,6 +18,8 @@ CASES = {
     "busiest_constituents": (bridge.busiest_constituents, bridge.BUSIEST_CONSTITUENTS_SQL),
     "bridge_link_status_profile": (bridge.bridge_link_status_profile, bridge.BRIDGE_LINK_STATUS_PROFILE_SQL),
     "email_hygiene_profile": (emails.email_hygiene_profile, emails.EMAIL_HYGIENE_PROFILE_SQL),
+    "shared_address_components": (households.shared_address_components, households.SHARED_ADDRESS_COMPONENTS_SQL),
+    "email_identity_components": (households.email_identity_components, households.EMAIL_IDENTITY_COMPONENTS_SQL),
     "duplicate_addresses": (addresses.duplicate_addresses, addresses.DUPLICATE_ADDRESSES_SQL),
     "country_code_description_pairs": (
         addresses.country_code_description_pairs,
