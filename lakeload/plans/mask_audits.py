@@ -177,3 +177,66 @@ def snapshot_agreement(spark: SparkSession, source: TableSource, root: str, run_
 def masked_clear_snapshot_agreement(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: RunTimestamp = None) -> DataFrame:
     """Check that masked and clear snapshots of one run differ only in the masked columns."""
     return snapshot_agreement(spark, ParquetExtracts(source_dir), lake_root(spark, root), run_ts)
+
+
+# Expected results: a correct masked load leaves no value other than its token.
+MASKED_SNAPSHOT_LEAK_AUDIT_SQL = """
+SELECT t.TableName, t.column_name, t.token, n.row_count, 0::BIGINT AS mismatch_count
+FROM (VALUES
+    ('Model.DimEmailAddress', 'EmailAddressNK', 'masked', 'e'),
+    ('Model.DimEmailAddress', 'ProspectID', 'masked', 'e'),
+    ('Model.DimEmailAddress', 'CEREmailID', 'masked', 'e'),
+    ('Model.DimConstituentAggDemographic', 'Education', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'EthnicCode', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'EthnicGroup', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'EthnicIqZip4', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'GrandChildrenIndicator', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'LanguageCode', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'Marital', 'masked', 'd'),
+    ('Model.DimConstituentAggDemographic', 'SpendexEducation', 'masked', 'd'),
+    ('Prospect.DimProspect', 'IndividualFirstName', 'masked@masked.com', 'p'),
+    ('Prospect.DimProspect', 'IndividualLastName', 'masked@masked.com', 'p'),
+    ('Prospect.DimProspectDemographic', 'IndividualAge', '-1', 'q'),
+    ('Prospect.DimProspectDemographic', 'IndividualGender', 'masked', 'q')
+) AS t(TableName, column_name, token, src)
+JOIN (
+    SELECT 'e' AS src, count(*) AS row_count FROM dim_email_address
+    UNION ALL SELECT 'd', count(*) FROM dim_constituent_demographic
+    UNION ALL SELECT 'p', count(*) FROM dim_prospect
+    UNION ALL SELECT 'q', count(*) FROM dim_prospect_demographic
+) AS n USING (src)
+"""
+
+# Expected results: both snapshots keep every source row and agree outside the masked columns.
+MASKED_CLEAR_SNAPSHOT_AGREEMENT_SQL = """
+SELECT 'Model.DimEmailAddress' AS TableName, count(*) AS masked_rows, count(*) AS clear_rows,
+       10 AS compared_columns, 0::BIGINT AS unmatched_rows FROM dim_email_address
+UNION ALL SELECT 'Model.DimConstituentAggDemographic', count(*), count(*), 16, 0 FROM dim_constituent_demographic
+UNION ALL SELECT 'Prospect.DimProspect', count(*), count(*), 3, 0 FROM dim_prospect
+UNION ALL SELECT 'Prospect.DimProspectDemographic', count(*), count(*), 7, 0 FROM dim_prospect_demographic
+"""
+
+_EMAIL_SHAPE_SQL = r"regexp_matches(trim({c}), '^[^@\s]+@[^@\s]+\.[^@\s]+$')"
+
+# Expected results: the clear string columns of a masked run, counted straight from the sources.
+MASKED_SNAPSHOT_PII_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS TableName, '{col}' AS column_name, count({col}) AS value_count, "
+    f"count(*) FILTER (WHERE {_EMAIL_SHAPE_SQL.format(c=col)}) AS email_like_count FROM {source}"
+    for table, source, col in (
+        ("DataWarehouse.DimSource", "dim_source", "SourceName"),
+        ("DataWarehouse.DimSource", "dim_source", "SourceSystemCode"),
+        ("Model.DimEmailAddress", "dim_email_address", "Segment"),
+        ("Model.DimEmailAddress", "dim_email_address", "EmailStatus"),
+        ("Model.DimConstituentAggDemographic", "dim_constituent_demographic", "IncomeIqPlusDisplay"),
+        ("Model.DimConstituentAggDemographic", "dim_constituent_demographic", "IncomeIqPlusDisplayZip4"),
+        ("Model.DimAddress", "dim_address", "CityName"),
+        ("Model.DimAddress", "dim_address", "PostalCode"),
+        ("Model.DimAddress", "dim_address", "PostalCodeExtension"),
+        ("Model.DimAddress", "dim_address", "CountryCode"),
+        ("Model.DimAddress", "dim_address", "CountryDescription"),
+        ("Model.DimConstituent", "dim_constituent", "C360ConstituentNK"),
+        ("Prospect.DimProspectDemographic", "dim_prospect_demographic", "Individualethnicityidentificationsystemcode"),
+        ("Prospect.DimProspectDemographic", "dim_prospect_demographic", "IndividualEthnicityIdentificationSystemV2Code"),
+        ("Prospect.DimProspectDemographic", "dim_prospect_demographic", "IndividualInfutorPID"),
+    )
+)

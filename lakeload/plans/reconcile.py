@@ -68,3 +68,20 @@ def load_reconciliation(spark: SparkSession, source_dir: str, root: str | None =
     run_job(spark, source, S.WAREHOUSE, root, "true", ts)
     run_job(spark, source, S.PROSPECTS, root, "true", ts)
     return reconcile(spark, source, root, "true", S.ALL_TABLES, ts)
+
+
+# Expected results: every snapshot holds exactly its source's rows.
+LOAD_RECONCILIATION_SQL = """
+SELECT TableName, n AS source_rows, n AS lake_rows, true AS fingerprint_match, true AS reconciled
+FROM (
+    SELECT 1 AS pos, 'DataWarehouse.DimSource' AS TableName, count(*) AS n FROM dim_source
+    UNION ALL SELECT 2, 'Model.DimEmailAddress', count(*) FROM dim_email_address
+    UNION ALL SELECT 3, 'Model.DimConstituentAggDemographic', count(*) FROM dim_constituent_demographic
+    UNION ALL SELECT 4, 'Model.DimAddress', count(*) FROM dim_address
+    UNION ALL SELECT 5, 'Model.FactConstituentAddress', count(*) FROM fact_constituent_address
+    UNION ALL SELECT 6, 'Model.DimConstituent', count(*) FROM dim_constituent
+    UNION ALL SELECT 7, 'Prospect.DimProspect', count(*) FROM dim_prospect
+    UNION ALL SELECT 8, 'Prospect.DimProspectDemographic', count(*) FROM dim_prospect_demographic
+)
+ORDER BY pos
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeload.plans import addresses, bridge, constituents, emails, households, nightly, profiling, prospects
+from lakeload.plans import addresses, bridge, constituents, emails, households, mask_audits, nightly, profiling, prospects, reconcile
 from tests.conftest import odd_dir, sf_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -47,6 +47,13 @@ CASES = {
     ),
     "source_modified_dates": (profiling.source_modified_dates, profiling.SOURCE_MODIFIED_DATES_SQL),
     "split_table_scan": (nightly.split_table_scan, nightly.SPLIT_TABLE_SCAN_SQL),
+    "masked_snapshot_leak_audit": (mask_audits.masked_snapshot_leak_audit, mask_audits.MASKED_SNAPSHOT_LEAK_AUDIT_SQL),
+    "masked_snapshot_pii_scan": (mask_audits.masked_snapshot_pii_scan, mask_audits.MASKED_SNAPSHOT_PII_SCAN_SQL),
+    "masked_clear_snapshot_agreement": (
+        mask_audits.masked_clear_snapshot_agreement,
+        mask_audits.MASKED_CLEAR_SNAPSHOT_AGREEMENT_SQL,
+    ),
+    "load_reconciliation": (reconcile.load_reconciliation, reconcile.LOAD_RECONCILIATION_SQL),
     "warehouse_full_load_masked": (nightly.warehouse_full_load_masked, nightly.WAREHOUSE_JOB_SUMMARY_SQL),
     "prospect_full_load_clear": (nightly.prospect_full_load_clear, nightly.PROSPECT_JOB_SUMMARY_SQL),
 }
