@@ -108,3 +108,18 @@ def test_jdbc_source_keeps_password_out_of_repr():
     assert "not-a-real-secret" not in repr(src)
     opts = src.reader_options()
     assert opts["password"] == "not-a-real-secret" and opts["fetchsize"] == "5000"
+
+
+def test_jdbc_reads_hand_their_options_to_spark(spark):
+    # A made-up driver class: Spark fails while loading it, before any connection is tried.
+    from lakeload.sources.base import SourceTable, SplitSpec
+
+    src = JdbcSource("jdbc:example://db.invalid:1433;databaseName=Sales;", "reader", "x", driver="com.example.NoSuchDriver")
+    for read in (
+        lambda: src.read_table(spark, "Model.DimAddress"),
+        lambda: src.read_query(spark, "SELECT AddressSK FROM Model.DimAddress", split=SplitSpec("AddressSK", 0, 100, 4)),
+        lambda: src.read(spark, SourceTable("Model.DimAddress", "dim_address")),
+    ):
+        with pytest.raises(Exception) as err:
+            read()
+        assert "com.example.NoSuchDriver" in str(err.value)
