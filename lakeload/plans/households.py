@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.text import normalise_lower
 from lakeload.operators.components import connected_components, group_star_edges
 from lakeload.plans import tables as T
+from lakeload.plans.bridge import CONSTITUENT_PREFERRED_ADDRESS_SQL, preferred_address
 from lakeload.plans.loads import shared_folder
 
 C = "ConstituentSK"
@@ -81,3 +82,51 @@ EMAIL_IDENTITY_COMPONENTS_SQL = _REACH_SQL.format(
     "FROM dim_email_address "
     "WHERE ConstituentSK IS NOT NULL AND nullif(lower(trim(EmailAddressNK)), '') IS NOT NULL"
 )
+
+
+def mailing_list(constituents: DataFrame, bridge: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One mailing per household: its smallest member with a preferred address, and that address.
+
+    Households are the shared-address components of the bridge. Each member's
+    preferred address is resolved as in the preferred-address query; a household
+    with no member holding one gets no row. Both joins are on keys with one row per
+    key, and the choice per household is a map-side combined minimum.
+    """
+    homes = address_households(bridge)
+    preferred = preferred_address(constituents, bridge, addresses).where(F.col("AddressSK").isNotNull())
+    chosen = homes.join(preferred, C).groupBy("component_id", "component_size").agg(
+        F.min(F.struct(C, "AddressSK", "CityName", "PostalCode", "CountryCode")).alias("m")
+    )
+    return chosen.select(
+        "component_id",
+        F.col("component_size").alias("member_count"),
+        F.col("m.ConstituentSK").alias("ConstituentSK"),
+        F.col("m.AddressSK").alias("AddressSK"),
+        F.col("m.CityName").alias("CityName"),
+        F.col("m.PostalCode").alias("PostalCode"),
+        F.col("m.CountryCode").alias("CountryCode"),
+    )
+
+
+def household_mailing_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One mailing address per household, to avoid sending several pieces to one home."""
+    shared_folder(spark)
+    return mailing_list(
+        T.read(spark, source_dir, T.CONSTITUENTS), T.read(spark, source_dir, T.BRIDGE), T.read(spark, source_dir, T.ADDRESSES)
+    )
+
+
+HOUSEHOLD_MAILING_LIST_SQL = """
+WITH homes AS (
+""" + SHARED_ADDRESS_COMPONENTS_SQL.replace("WITH RECURSIVE", "    WITH RECURSIVE") + """
+), preferred AS (
+""" + "    SELECT * FROM (" + CONSTITUENT_PREFERRED_ADDRESS_SQL + ") WHERE AddressSK IS NOT NULL" + """
+), joined AS (
+    SELECT h.component_id, h.component_size, p.ConstituentSK, p.AddressSK, p.CityName, p.PostalCode, p.CountryCode
+    FROM homes h JOIN preferred p ON p.ConstituentSK = h.ConstituentSK
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY component_id ORDER BY ConstituentSK) AS rn FROM joined
+)
+SELECT component_id, component_size AS member_count, ConstituentSK, AddressSK, CityName, PostalCode, CountryCode
+FROM ranked WHERE rn = 1
+"""

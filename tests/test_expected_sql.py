@@ -20,6 +20,7 @@ CASES = {
     "email_hygiene_profile": (emails.email_hygiene_profile, emails.EMAIL_HYGIENE_PROFILE_SQL),
     "shared_address_components": (households.shared_address_components, households.SHARED_ADDRESS_COMPONENTS_SQL),
     "email_identity_components": (households.email_identity_components, households.EMAIL_IDENTITY_COMPONENTS_SQL),
+    "household_mailing_list": (households.household_mailing_list, households.HOUSEHOLD_MAILING_LIST_SQL),
     "duplicate_addresses": (addresses.duplicate_addresses, addresses.DUPLICATE_ADDRESSES_SQL),
     "country_code_description_pairs": (
         addresses.country_code_description_pairs,
