@@ -240,3 +240,66 @@ MASKED_SNAPSHOT_PII_SCAN_SQL = "\nUNION ALL\n".join(
         ("Prospect.DimProspectDemographic", "dim_prospect_demographic", "IndividualInfutorPID"),
     )
 )
+
+
+# Expected results: each maskable load's output columns with their types from the source
+# schemas; a masked column becomes a string, audit columns are fixed.
+MASK_TYPE_CHANGE_REPORT_SQL = """
+WITH output(TableName, source, column_name, position, masked) AS (VALUES
+    ('Model.DimEmailAddress', 'dim_email_address', 'EmailAddressSK', 1, false),
+    ('Model.DimEmailAddress', 'dim_email_address', 'EmailAddressNK', 2, true),
+    ('Model.DimEmailAddress', 'dim_email_address', 'ProspectID', 3, true),
+    ('Model.DimEmailAddress', 'dim_email_address', 'CEREmailID', 4, true),
+    ('Model.DimEmailAddress', 'dim_email_address', 'ConstituentSK', 5, false),
+    ('Model.DimEmailAddress', 'dim_email_address', 'SourceSK', 6, false),
+    ('Model.DimEmailAddress', 'dim_email_address', 'Segment', 7, false),
+    ('Model.DimEmailAddress', 'dim_email_address', 'EmailStatus', 8, false),
+    ('Model.DimEmailAddress', 'dim_email_address', 'maxrowversion', 9, false),
+    ('Model.DimEmailAddress', 'dim_email_address', 'ETLModifiedDate', 10, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Age', 1, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'ChildrenInterestsIndicator', 2, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Education', 3, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicCode', 4, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicGroup', 5, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicIq', 6, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicIqZip4', 7, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'GrandChildrenIndicator', 8, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'HomeToIncomeRatio', 9, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'HomeToIncomeRatioZip4', 10, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeChangeIn12Month', 11, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlus', 12, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusDisplay', 13, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusDisplayZip4', 14, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusRatio', 15, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusRatioZip4', 16, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusZip4', 17, false),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'LanguageCode', 18, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Marital', 19, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'SpendexEducation', 20, true),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'SpendexEducationZip4', 21, false),
+    ('Prospect.DimProspect', 'dim_prospect', 'IndividualFirstName', 1, true),
+    ('Prospect.DimProspect', 'dim_prospect', 'IndividualLastName', 2, true),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualAge', 1, true),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualGender', 2, true),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'Individualethnicityidentificationsystemcode', 3, false),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualEthnicityIdentificationSystemV2Code', 4, false),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualAIQ_ID', 5, false),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualInfutorPID', 6, false)
+), typed AS (
+    SELECT o.TableName, o.column_name, o.position, o.masked,
+           CASE c.data_type
+               WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+               WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double' WHEN 'BLOB' THEN 'binary'
+               WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(c.data_type) END AS clear_type
+    FROM output o JOIN information_schema.columns c
+      ON c.table_name = o.source AND lower(c.column_name) = lower(o.column_name)
+), audit AS (
+    SELECT t.TableName, a.column_name, t.width + a.k AS position, false AS masked, a.clear_type
+    FROM (SELECT TableName, max(position) AS width FROM output GROUP BY TableName) t,
+         (VALUES ('JobName', 1, 'string'), ('JobRunDate', 2, 'timestamp'), ('TableName', 3, 'string')) AS a(column_name, k, clear_type)
+)
+SELECT TableName, column_name, CAST(position AS INTEGER) AS position, clear_type,
+       CASE WHEN masked THEN 'string' ELSE clear_type END AS masked_type,
+       masked AND clear_type <> 'string' AS changed
+FROM (SELECT * FROM typed UNION ALL SELECT * FROM audit)
+"""

@@ -284,3 +284,73 @@ SELECT IndividualAge, IndividualGender, Individualethnicityidentificationsystemc
        'glue-job-prospectdb-data-migration' AS JobName, 'Prospect.DimProspectDemographic' AS TableName
 FROM dim_prospect_demographic
 """
+
+
+# Expected results: every column the eight loads keep, mask or drop, looked up in the
+# source schemas without regard to case; a missing keep or mask column blocks.
+SOURCE_SCHEMA_PREFLIGHT_SQL = """
+WITH named(TableName, source, column_name, role) AS (VALUES
+    ('DataWarehouse.DimSource', 'dim_source', 'maxrowversion', 'drop'),
+    ('Model.DimEmailAddress', 'dim_email_address', 'EmailAddressNK', 'mask'),
+    ('Model.DimEmailAddress', 'dim_email_address', 'ProspectID', 'mask'),
+    ('Model.DimEmailAddress', 'dim_email_address', 'CEREmailID', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Age', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'ChildrenInterestsIndicator', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Education', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicCode', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicGroup', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicIq', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicIqZip4', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'GrandChildrenIndicator', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'HomeToIncomeRatio', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'HomeToIncomeRatioZip4', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeChangeIn12Month', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlus', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusDisplay', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusDisplayZip4', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusRatio', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusRatioZip4', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'IncomeIqPlusZip4', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'LanguageCode', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Marital', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'SpendexEducation', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'SpendexEducationZip4', 'keep'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Education', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicCode', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicGroup', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'EthnicIqZip4', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'GrandChildrenIndicator', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'LanguageCode', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'Marital', 'mask'),
+    ('Model.DimConstituentAggDemographic', 'dim_constituent_demographic', 'SpendexEducation', 'mask'),
+    ('Model.DimAddress', 'dim_address', 'AddressSK', 'keep'),
+    ('Model.DimAddress', 'dim_address', 'CityName', 'keep'),
+    ('Model.DimAddress', 'dim_address', 'PostalCode', 'keep'),
+    ('Model.DimAddress', 'dim_address', 'PostalCodeExtension', 'keep'),
+    ('Model.DimAddress', 'dim_address', 'CountryCode', 'keep'),
+    ('Model.DimAddress', 'dim_address', 'CountryDescription', 'keep'),
+    ('Model.FactConstituentAddress', 'fact_constituent_address', 'ConstituentSK', 'keep'),
+    ('Model.FactConstituentAddress', 'fact_constituent_address', 'AddressSK', 'keep'),
+    ('Model.FactConstituentAddress', 'fact_constituent_address', 'ConstituentAddressPreferredIndicator', 'keep'),
+    ('Model.DimConstituent', 'dim_constituent', 'ConstituentSK', 'keep'),
+    ('Model.DimConstituent', 'dim_constituent', 'C360ConstituentNK', 'keep'),
+    ('Prospect.DimProspect', 'dim_prospect', 'IndividualFirstName', 'keep'),
+    ('Prospect.DimProspect', 'dim_prospect', 'IndividualLastName', 'keep'),
+    ('Prospect.DimProspect', 'dim_prospect', 'IndividualFirstName', 'mask'),
+    ('Prospect.DimProspect', 'dim_prospect', 'IndividualLastName', 'mask'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualAge', 'keep'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualGender', 'keep'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'Individualethnicityidentificationsystemcode', 'keep'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualEthnicityIdentificationSystemV2Code', 'keep'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualAIQ_ID', 'keep'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualInfutorPID', 'keep'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualAge', 'mask'),
+    ('Prospect.DimProspectDemographic', 'dim_prospect_demographic', 'IndividualGender', 'mask')
+)
+SELECT n.TableName, n.column_name, n.role,
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = n.source AND lower(c.column_name) = lower(n.column_name)) AS present,
+       n.role <> 'drop' AND NOT EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = n.source AND lower(c.column_name) = lower(n.column_name)) AS blocking
+FROM named n
+"""

@@ -48,6 +48,8 @@ CASES = {
     ),
     "source_modified_dates": (profiling.source_modified_dates, profiling.SOURCE_MODIFIED_DATES_SQL),
     "split_table_scan": (nightly.split_table_scan, nightly.SPLIT_TABLE_SCAN_SQL),
+    "source_schema_preflight": (nightly.source_schema_preflight, nightly.SOURCE_SCHEMA_PREFLIGHT_SQL),
+    "mask_type_change_report": (mask_audits.mask_type_change_report, mask_audits.MASK_TYPE_CHANGE_REPORT_SQL),
     "masked_snapshot_leak_audit": (mask_audits.masked_snapshot_leak_audit, mask_audits.MASKED_SNAPSHOT_LEAK_AUDIT_SQL),
     "masked_snapshot_pii_scan": (mask_audits.masked_snapshot_pii_scan, mask_audits.MASKED_SNAPSHOT_PII_SCAN_SQL),
     "masked_clear_snapshot_agreement": (
