@@ -354,3 +354,19 @@ SELECT n.TableName, n.column_name, n.role,
                WHERE c.table_name = n.source AND lower(c.column_name) = lower(n.column_name)) AS blocking
 FROM named n
 """
+
+
+# Expected results: the lookup lines split at commas outside double quotes, enclosing
+# quotes removed and doubled quotes made single, the header and blank lines skipped.
+TERRITORY_LOOKUP_LOAD_SQL = r"""
+WITH body AS (
+    SELECT line_no, line FROM territory_csv WHERE line_no > 1 AND trim(line) <> ''
+), split AS (
+    SELECT line_no, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS f FROM body
+), fields AS (
+    SELECT line_no,
+           list_transform(f, lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS v
+    FROM split
+)
+SELECT CAST(v[1] AS INTEGER) AS TerritoryID, v[2] AS TerritoryCode, v[3] AS TerritoryLabel FROM fields
+"""

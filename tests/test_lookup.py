@@ -27,6 +27,13 @@ def test_territory_matches_python_csv_reader(spark, lake):
     assert os.path.isdir(f"{lake}/DATADB/territory")
 
 
+def test_territory_matches_expected_sql(spark, lake):
+    from tests.helpers import assert_same_rows, duck
+
+    folder = sf_dir("sf0.001")
+    assert_same_rows(N.territory_lookup_load(spark, folder, root=lake), duck(folder), N.TERRITORY_LOOKUP_LOAD_SQL)
+
+
 def test_quotes_commas_blanks_and_repeats(spark):
     texts = [
         "TerritoryID,TerritoryCode,TerritoryLabel",
