@@ -27,10 +27,12 @@ class ParquetExtracts:
     """
 
     folder: str
+    suffix: str = ".parquet"
     parallel_scan = True
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        """Where one table's extract lives: ``<folder>/<name><suffix>``, a file or a folder of parts."""
+        return f"{self.folder.rstrip('/')}/{name}{self.suffix}"
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """One extract by file name."""

@@ -47,3 +47,9 @@ def test_split_needs_a_piece():
 def test_default_split_uses_column_bounds(spark):
     df = N.split_table_scan(spark, sf_dir("sf0.001"), pieces=4)
     assert df.count() == spark.read.parquet(f"{sf_dir('sf0.001')}/fact_constituent_address.parquet").count()
+
+
+def test_extracts_in_folders_without_suffix(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string").write.parquet(str(tmp_path / "t"))
+    source = ParquetExtracts(str(tmp_path), suffix="")
+    assert sorted(source.read(spark, SourceTable("dbo.T", "t")).collect()) == [(1, "a"), (2, "b")]
