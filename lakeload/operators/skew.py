@@ -51,13 +51,18 @@ def lookup_join(
         total = big.count()
     if total < min_rows:
         return big.join(lookup, key, how)
-    hot = F.broadcast(hot_keys(big, key, max(total // share, min_rows)))
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
+    # A null key matches nothing, yet a shuffle would send every such row to one
+    # task: those rows bypass the join (kept with empty lookup columns for a left join).
+    keyed = big.where(F.col(key).isNotNull())
+    hot = F.broadcast(hot_keys(keyed, key, max(total // share, min_rows)))
+    big_hot = keyed.join(hot, key, "left_semi")
+    big_cold = keyed.join(hot, key, "left_anti")
     lookup_hot = F.broadcast(lookup.join(hot, key, "left_semi"))
-    cold = big_cold.join(lookup, key, how)
-    warm = big_hot.join(lookup_hot, key, how)
-    return cold.unionByName(warm)
+    joined = big_cold.join(lookup, key, how).unionByName(big_hot.join(lookup_hot, key, how))
+    if how == "left":
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields if f.name != key]
+        joined = joined.unionByName(big.where(F.col(key).isNull()).select(*big.columns, *empty))
+    return joined
 
 
 def salt(col: Column | str, buckets: int = SALT_BUCKETS) -> Column:
