@@ -84,15 +84,19 @@ EMAIL_IDENTITY_COMPONENTS_SQL = _REACH_SQL.format(
 )
 
 
-def mailing_list(constituents: DataFrame, bridge: DataFrame, addresses: DataFrame) -> DataFrame:
+def mailing_list(
+    constituents: DataFrame, bridge: DataFrame, addresses: DataFrame, homes: DataFrame | None = None
+) -> DataFrame:
     """One mailing per household: its smallest member with a preferred address, and that address.
 
-    Households are the shared-address components of the bridge. Each member's
+    Households are the shared-address components of the bridge; pass ``homes``
+    (``ConstituentSK, component_id, component_size``, as written by the household
+    query) to reuse a stored run instead of recomputing them. Each member's
     preferred address is resolved as in the preferred-address query; a household
     with no member holding one gets no row. Both joins are on keys with one row per
     key, and the choice per household is a map-side combined minimum.
     """
-    homes = address_households(bridge)
+    homes = address_households(bridge) if homes is None else homes
     preferred = preferred_address(constituents, bridge, addresses).where(F.col("AddressSK").isNotNull())
     chosen = homes.join(preferred, C).groupBy("component_id", "component_size").agg(
         F.min(F.struct(C, "AddressSK", "CityName", "PostalCode", "CountryCode")).alias("m")

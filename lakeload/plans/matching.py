@@ -66,8 +66,13 @@ def match_prospects(
     constituents: DataFrame,
     bridge: DataFrame,
     addresses: DataFrame,
+    homes: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per prospect with its best constituent match, the match level and the evidence counts."""
+    """One row per prospect with its best constituent match, the match level and the evidence counts.
+
+    ``homes`` (``ConstituentSK, component_id``) reuses stored household labels over
+    existing addresses instead of recomputing them.
+    """
     pairs = email_evidence(emails, constituents)
     by_email = pairs.groupBy(P).agg(
         F.count(F.lit(1)).alias("email_constituents"), F.min(C).alias("email_constituent")
@@ -109,8 +114,10 @@ def match_prospects(
     if candidates.isEmpty():
         household = base.sparkSession.createDataFrame([], f"{P} bigint, shared_household boolean")
     else:
-        linked = bridge.where(F.col(A).isNotNull()).join(addresses.select(A), A, "left_semi")
-        homes = address_households(linked).select(C, "component_id")
+        if homes is None:
+            linked = bridge.where(F.col(A).isNotNull()).join(addresses.select(A), A, "left_semi")
+            homes = address_households(linked)
+        homes = homes.select(C, "component_id")
         by_name = lookup_join(candidates, homes, C).withColumnRenamed("component_id", "_home")
         by_email = lookup_join(by_name.select(P, "_home", F.col("other").alias(C)), homes, C)
         household = (

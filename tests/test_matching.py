@@ -64,3 +64,15 @@ def test_match_levels_and_evidence(spark):
 
 def test_one_row_per_prospect(spark):
     assert sorted(_run(spark)) == [p[0] for p in PROSPECTS]
+
+
+def test_stored_households_are_reused(spark):
+    prospects = spark.createDataFrame(PROSPECTS, "ProspectSK bigint, IndividualFirstName string, IndividualLastName string")
+    constituents = spark.createDataFrame(CONSTITUENTS, "ConstituentSK bigint, FullName string")
+    emails = spark.createDataFrame(EMAILS, "EmailAddressSK bigint, EmailAddressNK string, ProspectID bigint, ConstituentSK bigint")
+    bridge = spark.createDataFrame(BRIDGE, "ConstituentSK bigint, AddressSK bigint, ConstituentAddressPreferredIndicator boolean")
+    addresses = spark.createDataFrame(ADDRESSES, "AddressSK bigint")
+    # Stored labels that put 16 and 17 in different households: the household evidence disappears.
+    homes = spark.createDataFrame([(16, 16, 1), (17, 17, 1)], "ConstituentSK bigint, component_id bigint, component_size bigint")
+    out = {r["ProspectSK"]: r["match_level"] for r in match_prospects(prospects, emails, constituents, bridge, addresses, homes).collect()}
+    assert out[6] == "email"
