@@ -80,3 +80,10 @@ def test_csv_file_read_with_header_check(spark, tmp_path):
     path.write_text('TerritoryID,TerritoryCode,TerritoryLabel\n1,T001,"A, B"\n2,T002,"Say ""hi"""\n', encoding="utf-8")
     rows = sorted(tuple(r) for r in read_csv_lookup(spark, str(path), SCHEMA).collect())
     assert rows == [(1, "T001", "A, B"), (2, "T002", 'Say "hi"')]
+
+
+def test_csv_file_with_wrong_header_fails(spark, tmp_path):
+    path = tmp_path / "bad.csv"
+    path.write_text("ID,Code,Label\n1,T001,One\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_csv_lookup(spark, str(path), SCHEMA).collect()

@@ -42,3 +42,14 @@ def test_audit_step_appends_three_columns(spark):
     df = steps.audit_columns(spark, sf_dir("sf0.001"))
     assert df.columns[-3:] == ["JobName", "JobRunDate", "TableName"]
     assert df.select("JobName", "TableName").distinct().collect() == [("glue-job-dimconstituent-data-migration", "Model.DimConstituent")]
+
+
+def test_max_records_per_file_splits_the_snapshot(spark, lake):
+    import glob
+
+    from lakeload.operators.sink import write_snapshot
+
+    df = spark.range(10).coalesce(1)
+    path = write_snapshot(df, lake, "raw", "ten", max_records_per_file=3)
+    assert len(glob.glob(f"{path}/*.parquet")) == 4
+    assert spark.read.parquet(path).count() == 10
