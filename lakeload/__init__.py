@@ -13,3 +13,24 @@ analytic queries.
 """
 
 __version__ = "0.1.0"
+
+from lakeload.plans.loads import PreflightError, build_load, load_table, preflight, run_job
+from lakeload.plans.specs import ALL_TABLES, PROSPECTS, WAREHOUSE, JobSpec, TableSpec
+from lakeload.sources import JdbcSource, ParquetExtracts, SourceTable, SplitSpec
+
+__all__ = [
+    "ALL_TABLES",
+    "JdbcSource",
+    "JobSpec",
+    "ParquetExtracts",
+    "PROSPECTS",
+    "PreflightError",
+    "SourceTable",
+    "SplitSpec",
+    "TableSpec",
+    "WAREHOUSE",
+    "build_load",
+    "load_table",
+    "preflight",
+    "run_job",
+]
