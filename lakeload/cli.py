@@ -82,8 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     query = sub.add_parser("query", help="run one analytic query and write its result")
     query.add_argument("name")
     query.add_argument("--extracts", required=True)
-    query.add_argument("--out", required=True)
+    query.add_argument("--out", help="folder to write the result to")
     query.add_argument("--format", default="parquet")
+    query.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of writing")
     return p
 
 
@@ -105,7 +106,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         for row in summary.collect():
             print(f"{row['TableName']}\t{row['JobName']}\t{row['row_count']}")
     else:
-        find_query(args.name)(spark, args.extracts).write.mode("overwrite").format(args.format).save(args.out)
+        result = find_query(args.name)(spark, args.extracts)
+        if args.explain:
+            result.explain(mode="formatted")
+        elif args.out:
+            result.write.mode("overwrite").format(args.format).save(args.out)
+        else:
+            raise SystemExit("give --out or --explain")
     return 0
 
 

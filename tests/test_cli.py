@@ -30,3 +30,13 @@ def test_missing_password_variable_is_an_error(lake):
 def test_unknown_query_is_an_error():
     with pytest.raises(SystemExit):
         cli.find_query("no_such_query")
+
+
+def test_query_plan_can_be_explained(capsys):
+    assert cli.main(["query", "bridge_repeated_links", "--extracts", sf_dir("sf0.001"), "--explain"]) == 0
+    assert "HashAggregate" in capsys.readouterr().out
+
+
+def test_query_needs_an_output_or_explain():
+    with pytest.raises(SystemExit):
+        cli.main(["query", "bridge_repeated_links", "--extracts", sf_dir("sf0.001")])
