@@ -50,3 +50,9 @@ def test_hot_group_is_spread_over_buckets_and_components_stay_exact(spark):
     assert all(got[i] == (1, 1000) for i in range(1, 1001))
     assert all(got[i] == (2 * (i // 2), 2) for i in range(1002, 3000))
     assert 1001 not in got and 3000 not in got
+
+
+def test_lookup_join_rejects_other_join_types(spark, skewed):
+    big, lookup = skewed
+    with pytest.raises(ValueError):
+        lookup_join(big, lookup, "k", "outer")

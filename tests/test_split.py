@@ -53,3 +53,8 @@ def test_extracts_in_folders_without_suffix(spark, tmp_path):
     spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string").write.parquet(str(tmp_path / "t"))
     source = ParquetExtracts(str(tmp_path), suffix="")
     assert sorted(source.read(spark, SourceTable("dbo.T", "t")).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_bounds_must_be_ordered():
+    with pytest.raises(ValueError):
+        SplitSpec("k", 10, 1, 2)
