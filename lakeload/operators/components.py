@@ -6,9 +6,8 @@ MapReduce and Beyond" (SoCC 2014). Each step is one aggregation (the smallest
 neighbour of every node) and one join, and the pair of steps converges in
 O(log^2 n) rounds to a forest of stars whose centres are the smallest node ids of
 their components. No step gathers a node's neighbourhood in one task: the
-minimum is a map-side combined aggregate, and a hub node's edges are joined with
-a broadcast of the hub's own row while the other nodes' edges are shuffled
-(:func:`lakeload.operators.skew.lookup_join`).
+minimum is a map-side combined aggregate, and a hub node's edges can be split over
+several tasks of the join (:func:`lakeload.operators.skew.lookup_join`).
 
 Every round is checkpointed to the session's checkpoint folder, which cuts the
 lineage and lets a lost executor's work be recovered from written files.
@@ -24,10 +23,6 @@ from lakeload.operators.skew import SALT_BUCKETS, lookup_join, salt
 SRC, DST = "src", "dst"
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    """The round limit was reached before the graph became a forest of stars."""
-
-
 def group_star_edges(df: DataFrame, node: str, group: str, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Connect the members of each group with as many edges as members, never all pairs.
 
@@ -51,29 +46,29 @@ def group_star_edges(df: DataFrame, node: str, group: str, buckets: int = SALT_B
     return to_bucket.unionAll(to_group).where(F.col(SRC) != F.col(DST))
 
 
-def _large_star(edges: DataFrame, count: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col(SRC).alias("u"), F.col(DST).alias("v")).unionAll(
         edges.select(F.col(DST).alias("u"), F.col(SRC).alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Repeated edges are removed by the small-star step that always follows.
-    return lookup_join(both.where(F.col("v") > F.col("u")), smallest, "u", total=count).select(
+    return lookup_join(both.where(F.col("v") > F.col("u")), smallest, "u").select(
         F.col("v").alias(SRC), F.col("m").alias(DST)
     )
 
 
-def _small_star(edges: DataFrame, count: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(
         F.greatest(SRC, DST).alias("u"), F.least(SRC, DST).alias("v")
     )
     smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lookup_join(down, smallest, "u", total=count).select(F.col("v").alias(SRC), F.col("m").alias(DST))
+    moved = lookup_join(down, smallest, "u").select(F.col("v").alias(SRC), F.col("m").alias(DST))
     own = smallest.select(F.col("u").alias(SRC), F.col("m").alias(DST))
     return moved.unionAll(own).where(F.col(SRC) != F.col(DST)).distinct()
 
 
-def _star_forest_state(edges: DataFrame) -> tuple[bool, int]:
-    """Whether every node has at most one parent and no parent has a parent, and the edge count.
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node has at most one parent and no parent has a parent.
 
     One aggregation over both ends of every edge answers both questions.
     """
@@ -82,11 +77,10 @@ def _star_forest_state(edges: DataFrame) -> tuple[bool, int]:
     )
     per_node = ends.groupBy("n").agg(F.sum("up").alias("parents"), F.max("down").alias("is_parent"))
     broken = (F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1))
-    row = per_node.agg(F.count_if(broken).alias("broken"), F.sum("parents").alias("edges")).first()
-    return row["broken"] == 0, int(row["edges"] or 0)
+    return per_node.where(broken).isEmpty()
 
 
-def _star_forest(edges: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
+def _star_forest(edges: DataFrame) -> DataFrame:
     """Rewrite the edges into a forest of stars centred on each component's smallest node."""
     e = (
         edges.select(F.greatest(SRC, DST).alias(SRC), F.least(SRC, DST).alias(DST))
@@ -94,15 +88,13 @@ def _star_forest(edges: DataFrame, max_rounds: int) -> tuple[DataFrame, int]:
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds + 1):
-        done, n = _star_forest_state(e)
-        if done:
-            return e, n
-        e = _small_star(_large_star(e, n), n).checkpoint()
-    raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
+    # Both steps keep the components and strictly shrink what is left to do, so the loop ends.
+    while not _is_star_forest(e):
+        e = _small_star(_large_star(e)).checkpoint()
+    return e
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label each node with the smallest node id of its component and the component's size.
 
     ``edges`` has columns ``src`` and ``dst`` (undirected, any orientation,
@@ -110,11 +102,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     nodes without edges, which become components of their own. Returns
     ``(node, component, component_size)``. Needs a checkpoint folder on the session.
     """
-    stars, n = _star_forest(edges, max_rounds)
+    stars = _star_forest(edges)
     # In a star forest every edge runs from a member to its centre, so a centre's
     # component holds the centre and its in-degree's worth of members.
     sizes = stars.groupBy(F.col(DST).alias("component")).agg((F.count(F.lit(1)) + 1).alias("component_size"))
-    members = lookup_join(stars.select(F.col(SRC).alias("node"), F.col(DST).alias("component")), sizes, "component", total=n)
+    members = lookup_join(stars.select(F.col(SRC).alias("node"), F.col(DST).alias("component")), sizes, "component")
     centres = sizes.select(F.col("component").alias("node"), "component", "component_size")
     labelled = members.select("node", "component", "component_size").unionAll(centres)
     if nodes is not None:
@@ -127,11 +119,3 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         )
         labelled = labelled.unionAll(alone)
     return labelled
-
-
-def with_component_size(labelled: DataFrame) -> DataFrame:
-    """Add ``component_size`` to ``(node, component)`` labels: the nodes sharing the label."""
-    if "component_size" in labelled.columns:
-        return labelled
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return lookup_join(labelled, sizes, "component")

@@ -1,9 +1,9 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed sort-merge join only when both sides are read
-straight from a shuffle. A join against an aggregate on the same key (one row per
+Adaptive execution splits a skewed partition of a sort-merge join only when both
+sides are shuffled for that join. A join against an aggregate on the same key (one row per
 key, the usual lookup) reuses the aggregate's partitioning instead, so a hot key
-would reach one task whole. These helpers handle such keys explicitly.
+would reach one task whole. :func:`lookup_join` keeps such joins splittable.
 """
 
 from __future__ import annotations
@@ -11,54 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least 1/HOT_SHARE of a side's rows and at least
-# MIN_HOT_ROWS rows. At most HOT_SHARE keys can be hot, which bounds what is
-# broadcast for them; below MIN_HOT_ROWS one task handles a key comfortably, so a
-# side smaller than that is joined plainly.
-HOT_SHARE = 10000
-MIN_HOT_ROWS = 1_000_000
 # Buckets a group is split into before its members are linked to its centre.
 SALT_BUCKETS = 256
 
 
-def hot_keys(df: DataFrame, key: str, floor: int) -> DataFrame:
-    """Non-null keys holding at least ``floor`` rows."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= F.lit(floor)).select(key)
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``lookup`` (at most one row per key) so that a hot key can be split.
 
-
-def lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    total: int | None = None,
-    share: int = HOT_SHARE,
-    min_rows: int = MIN_HOT_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``lookup`` (at most one row per key) without a straggler on a hot key.
-
-    ``total`` is the row count of ``big`` if already known (it is counted
-    otherwise). Rows of ``big`` whose key holds at least ``max(total / share,
-    min_rows)`` rows are joined with a broadcast of the lookup rows of just those
-    keys (at most ``share`` rows); the other rows are joined by a shuffle in which
-    no key is hot. ``how`` is ``inner`` or ``left``. ``big`` is read up to three
-    times (count, hot keys, join), so pass a checkpointed or cheap-to-scan input.
+    The join compares the key wrapped in a struct. The aggregate behind ``lookup`` is
+    not partitioned by that value, so Spark shuffles both sides for this join, and
+    adaptive execution can cut a partition with a hot key into several tasks, or
+    broadcast a lookup that turns out to be small. The price is a second shuffle of
+    one row per key. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    if total is None:
-        total = big.count()
-    if total < min_rows:
-        return big.join(lookup, key, how)
     # A null key matches nothing, yet a shuffle would send every such row to one
     # task: those rows bypass the join (kept with empty lookup columns for a left join).
-    keyed = big.where(F.col(key).isNotNull())
-    hot = F.broadcast(hot_keys(keyed, key, max(total // share, min_rows)))
-    big_hot = keyed.join(hot, key, "left_semi")
-    big_cold = keyed.join(hot, key, "left_anti")
-    lookup_hot = F.broadcast(lookup.join(hot, key, "left_semi"))
-    joined = big_cold.join(lookup, key, how).unionByName(big_hot.join(lookup_hot, key, how))
+    left = big.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key))
+    right = lookup.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key)).drop(key)
+    joined = left.join(right, "_key", how).drop("_key")
     if how == "left":
         empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields if f.name != key]
         joined = joined.unionByName(big.where(F.col(key).isNull()).select(*big.columns, *empty))

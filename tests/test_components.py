@@ -1,7 +1,7 @@
 """Connected components against a union-find over the same edges."""
 
 import pytest
-from lakeload.operators.components import connected_components, group_star_edges, with_component_size
+from lakeload.operators.components import connected_components, group_star_edges
 from lakeload.plans import households
 from tests.conftest import odd_dir, sf_dir
 
@@ -74,7 +74,7 @@ def test_long_chain_and_isolated_nodes(spark):
     star = [(1000, j) for j in range(1001, 1050)]
     edges = spark.createDataFrame(chain + star + [(7, 7)], "src bigint, dst bigint")
     nodes = spark.createDataFrame([(n,) for n in (5000, 5001, 1)], "node bigint")
-    got = {r["node"]: (r["component"], r["component_size"]) for r in with_component_size(connected_components(edges, nodes)).collect()}
+    got = {r["node"]: (r["component"], r["component_size"]) for r in connected_components(edges, nodes).collect()}
     assert all(got[i] == (1, 300) for i in range(1, 301))
     assert all(got[j] == (1000, 50) for j in range(1000, 1050))
     assert got[5000] == (5000, 1) and got[5001] == (5001, 1)

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.operators.components import connected_components, group_star_edges, with_component_size
-from lakeload.operators.skew import hot_keys, lookup_join
+from lakeload.operators.components import _large_star, connected_components, group_star_edges
+from lakeload.operators.skew import lookup_join
 from tests.helpers import multiset
 
 
@@ -17,25 +17,42 @@ def skewed(spark):
     return big, lookup
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_split_join_equals_plain_join(spark, skewed, how, capsys):
-    big, lookup = skewed
-    split = lookup_join(big, lookup, "k", how, share=10, min_rows=1)
-    plain = big.join(lookup, "k", how)
-    assert multiset(split.select("k", "v", "name").collect()) == multiset(plain.select("k", "v", "name").collect())
-    split.explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
+@pytest.fixture()
+def small_skew_limits(spark):
+    """Let a few kilobytes count as a skewed partition, and broadcast nothing."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    yield
+    for k in limits:
+        spark.conf.unset(k)
 
 
-def test_hot_keys_are_bounded_by_share(spark, skewed):
-    big, _ = skewed
-    assert [r["k"] for r in hot_keys(big, "k", 300).collect()] == [7]
+def final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_small_sides_join_plainly(spark, skewed, capsys):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_equals_plain_join(spark, skewed, how):
     big, lookup = skewed
-    lookup_join(big, lookup, "k").explain()
-    assert "left_anti" not in capsys.readouterr().out.lower()
+    got, plain = lookup_join(big, lookup, "k", how), big.join(lookup, "k", how)
+    assert multiset(got.select("k", "v", "name").collect()) == multiset(plain.select("k", "v", "name").collect())
+
+
+def test_hub_node_is_split_and_components_stay_exact(spark, small_skew_limits):
+    hub = [(1, i) for i in range(2, 5002)]
+    chain = [(i, i + 1) for i in range(10000, 10020)]
+    edges = spark.createDataFrame(hub + chain, "src bigint, dst bigint").repartition(8)
+    assert "skew=true" in final_plan(_large_star(edges))
+    got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert all(got[i] == 1 for i in range(1, 5002)) and all(got[i] == 10000 for i in range(10000, 10021))
 
 
 def test_hot_group_is_spread_over_buckets_and_components_stay_exact(spark):
@@ -46,7 +63,7 @@ def test_hot_group_is_spread_over_buckets_and_components_stay_exact(spark):
     hot_edges = edges.where(F.col("src") <= 1000)
     assert hot_edges.count() == 999
     assert hot_edges.select("dst").distinct().count() > 100
-    got = {r["node"]: (r["component"], r["component_size"]) for r in with_component_size(connected_components(edges)).collect()}
+    got = {r["node"]: (r["component"], r["component_size"]) for r in connected_components(edges).collect()}
     assert all(got[i] == (1, 1000) for i in range(1, 1001))
     assert all(got[i] == (2 * (i // 2), 2) for i in range(1002, 3000))
     assert 1001 not in got and 3000 not in got
