@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,17 @@ def probably_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return df.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
 
 
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each index of a symmetric boolean matrix the smallest index reachable through links, itself included."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(linked))
+    while True:
+        lower = np.where(linked, label, len(linked)).min(axis=1, initial=len(linked))
+        if (lower == label).all():
+            return label
+        label = lower
+
+
 def in_chunks(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence of items into runs of at most ``limit`` bytes in all, at least one item each."""
     start, total = 0, 0

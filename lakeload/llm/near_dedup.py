@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import probably_in, stored, table
+from lakeload.llm.common import probably_in, smallest_reachable, stored, table
 from lakeload.llm.shingles import shingle_sets
 from lakeload.operators.components import connected_components
 from lakeload.operators.skew import lookup_join
@@ -103,13 +103,7 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
         member[row[a:b], column[a:b] - start] = 1
         both += member @ member.T
     linked = (100 * both >= MIN_PERCENT_SHARED * (sizes[:, None] + sizes - both)) & (both > 0)
-    np.fill_diagonal(linked, True)
-    label = np.arange(n)
-    while True:
-        lower = np.where(linked, label, n).min(axis=1)
-        if (lower == label).all():
-            return label
-        label = lower
+    return smallest_reachable(linked)
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
