@@ -26,17 +26,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out, out=out)
 
 
+class BytePolynomial:
+    """Hashes of any substrings of some bytes, from differences of prefix sums of a polynomial."""
+
+    def __init__(self, data: np.ndarray):
+        terms = (data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data))
+        self.sums = np.r_[np.uint64(0), np.cumsum(terms, dtype=np.uint64)]
+        self.shifts = _powers(_INVERSE_BASE, len(data))
+
+    def of(self, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+        return (self.sums[starts + size] - self.sums[starts]) * self.shifts[starts]
+
+
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each word: a polynomial over its bytes, from differences of prefix sums."""
+    """Start and hash of each word."""
     inside = np.r_[False, ~_IS_SPACE[data], False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), dtype=np.uint64)]
-    return starts, mixed((sums[ends] - sums[starts]) * _powers(_INVERSE_BASE, len(data))[starts])
+    return starts, mixed(BytePolynomial(data).of(starts, ends - starts))
 
 
 def shingle_sets(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
