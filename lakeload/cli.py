@@ -3,7 +3,7 @@
 Run a job against the source database::
 
     spark-submit lakeload/cli.py job warehouse --root s3a://lake --mask true \\
-        --jdbc-url "jdbc:sqlserver://host:1433;databaseName=DataWarehouse;" \\
+        --jdbc-url "jdbc:sqlserver://host:1433;databaseName=<database>;" \\
         --user loader --password-env LAKE_DB_PASSWORD \\
         --driver com.microsoft.sqlserver.jdbc.SQLServerDriver --pieces 64
 
@@ -35,19 +35,84 @@ from lakeload.sources.jdbc import JdbcSource
 JOBS = {"warehouse": specs.WAREHOUSE, "prospect": specs.PROSPECTS}
 
 
-def _query_modules():
-    from lakeload.plans import addresses, bridge, constituents, emails, households, matching, profiling, prospects
-
-    return (bridge, addresses, emails, constituents, prospects, households, matching, profiling)
+def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query that can be run by name."""
+    from lakeload.plans import addresses, bridge, constituents, emails, households, mask_audits, matching, nightly, profiling, prospects, reconcile, steps
+
+    return {
+        "keep_columns": steps.keep_columns,
+        "drop_columns": steps.drop_columns,
+        "mask_columns": steps.mask_columns,
+        "mask_switch": steps.mask_switch,
+        "audit_columns": steps.audit_columns,
+        "parquet_overwrite_sink": steps.parquet_overwrite_sink,
+        "load_source": nightly.load_source,
+        "load_email_masked": nightly.load_email_masked,
+        "load_email_clear": nightly.load_email_clear,
+        "load_demographic_masked": nightly.load_demographic_masked,
+        "load_demographic_clear": nightly.load_demographic_clear,
+        "load_address": nightly.load_address,
+        "load_constituent_address": nightly.load_constituent_address,
+        "load_constituent": nightly.load_constituent,
+        "load_prospect_masked": nightly.load_prospect_masked,
+        "load_prospect_clear": nightly.load_prospect_clear,
+        "load_prospect_demographic_masked": nightly.load_prospect_demographic_masked,
+        "load_prospect_demographic_clear": nightly.load_prospect_demographic_clear,
+        "warehouse_full_load_masked": nightly.warehouse_full_load_masked,
+        "warehouse_full_load_clear": nightly.warehouse_full_load_clear,
+        "prospect_full_load_masked": nightly.prospect_full_load_masked,
+        "prospect_full_load_clear": nightly.prospect_full_load_clear,
+        "territory_lookup_load": nightly.territory_lookup_load,
+        "split_table_scan": nightly.split_table_scan,
+        "source_schema_preflight": nightly.source_schema_preflight,
+        "masked_snapshot_leak_audit": mask_audits.masked_snapshot_leak_audit,
+        "masked_snapshot_pii_scan": mask_audits.masked_snapshot_pii_scan,
+        "mask_type_change_report": mask_audits.mask_type_change_report,
+        "masked_clear_snapshot_agreement": mask_audits.masked_clear_snapshot_agreement,
+        "constituent_preferred_address": bridge.constituent_preferred_address,
+        "bridge_orphan_links": bridge.bridge_orphan_links,
+        "preferred_address_conflicts": bridge.preferred_address_conflicts,
+        "constituents_per_country": bridge.constituents_per_country,
+        "top_constituent_cities": bridge.top_constituent_cities,
+        "addresses_per_constituent": bridge.addresses_per_constituent,
+        "bridge_repeated_links": bridge.bridge_repeated_links,
+        "constituents_without_address": bridge.constituents_without_address,
+        "busiest_constituents": bridge.busiest_constituents,
+        "bridge_link_status_profile": bridge.bridge_link_status_profile,
+        "shared_address_components": households.shared_address_components,
+        "email_identity_components": households.email_identity_components,
+        "household_mailing_list": households.household_mailing_list,
+        "duplicate_addresses": addresses.duplicate_addresses,
+        "country_code_description_pairs": addresses.country_code_description_pairs,
+        "postal_code_shape_profile": addresses.postal_code_shape_profile,
+        "email_shared_addresses": emails.email_shared_addresses,
+        "email_domain_profile": emails.email_domain_profile,
+        "email_segment_status_counts": emails.email_segment_status_counts,
+        "email_hygiene_profile": emails.email_hygiene_profile,
+        "constituent_natural_key_check": constituents.constituent_natural_key_check,
+        "demographic_coverage": constituents.demographic_coverage,
+        "records_per_source_system": constituents.records_per_source_system,
+        "constituent_360_summary": constituents.constituent_360_summary,
+        "prospect_demographic_repeats": prospects.prospect_demographic_repeats,
+        "prospect_email_links": prospects.prospect_email_links,
+        "prospect_duplicate_names": prospects.prospect_duplicate_names,
+        "prospect_gender_age_profile": prospects.prospect_gender_age_profile,
+        "prospect_constituent_match": matching.prospect_constituent_match,
+        "source_column_profile": profiling.source_column_profile,
+        "approx_column_cardinality": profiling.approx_column_cardinality,
+        "demographic_quantiles": profiling.demographic_quantiles,
+        "demographic_value_frequencies": profiling.demographic_value_frequencies,
+        "source_modified_dates": profiling.source_modified_dates,
+        "load_reconciliation": reconcile.load_reconciliation,
+    }
 
 
 def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The analytic query of that name: a function of (session, extracts folder)."""
-    for module in _query_modules():
-        fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
-    raise SystemExit(f"unknown query: {name}")
+    """The query of that name: a function of (session, extracts folder)."""
+    try:
+        return queries()[name]
+    except KeyError:
+        raise SystemExit(f"unknown query: {name}") from None
 
 
 def _source(args) -> TableSource:
@@ -68,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     job = sub.add_parser("job", help="refresh every table of a nightly job")
     job.add_argument("job", choices=sorted(JOBS))
     job.add_argument("--root", required=True, help="lake root")
-    job.add_argument("--mask", required=True, help='mask switch; only "true" masks')
+    job.add_argument("--mask", required=True, choices=["true", "false"], help="whether to mask personal data")
     job.add_argument("--extracts", help="folder of <table>.parquet extracts")
     job.add_argument("--jdbc-url")
     job.add_argument("--user")

@@ -87,18 +87,18 @@ EMAIL_IDENTITY_COMPONENTS_SQL = _REACH_SQL.format(
 def mailing_list(
     constituents: DataFrame, bridge: DataFrame, addresses: DataFrame, homes: DataFrame | None = None
 ) -> DataFrame:
-    """One mailing per household: its smallest member with a preferred address, and that address.
-
-    Households are the shared-address components of the bridge; pass ``homes``
-    (``ConstituentSK, component_id, component_size``, as written by the household
-    query) to reuse a stored run instead of recomputing them. Each member's
-    preferred address is resolved as in the preferred-address query; a household
-    with no member holding one gets no row. Both joins are on keys with one row per
-    key, and the choice per household is a map-side combined minimum.
+    """One mailing per home: each distinct preferred address, to its smallest constituent.
+
+    Members of one household can live at several addresses, and each of those homes gets its
+    mailing. ``component_id`` names the household (the shared-address component), so a
+    campaign can still be counted by household; pass ``homes`` (``ConstituentSK, component_id,
+    component_size``, as written by the household query) to reuse a stored run. Each
+    constituent's preferred address is resolved as in the preferred-address query, and the choice per
+    address is a map-side combined minimum.
     """
     homes = address_households(bridge) if homes is None else homes
     preferred = preferred_address(constituents, bridge, addresses).where(F.col("AddressSK").isNotNull())
-    chosen = homes.join(preferred, C).groupBy("component_id", "component_size").agg(
+    chosen = homes.join(preferred, C).groupBy("component_id", "component_size", "AddressSK").agg(
         F.min(F.struct(C, "AddressSK", "CityName", "PostalCode", "CountryCode")).alias("m")
     )
     return chosen.select(
@@ -113,7 +113,7 @@ def mailing_list(
 
 
 def household_mailing_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One mailing address per household, to avoid sending several pieces to one home."""
+    """One mailing per preferred address, to avoid sending several pieces to one home and none to another."""
     shared_folder(spark)
     return mailing_list(
         T.read(spark, source_dir, T.CONSTITUENTS), T.read(spark, source_dir, T.BRIDGE), T.read(spark, source_dir, T.ADDRESSES)
@@ -129,7 +129,7 @@ WITH homes AS (
     SELECT h.component_id, h.component_size, p.ConstituentSK, p.AddressSK, p.CityName, p.PostalCode, p.CountryCode
     FROM homes h JOIN preferred p ON p.ConstituentSK = h.ConstituentSK
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY component_id ORDER BY ConstituentSK) AS rn FROM joined
+    SELECT *, row_number() OVER (PARTITION BY AddressSK ORDER BY ConstituentSK) AS rn FROM joined
 )
 SELECT component_id, component_size AS member_count, ConstituentSK, AddressSK, CityName, PostalCode, CountryCode
 FROM ranked WHERE rn = 1

@@ -26,12 +26,20 @@ MASK_ON = "true"
 MASK_OFF = "false"
 
 
-def leak_audit(spark: SparkSession, source: TableSource, root: str, run_ts: RunTimestamp = None, specs=S.MASKABLE_TABLES) -> DataFrame:
-    """Write each masked snapshot, then count per masked column the rows that are not exactly its token."""
+def write_masked(spark: SparkSession, source: TableSource, root: str, specs, run_ts: RunTimestamp = None) -> None:
+    """Write the masked snapshot of each table under ``root``."""
     ts = run_timestamp(run_ts)
-    parts = []
     for spec in specs:
         load_table(spark, source, spec, root, MASK_ON, ts)
+
+
+def leak_audit(spark: SparkSession, root: str, specs=S.MASKABLE_TABLES) -> DataFrame:
+    """Count, per masked column of the snapshots under ``root``, the rows that are not exactly its token.
+
+    Nothing is written, so it tells whether a lake that is already there is masked.
+    """
+    parts = []
+    for spec in specs:
         snap = read_table_snapshot(spark, root, spec)
         names = list(spec.mask)
         aggs = [F.count(F.lit(1)).alias("row_count")]
@@ -57,21 +65,20 @@ def leak_audit(spark: SparkSession, source: TableSource, root: str, run_ts: RunT
 
 def masked_snapshot_leak_audit(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: RunTimestamp = None) -> DataFrame:
     """Prove that every masked column of the four masked snapshots holds only its token."""
-    return leak_audit(spark, ParquetExtracts(source_dir), lake_root(spark, root), run_ts)
+    root = lake_root(spark, root)
+    write_masked(spark, ParquetExtracts(source_dir), root, S.MASKABLE_TABLES, run_ts)
+    return leak_audit(spark, root)
 
 
-def pii_scan(spark: SparkSession, source: TableSource, run_ts: RunTimestamp = None, specs=S.ALL_TABLES) -> DataFrame:
-    """Count email-shaped values in each clear string column of a masked run's snapshots.
+def pii_scan(spark: SparkSession, root: str, specs=S.ALL_TABLES) -> DataFrame:
+    """Count email-shaped values in each clear string column of the snapshots under ``root``.
 
-    The rows counted are the masked loads' own output, built exactly as the jobs
-    write it; nothing is written, so the scan costs one read of each source with
-    no rewrite of the lake. Only string columns that are neither masked nor audit
-    columns are scanned, and Catalyst prunes the rest out of the read.
+    Only string columns that are neither masked nor audit columns are scanned, and Catalyst
+    prunes the rest out of the read.
     """
-    ts = run_timestamp(run_ts)
     parts = []
     for spec in specs:
-        snap = build_load(source.read(spark, spec.source), spec, MASK_ON, ts)
+        snap = read_table_snapshot(spark, root, spec)
         skip = {c.lower() for c in spec.mask} | {c.lower() for c in AUDIT_COLUMNS}
         cols = [f.name for f in snap.schema.fields if isinstance(f.dataType, StringType) and f.name.lower() not in skip]
         if not cols:
@@ -93,9 +100,11 @@ def pii_scan(spark: SparkSession, source: TableSource, run_ts: RunTimestamp = No
     return reduce(DataFrame.unionAll, parts)
 
 
-def masked_snapshot_pii_scan(spark: SparkSession, source_dir: str, run_ts: RunTimestamp = None) -> DataFrame:
+def masked_snapshot_pii_scan(spark: SparkSession, source_dir: str, root: str | None = None, run_ts: RunTimestamp = None) -> DataFrame:
     """Email-shaped values left in the clear string columns of a masked run's snapshots."""
-    return pii_scan(spark, ParquetExtracts(source_dir), run_ts)
+    root = lake_root(spark, root)
+    write_masked(spark, ParquetExtracts(source_dir), root, S.ALL_TABLES, run_ts)
+    return pii_scan(spark, root)
 
 
 TYPE_REPORT_SCHEMA = StructType(

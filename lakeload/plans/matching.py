@@ -11,8 +11,11 @@ as ambiguous with their candidate count:
   constituent;
 * **name**: the prospect's normalised "FIRST LAST" equal to exactly one
   constituent's normalised full name;
-* **address**: the name match and an email match are different constituents
-  of one household (connected through shared postal addresses).
+* **shared address**: the name match and an email match are different constituents
+  with a postal address in common.
+
+Several constituents behind a prospect's email evidence are a tie. It is settled by the name or a
+shared address, and reported as ambiguous otherwise. The placeholder constituent is never matched.
 
 Each piece is a grouping or a key lookup, so the work grows linearly with the
 tables.
@@ -27,9 +30,11 @@ from lakeload.functions.text import normalise_lower, normalise_upper
 from lakeload.operators.skew import lookup_join
 from lakeload.plans import tables as T
 from lakeload.plans.bridge import A, C
-from lakeload.plans.households import address_households
+from lakeload.plans.loads import shared_folder
 
 P = "ProspectSK"
+# "Anonymous Donor" stands for many people.
+PLACEHOLDER_CONSTITUENT = 1
 
 
 def person_name(c) -> F.Column:
@@ -66,17 +71,12 @@ def match_prospects(
     constituents: DataFrame,
     bridge: DataFrame,
     addresses: DataFrame,
-    homes: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per prospect with its best constituent match, the match level and the evidence counts.
-
-    ``homes`` (``ConstituentSK, component_id``) reuses stored household labels over
-    existing addresses instead of recomputing them.
-    """
-    pairs = email_evidence(emails, constituents)
-    by_email = pairs.groupBy(P).agg(
-        F.count(F.lit(1)).alias("email_constituents"), F.min(C).alias("email_constituent")
-    )
+    """One row per prospect with its best constituent match, the match level and the evidence counts."""
+    constituents = constituents.where(F.col(C) != PLACEHOLDER_CONSTITUENT)
+    # Read by three joins below, so it is computed once.
+    pairs = email_evidence(emails, constituents).checkpoint()
+    by_email = pairs.groupBy(P).agg(F.count(F.lit(1)).alias("email_constituents"), F.min(C).alias("email_constituent"))
     names = (
         constituents.select(C, person_name(F.col("FullName")).alias("name"))
         .where(F.col("name").isNotNull())
@@ -88,58 +88,38 @@ def match_prospects(
     both = first.isNotNull() & last.isNotNull()
     prospect_names = prospects.select(P, F.when(both, person_name(full)).alias("name"))
     # Names repeat heavily among prospects, so a common name is a hot key here.
-    base = (
-        lookup_join(prospect_names, names, "name", "left")
-        .select(
-            P,
-            F.coalesce("name_candidates", F.lit(0)).cast("bigint").alias("name_candidates"),
-            F.when(F.col("name_candidates") == 1, F.col("name_min")).alias("name_constituent"),
-        )
-        .join(by_email, P, "left")
+    base = lookup_join(prospect_names, names, "name", "left").select(
+        P,
+        F.coalesce("name_candidates", F.lit(0)).cast("bigint").alias("name_candidates"),
+        F.when(F.col("name_candidates") == 1, F.col("name_min")).alias("name_constituent"),
+    ).checkpoint()
+    # Only prospects with both a name match and email evidence reach the address test.
+    named = base.where(F.col("name_constituent").isNotNull()).select(P, "name_constituent").distinct()
+    evidence = pairs.join(named, P)
+    agree = evidence.where(F.col("name_constituent") == F.col(C)).select(P, F.lit(True).alias("name_and_email_agree")).distinct()
+    lives_at = bridge.join(addresses.select(A).distinct(), A, "left_semi").select(C, A).distinct()
+    at_name = evidence.where(F.col("name_constituent") != F.col(C)).join(
+        lives_at.select(F.col(C).alias("name_constituent"), A), "name_constituent"
     )
-    agree = pairs.join(
-        base.where(F.col("name_constituent").isNotNull()).select(P, F.col("name_constituent").alias(C)),
-        [P, C],
-        "left_semi",
-    ).select(P, F.lit(True).alias("name_and_email_agree"))
-    # Households: constituents connected through shared existing addresses. Comparing
-    # the two constituents' household ids needs two key lookups per prospect, not a
-    # join of their address lists. The household job runs only when some prospect
-    # has a name match and a different email match to compare.
-    candidates = base.where(
-        F.col("name_constituent").isNotNull()
-        & F.col("email_constituent").isNotNull()
-        & (F.col("name_constituent") != F.col("email_constituent"))
-    ).select(P, F.col("name_constituent").alias(C), F.col("email_constituent").alias("other"))
-    if candidates.isEmpty():
-        household = base.sparkSession.createDataFrame([], f"{P} bigint, shared_household boolean")
-    else:
-        if homes is None:
-            linked = bridge.where(F.col(A).isNotNull()).join(addresses.select(A), A, "left_semi")
-            homes = address_households(linked)
-        homes = homes.select(C, "component_id")
-        by_name = lookup_join(candidates, homes, C).withColumnRenamed("component_id", "_home")
-        by_email = lookup_join(by_name.select(P, "_home", F.col("other").alias(C)), homes, C)
-        household = (
-            by_email.where(F.col("_home") == F.col("component_id"))
-            .select(P)
-            .distinct()
-            .withColumn("shared_household", F.lit(True))
-        )
-    out = base.join(agree, P, "left").join(household, P, "left")
+    shared = at_name.join(lives_at, [C, A], "left_semi").groupBy(P).agg(F.min(C).alias("address_constituent"))
+
+    out = base.join(by_email, P, "left").join(agree, P, "left").join(shared, P, "left")
     agree_c = F.coalesce("name_and_email_agree", F.lit(False))
-    household_c = F.coalesce("shared_household", F.lit(False))
-    level = (
-        F.when(agree_c, F.lit("name_and_email"))
-        .when(F.col("email_constituent").isNotNull() & F.col("name_constituent").isNotNull() & household_c, F.lit("email_and_household"))
-        .when(F.col("email_constituent").isNotNull(), F.lit("email"))
-        .when(F.col("name_constituent").isNotNull(), F.lit("name"))
-        .when(F.col("name_candidates") > 1, F.lit("ambiguous_name"))
-        .otherwise(F.lit("none"))
-    )
-    matched = F.when(agree_c, F.col("name_constituent")).otherwise(
-        F.coalesce(F.col("email_constituent"), F.col("name_constituent"))
-    )
+    email, name, shared_c = F.col("email_constituent"), F.col("name_constituent"), F.col("address_constituent")
+    # Level and match of the first rule that holds.
+    rules = [
+        (agree_c, "name_and_email", name),
+        (shared_c.isNotNull(), "email_and_shared_address", shared_c),
+        (F.col("email_constituents") == 1, "email", email),
+        (F.col("email_constituents") > 1, "ambiguous_email", None),
+        (name.isNotNull(), "name", name),
+        (F.col("name_candidates") > 1, "ambiguous_name", None),
+        (F.lit(True), "none", None),
+    ]
+    level, matched = F, F
+    for holds, label, constituent in rules:
+        level = level.when(holds, F.lit(label))
+        matched = matched.when(holds, F.lit(None).cast("bigint") if constituent is None else constituent)
     return out.select(
         P,
         matched.alias("ConstituentSK"),
@@ -147,12 +127,13 @@ def match_prospects(
         F.coalesce("email_constituents", F.lit(0)).cast("bigint").alias("email_constituents"),
         "name_candidates",
         agree_c.alias("name_and_email_agree"),
-        household_c.alias("shared_household"),
+        shared_c.isNotNull().alias("shared_address"),
     )
 
 
 def prospect_constituent_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link purchased prospects to existing constituents by email, name and shared address."""
+    shared_folder(spark)
     return match_prospects(
         T.read(spark, source_dir, T.PROSPECTS),
         T.read(spark, source_dir, T.EMAILS),

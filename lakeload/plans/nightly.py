@@ -148,18 +148,24 @@ def territory_lookup_load(spark: SparkSession, source_dir: str, root: str | None
     return publish_lookup(spark, parsed, lake_root(spark, root), TERRITORY_AREA, TERRITORY_TABLE)
 
 
+# Key ranges that a split scan makes unless told otherwise.
+SPLIT_PIECES = 16
+
+
 def split_table_scan(
     spark: SparkSession,
     source_dir: str,
     column: str = "ConstituentSK",
     lower: int | None = None,
     upper: int | None = None,
-    pieces: int | None = None,
+    pieces: int = SPLIT_PIECES,
 ) -> DataFrame:
     """Read the bridge table as ``pieces`` key-range scans whose union is the whole table.
 
     Missing bounds are taken from the column's minimum and maximum (one small
-    aggregate); the piece count defaults to the session's parallelism.
+    aggregate). Each piece is a scan of its own: on an extract in key order it skips the other
+    pieces' row groups, on an unsorted one it reads the whole file, so the piece count does not
+    grow with the cluster.
     """
     source = ParquetExtracts(source_dir)
     if lower is None or upper is None:
@@ -168,8 +174,6 @@ def split_table_scan(
         upper = hi if upper is None else upper
         lower = 0 if lower is None else int(lower)
         upper = lower if upper is None else int(upper)
-    if pieces is None:
-        pieces = spark.sparkContext.defaultParallelism
     split = SplitSpec(column, int(lower), int(upper), int(pieces))
     return source.read(spark, S.CONSTITUENT_ADDRESS.source, split)
 

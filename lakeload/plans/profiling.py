@@ -72,12 +72,13 @@ def approx_profile(df: DataFrame, table_name: str, rsd: float = APPROX_RSD) -> D
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("_hash", rsd).cast("double").alias("approx_distinct"),
     )
-    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    return per.select(
+    # Starting from the column list gives an empty table's columns their rows too.
+    columns = df.sparkSession.createDataFrame(list(names.items()), "_key string, column_name string")
+    return columns.join(per, "_key", "left").select(
         F.lit(table_name).alias("table_name"),
-        mapping[F.col("_key")].alias("column_name"),
-        "row_count",
-        "approx_distinct",
+        "column_name",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"),
     )
 
 

@@ -23,8 +23,11 @@ from lakeload.sources.extracts import ParquetExtracts
 
 
 def fingerprint(df: DataFrame) -> list[Column]:
-    """Row count and the sum of per-row hashes (nulls and column order included)."""
-    row_hash = F.xxhash64(*[df[c] for c in df.columns]).cast("decimal(38,0)")
+    """Row count and the sum of per-row hashes.
+
+    The hash skips nulls, so each column is hashed with a flag that says whether it is null.
+    """
+    row_hash = F.xxhash64(*[x for c in df.columns for x in (df[c].isNull(), df[c])]).cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_hash), F.lit(0)).cast("decimal(38,0)").alias("print")]
 
 

@@ -39,22 +39,16 @@ class SplitSpec:
     def __post_init__(self):
         if self.pieces < 1:
             raise ValueError("a split needs at least one piece")
-        if self.upper < self.lower:
-            raise ValueError("upper bound must not be below lower bound")
 
-    def effective_pieces(self) -> int:
-        """The piece count actually used: at most one piece per key between the bounds.
-
-        This is the rule Spark's own JDBC reader applies, so both sources split alike
-        and no piece is an empty key range.
-        """
-        return max(1, min(self.pieces, self.upper - self.lower))
+    def bounds(self) -> tuple[int, int]:
+        """The bounds in order, at least ``pieces`` keys apart, so that no piece is an empty range."""
+        low, high = sorted((self.lower, self.upper))
+        return low, max(high, low + self.pieces)
 
     def boundaries(self) -> list[int]:
         """The inner boundaries, strictly increasing and evenly spaced between the bounds."""
-        span = self.upper - self.lower
-        k = self.effective_pieces()
-        return [self.lower + (span * i) // k for i in range(1, k)]
+        low, high = self.bounds()
+        return [low + (high - low) * i // self.pieces for i in range(1, self.pieces)]
 
     def predicates(self) -> list[Column]:
         """One predicate per piece; together they cover every row exactly once."""

@@ -52,8 +52,8 @@ class JdbcSource:
             # ranges, so the union is always the whole table.
             reader = reader.options(
                 partitionColumn=split.column,
-                lowerBound=str(split.lower),
-                upperBound=str(split.upper),
+                lowerBound=str(split.bounds()[0]),
+                upperBound=str(split.bounds()[1]),
                 numPartitions=str(split.pieces),
             )
         return reader

@@ -63,7 +63,7 @@ def parse_csv_lines(
     """Parse a table of CSV text lines, one row per line, into typed rows.
 
     ``order_col`` is the 1-based line position; line 1 is the header, and lines
-    that are empty or hold only blanks are skipped, as Spark's CSV reader does.
+    that are empty are skipped. A line of blanks has too few fields and fails the job.
     With ``check_header`` the header's fields must equal the schema's names
     (case ignored); this reads the single header line on the Spark driver.
     """
@@ -77,9 +77,10 @@ def parse_csv_lines(
         expected = [f.name for f in st.fields]
         if [n.lower() for n in names] != [n.lower() for n in expected]:
             raise LookupFormatError(f"header {names} does not match {expected}")
-    body = lines.where((F.col(order_col) > 1) & ~is_blank(F.col(line_col)))
+    body = lines.where((F.col(order_col) > 1) & (F.col(line_col) != ""))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in st.fields)
-    parsed = F.from_csv(F.col(line_col), ddl, CSV_OPTIONS)
+    blank = F.raise_error(F.concat(F.lit("blank line "), F.col(order_col)))
+    parsed = F.when(is_blank(F.col(line_col)), blank).otherwise(F.from_csv(F.col(line_col), ddl, CSV_OPTIONS))
     typed = body.select(parsed.alias("r")).select(*[F.col(f"r.{f.name}").alias(f.name) for f in st.fields])
     return no_silent_nulls(typed, st)
 

@@ -40,3 +40,14 @@ def test_query_plan_can_be_explained(capsys):
 def test_query_needs_an_output_or_explain():
     with pytest.raises(SystemExit):
         cli.main(["query", "bridge_repeated_links", "--extracts", sf_dir("sf0.001")])
+
+
+def test_mask_switch_takes_only_true_or_false():
+    with pytest.raises(SystemExit):
+        cli._parser().parse_args(["job", "warehouse", "--root", "lake", "--mask", "True"])
+
+
+def test_only_listed_queries_are_found():
+    with pytest.raises(SystemExit):
+        cli.find_query("reduce")
+    assert callable(cli.find_query("load_reconciliation"))

@@ -18,9 +18,9 @@ def test_households_and_mailing_list(spark):
     homes = {r[0]: (r[1], r[2]) for r in households.address_households(bridge).collect()}
     assert homes == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 6: (6, 1)}
     mail = sorted(tuple(r) for r in households.mailing_list(constituents, bridge, addresses).collect())
-    # Household 1 mails its smallest member with a preferred address (2, at 10);
+    # Each preferred address gets one mailing, to its smallest constituent;
     # 4 has no preferred address and 6's address is unknown, so they get no row.
-    assert mail == [(1, 3, 2, 10, "Oslo", "0150", "NO")]
+    assert mail == [(1, 3, 2, 10, "Oslo", "0150", "NO"), (1, 3, 3, 11, "Bergen", "5003", "NO")]
 
 
 def test_value_frequencies_and_profile(spark):

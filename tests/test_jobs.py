@@ -114,7 +114,7 @@ def test_split_job_writes_the_same_snapshots(spark, tmp_path):
     plain, split = str(tmp_path / "plain"), str(tmp_path / "split")
     run_job(spark, src, S.WAREHOUSE, plain, "true", TS1)
     summary = run_job(spark, src, S.WAREHOUSE, split, "true", TS1, pieces=4).collect()
-    assert split_for(spark, src, S.CONSTITUENT_ADDRESS, 4).effective_pieces() == 4
+    assert split_for(spark, src, S.CONSTITUENT_ADDRESS, 4).pieces == 4
     assert split_for(spark, ParquetExtracts(sf_dir("sf0.001")), S.CONSTITUENT_ADDRESS, 4) is None
     assert all(r["row_count"] > 0 for r in summary)
     for spec in S.WAREHOUSE.tables:

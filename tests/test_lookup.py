@@ -42,8 +42,6 @@ def test_quotes_commas_blanks_and_repeats(spark):
         "12,t012,Pelanor   ",
         "12,t012,Pelanor   ",
         "",
-        "   ",
-        "\t",
     ]
     rows = sorted(tuple(r) for r in parse_csv_lines(_lines(spark, texts), SCHEMA).collect())
     assert rows == [
@@ -87,3 +85,8 @@ def test_csv_file_with_wrong_header_fails(spark, tmp_path):
     path.write_text("ID,Code,Label\n1,T001,One\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_csv_lookup(spark, str(path), SCHEMA).collect()
+
+
+def test_line_of_blanks_fails(spark):
+    with pytest.raises(Exception, match="blank line"):
+        parse_csv_lines(_lines(spark, ["TerritoryID,TerritoryCode,TerritoryLabel", "   "]), SCHEMA).collect()

@@ -3,6 +3,8 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from lakeload.plans import mask_audits, specs as S
 from lakeload.plans.loads import run_job
 from lakeload.sources.extracts import ParquetExtracts
@@ -87,3 +89,17 @@ def test_agreement_detects_a_difference(spark, lake):
 
     rows = mask_audits.snapshot_agreement(spark, Shifted(sf_dir("sf0.001")), lake, RUN_TS, specs=(S.EMAIL,)).collect()
     assert rows[0]["unmatched_rows"] > 0
+
+
+def test_values_planted_in_a_written_lake_are_found(spark, tmp_path):
+    path, written, planted = sf_dir("sf0.001"), str(tmp_path / "written"), str(tmp_path / "planted")
+    spec = next(s for s in S.MASKABLE_TABLES if "EmailAddressNK" in s.mask)
+    mask_audits.write_masked(spark, ParquetExtracts(path), written, [spec], RUN_TS)
+    snap = spark.read.parquet(f"{written}/{spec.area}/{spec.table}")
+    # Made up for the test: one address in a masked column and one in a clear column.
+    leak = snap.limit(1).withColumn("EmailAddressNK", F.lit("leak@example.org")).withColumn("Segment", F.lit("typo@example.org"))
+    snap.unionByName(leak).write.parquet(f"{planted}/{spec.area}/{spec.table}")
+    leaks = {r["column_name"]: r["mismatch_count"] for r in mask_audits.leak_audit(spark, planted, [spec]).collect()}
+    assert leaks.pop("EmailAddressNK") == 1 and not any(leaks.values())
+    found = {r["column_name"]: r["email_like_count"] for r in mask_audits.pii_scan(spark, planted, [spec]).collect()}
+    assert found["Segment"] == 1

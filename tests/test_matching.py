@@ -57,7 +57,7 @@ def test_match_levels_and_evidence(spark):
         3: (None, "none", 0, 0, False, False),
         4: (None, "ambiguous_name", 0, 2, False, False),
         5: (None, "none", 0, 0, False, False),
-        6: (16, "email_and_household", 1, 1, False, True),
+        6: (16, "email_and_shared_address", 1, 1, False, True),
         7: (None, "none", 0, 0, False, False),
     }
 
@@ -66,13 +66,26 @@ def test_one_row_per_prospect(spark):
     assert sorted(_run(spark)) == [p[0] for p in PROSPECTS]
 
 
-def test_stored_households_are_reused(spark):
-    prospects = spark.createDataFrame(PROSPECTS, "ProspectSK bigint, IndividualFirstName string, IndividualLastName string")
-    constituents = spark.createDataFrame(CONSTITUENTS, "ConstituentSK bigint, FullName string")
-    emails = spark.createDataFrame(EMAILS, "EmailAddressSK bigint, EmailAddressNK string, ProspectID bigint, ConstituentSK bigint")
-    bridge = spark.createDataFrame(BRIDGE, "ConstituentSK bigint, AddressSK bigint, ConstituentAddressPreferredIndicator boolean")
-    addresses = spark.createDataFrame(ADDRESSES, "AddressSK bigint")
-    # Stored labels that put 16 and 17 in different households: the household evidence disappears.
-    homes = spark.createDataFrame([(16, 16, 1), (17, 17, 1)], "ConstituentSK bigint, component_id bigint, component_size bigint")
-    out = {r["ProspectSK"]: r["match_level"] for r in match_prospects(prospects, emails, constituents, bridge, addresses, homes).collect()}
-    assert out[6] == "email"
+def _match(spark, prospects, constituents, emails, bridge=(), addresses=()):
+    frames = [
+        spark.createDataFrame(prospects, "ProspectSK bigint, IndividualFirstName string, IndividualLastName string"),
+        spark.createDataFrame(emails, "EmailAddressNK string, ProspectID bigint, ConstituentSK bigint"),
+        spark.createDataFrame(constituents, "ConstituentSK bigint, FullName string"),
+        spark.createDataFrame(list(bridge), "ConstituentSK bigint, AddressSK bigint"),
+        spark.createDataFrame(list(addresses), "AddressSK bigint"),
+    ]
+    return {r["ProspectSK"]: (r["ConstituentSK"], r["match_level"]) for r in match_prospects(*frames).collect()}
+
+
+def test_ties_are_ambiguous_until_other_evidence_decides(spark):
+    # Made-up people: two constituents stand behind each prospect's email records.
+    prospects = [(1, "Ann", "Lee"), (2, "Bo", "Day"), (3, "Cy", "Fox")]
+    constituents = [(11, "X"), (12, "Y"), (13, "Bo Day"), (14, "Z"), (15, "Cy Fox"), (16, "W"), (17, "V")]
+    emails = [("a", 1, 11), ("b", 1, 12), ("c", 2, 13), ("d", 2, 14), ("e", 3, 16), ("f", 3, 17)]
+    got = _match(spark, prospects, constituents, emails, [(15, 5), (17, 5), (16, 6)], [(5,), (6,)])
+    assert got == {1: (None, "ambiguous_email"), 2: (13, "name_and_email"), 3: (17, "email_and_shared_address")}
+
+
+def test_placeholder_is_never_matched(spark):
+    got = _match(spark, [(1, "Anonymous", "Donor")], [(1, "Anonymous Donor"), (2, "Q")], [("a", 1, 1)])
+    assert got == {1: (None, "none")}

@@ -47,5 +47,5 @@ def test_split_predicates_take_every_row_once(spark, keys, lower, span, pieces):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint")
     split = SplitSpec("k", lower, lower + span, pieces)
     taken = [df.where(p).collect() for p in split.predicates()]
-    assert len(taken) == split.effective_pieces()
+    assert len(taken) == pieces
     assert multiset(r for part in taken for r in part) == multiset(df.collect())

@@ -11,7 +11,7 @@ from tests.helpers import multiset
 
 @pytest.mark.parametrize(
     "lower, upper, pieces",
-    [(None, None, 8), (0, 10, 3), (10**12, 10**12 + 5, 4), (5, 5, 2), (-100, -50, 5), (0, 0, 1), (1, 3, 16)],
+    [(None, None, 8), (0, 10, 3), (10**12, 10**12 + 5, 4), (5, 5, 2), (-100, -50, 5), (0, 0, 1), (1, 3, 16), (10, 1, 4)],
 )
 def test_split_equals_plain_scan(spark, lower, upper, pieces):
     folder = odd_dir()
@@ -20,7 +20,7 @@ def test_split_equals_plain_scan(spark, lower, upper, pieces):
     assert split.columns == plain.columns
     assert multiset(split.collect()) == multiset(plain.collect())
     if lower is not None:
-        assert split.rdd.getNumPartitions() >= min(pieces, max(1, upper - lower))
+        assert split.rdd.getNumPartitions() >= pieces
 
 
 def test_nulls_and_out_of_range_keys_are_kept(spark, tmp_path):
@@ -36,7 +36,7 @@ def test_predicates_cover_each_value_once():
     cuts = split.boundaries()
     assert cuts == sorted(set(cuts)) and len(cuts) == 6 and len(split.predicates()) == 7
     narrow = SplitSpec("k", 1, 3, 16)
-    assert narrow.effective_pieces() == 2 and narrow.boundaries() == [2]
+    assert len(narrow.predicates()) == 16 and len(set(narrow.boundaries())) == 15
 
 
 def test_split_needs_a_piece():
@@ -55,6 +55,5 @@ def test_extracts_in_folders_without_suffix(spark, tmp_path):
     assert sorted(source.read(spark, SourceTable("dbo.T", "t")).collect()) == [(1, "a"), (2, "b")]
 
 
-def test_bounds_must_be_ordered():
-    with pytest.raises(ValueError):
-        SplitSpec("k", 10, 1, 2)
+def test_reversed_bounds_split_like_ordered_ones():
+    assert SplitSpec("k", 10, 1, 3).boundaries() == SplitSpec("k", 1, 10, 3).boundaries() == [4, 7]
