@@ -35,6 +35,17 @@ _ONE_IN = np.uint64(48)
 _CHUNK_BYTES = 1 << 20
 
 
+def short_hashes(hashes: np.ndarray) -> bytes:
+    """The first six bytes of each hash: enough among strings that share a name already."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def from_short_hashes(data: bytes) -> np.ndarray:
+    padded = np.zeros((len(data) // 6, 8), np.uint8)
+    padded[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return padded.view("<u8").ravel()
+
+
 class SampledText:
     """Sampled positions and string hashes of one text."""
 
@@ -49,11 +60,25 @@ class SampledText:
         after = np.r_[self.samples, self.size + STRING_BYTES][self.next_sample]
         self.without_sample = after > self.starts + STRING_BYTES - NAME_BYTES
 
-    def names(self) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and names. A string without a sampled position is named as a whole, at ``-1 - start``."""
+    def whole_names(self) -> tuple[np.ndarray, np.ndarray]:
+        """Strings without a sampled position, mostly in monotonous text, are named as a whole."""
         alone = self.starts[self.without_sample]
-        names = np.r_[mixed(self.hashes.of(self.samples, NAME_BYTES)), mixed(self.hashes.of(alone, STRING_BYTES) + np.uint64(1))]
-        return np.r_[self.samples, -1 - alone], names
+        return alone, mixed(self.hashes.of(alone, STRING_BYTES) + np.uint64(1))
+
+    def names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions, names and their times. Equal strings named as a whole come once, at ``-1 - start`` of the first."""
+        alone, whole = self.whole_names()
+        whole, first, times = np.unique(whole, return_index=True, return_counts=True)
+        names = np.r_[mixed(self.hashes.of(self.samples, NAME_BYTES)), whole]
+        return np.r_[self.samples, -1 - alone[first]], names, np.r_[np.ones(len(self.samples), np.int64), times]
+
+    def repeated_wholes(self, repeated: np.ndarray) -> Iterator[tuple[int, int]]:
+        """First and last start of each run of repeated strings that are named as a whole."""
+        alone, whole = self.whole_names()
+        starts = alone[np.isin(whole, whole[np.isin(alone, -1 - repeated)])]
+        if len(starts):
+            cuts = np.flatnonzero(np.r_[True, np.diff(starts) > 1])
+            yield from zip(starts[cuts].tolist(), starts[np.r_[cuts[1:] - 1, len(starts) - 1]].tolist(), strict=True)
 
     def strings_by_sample(self, repeated: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Strings that hold only repeated names: name, first start and hashes of each run under one sampled position."""
@@ -76,19 +101,24 @@ def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.column("doc").to_numpy()
         for a, b in in_chunks([len(x) for x in encoded], _CHUNK_BYTES):
             named = [SampledText(x).names() for x in encoded[a:b]]
-            positions, names = (np.concatenate(x) for x in zip(*named, strict=True))
-            owner = np.repeat(docs[a:b], [len(p) for p, _ in named])
-            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(positions), pa.array(names.view(np.int64))], names=["doc", "at", "name"])
+            positions, names, times = (np.concatenate(x) for x in zip(*named, strict=True))
+            owner = np.repeat(docs[a:b], [len(n[0]) for n in named])
+            columns = [pa.array(x) for x in (owner, positions, names.view(np.int64), times)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "at", "name", "times"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("name", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("hashes", pa.binary())])
+    schema = pa.schema([("name", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("last", pa.int64()), ("hashes", pa.binary())])
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
             text = SampledText(row["text"].encode("utf-8", "surrogatepass"))
-            for name, start, hashes in text.strings_by_sample(np.array(row["repeated"])):
-                rows.append({"name": name, "doc": row["doc"], "start": start, "hashes": hashes.tobytes()})
+            repeated = np.array(row["repeated"], np.int64)
+            for name, start, hashes in text.strings_by_sample(repeated):
+                rows.append({"name": name, "doc": row["doc"], "start": start, "hashes": short_hashes(hashes)})
+            # Known to be repeated already: passed on without hashes, under a name that spreads them.
+            for start, last in text.repeated_wholes(repeated):
+                rows.append({"name": row["doc"], "doc": row["doc"], "start": start, "last": last, "hashes": b""})
             if len(rows) > 10_000:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows = []
@@ -101,9 +131,10 @@ def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     name, runs = None, []
 
     def found() -> pa.RecordBatch:
-        parts = [np.frombuffer(r["hashes"], np.uint64) for r in runs]
+        parts = [from_short_hashes(r["hashes"]) for r in runs]
         _, which, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        again, rows, at = times[which] > 1, [], 0
+        again, at = times[which] > 1, 0
+        rows = [{"doc": r["doc"], "first": r["start"], "last": r["last"]} for r in runs if r["last"] is not None]
         for run, part in zip(runs, parts, strict=True):
             hits = np.flatnonzero(again[at : at + len(part)])
             at += len(part)
@@ -151,16 +182,15 @@ def texts_without_repeats(docs: DataFrame) -> DataFrame:
     and null ones lose nothing.
     """
     long = docs.select(row_key().alias("doc"), "text").where(F.octet_length("text") >= STRING_BYTES)
-    named = long.mapInArrow(_name, "doc bigint, at bigint, name bigint")
-    repeated = named.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("times > 1")
+    named = long.mapInArrow(_name, "doc bigint, at bigint, name bigint, times bigint")
+    repeated = named.withColumn("times", F.sum("times").over(Window.partitionBy("name"))).where("times > 1")
     marks = stored(repeated.groupBy("doc").agg(F.collect_set("at").alias("repeated")))
     suspects = stored(probably_in(long, "doc", marks).join(marks, "doc"))
 
-    strings = suspects.mapInArrow(_strings, "name bigint, doc bigint, start bigint, hashes binary")
+    strings = suspects.mapInArrow(_strings, "name bigint, doc bigint, start bigint, last bigint, hashes binary")
     sorted_strings = strings.repartition("name").sortWithinPartitions("name")
     spans = sorted_strings.mapInArrow(_equal_strings, "doc bigint, first bigint, last bigint")
-    alone = suspects.select("doc", F.explode("repeated").alias("at")).where("at < 0").select("doc", (-1 - F.col("at")).alias("first"), (-1 - F.col("at")).alias("last"))
-    spans = spans.unionByName(alone).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = spans.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     lost = suspects.select("doc", "text").dropDuplicates(["doc"]).join(spans, "doc")
     return lost.select("doc", "text", "spans").mapInArrow(_remove, "doc bigint, n_removed bigint, n_spans bigint, kept binary")
 
