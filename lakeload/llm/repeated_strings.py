@@ -125,32 +125,41 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First and last repeated string of each run; the runs under a name follow one another."""
-    schema = pa.schema([("doc", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
-    name, runs = None, []
-
-    def found() -> pa.RecordBatch:
-        parts = [from_short_hashes(r["hashes"]) for r in runs]
-        _, which, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        again, at = times[which] > 1, 0
-        rows = [{"doc": r["doc"], "first": r["start"], "last": r["last"]} for r in runs if r["last"] is not None]
-        for run, part in zip(runs, parts, strict=True):
-            hits = np.flatnonzero(again[at : at + len(part)])
-            at += len(part)
-            if len(hits):
-                rows.append({"doc": run["doc"], "first": run["start"] + int(hits[0]), "last": run["start"] + int(hits[-1])})
-        return pa.RecordBatch.from_pylist(rows, schema)
+def _repeated_runs(rows: pa.Table) -> pa.RecordBatch:
+    """First and last repeated string of each run, among runs of complete names."""
+    doc, start, name = (rows[c].to_numpy() for c in ("doc", "start", "name"))
+    packed = rows["hashes"].to_pylist()
+    sizes = np.array([len(p) // 6 for p in packed])
+    strings = from_short_hashes(b"".join(packed)) ^ np.repeat(mixed(name.view(np.uint64)), sizes)
+    _, which, times = np.unique(strings, return_inverse=True, return_counts=True)
+    hits = np.flatnonzero(times[which] > 1)
+    run = np.repeat(np.arange(len(sizes)), sizes)[hits]
+    at = start[run] + hits - (sizes.cumsum() - sizes)[run]
+    runs, first = np.unique(run, return_index=True)
+    last = np.r_[first[1:], len(run)][: len(first)] - 1
+    known = rows.filter(rows["last"].is_valid())
+    columns = [
+        np.r_[doc[runs], known["doc"].to_numpy()],
+        np.r_[at[first], known["start"].to_numpy()],
+        np.r_[at[last], known["last"].to_numpy()],
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "first", "last"])
+
 
+def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the strings under each name; rows come sorted by name."""
+    waiting = None
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["name"] != name:
-                if runs:
-                    yield found()
-                name, runs = row["name"], []
-            runs.append(row)
-    if runs:
-        yield found()
+        rows = pa.Table.from_batches([batch])
+        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+        if len(rows):
+            names = rows["name"].to_numpy()
+            complete = int(np.searchsorted(names, names[-1]))
+            if complete:
+                yield _repeated_runs(rows.slice(0, complete))
+            waiting = rows.slice(complete)
+    if waiting is not None:
+        yield _repeated_runs(waiting)
 
 
 def without_spans(data: bytes, starts: Sequence[int], ends: Sequence[int]) -> tuple[bytes, int]:
