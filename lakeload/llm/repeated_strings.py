@@ -9,6 +9,8 @@ next bytes hash to a multiple of a constant. The steps are
 2. name whole strings from there: every remaining position is sorted under the next sampled position's
    name, by the hash of its 400 bytes;
 3. compare neighbours in that order: equal ones are repeated strings, and their bytes are removed.
+   A name that very many documents share is compared in parts, and then the distinct strings of its
+   parts with each other, so that no task holds them all.
 
 Names are hashes rather than ranks. Equality is all that is asked of the order, and hashes need no
 renumbering between the steps.
@@ -33,6 +35,8 @@ NAME_BYTES = 80
 _SAMPLE_BYTES = 16
 _ONE_IN = np.uint64(48)
 _CHUNK_BYTES = 1 << 20
+# Strings under a name that occurs more often are compared in parts of about this many documents.
+CROWD = 1024
 
 
 def short_hashes(hashes: np.ndarray) -> bytes:
@@ -80,8 +84,8 @@ class SampledText:
             cuts = np.flatnonzero(np.r_[True, np.diff(starts) > 1])
             yield from zip(starts[cuts].tolist(), starts[np.r_[cuts[1:] - 1, len(starts) - 1]].tolist(), strict=True)
 
-    def strings_by_sample(self, repeated: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Strings that hold only repeated names: name, first start and hashes of each run under one sampled position."""
+    def strings_by_sample(self, repeated: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Strings that hold only repeated names: for each run under one sampled position that position, its name, the first start and the hashes."""
         is_repeated = np.isin(self.samples, repeated)
         unique = np.r_[self.samples[~is_repeated], self.size + STRING_BYTES]
         possible = unique[np.searchsorted(unique, self.starts)] > self.starts + STRING_BYTES - NAME_BYTES
@@ -92,7 +96,7 @@ class SampledText:
             hashes = mixed(self.hashes.of(starts, STRING_BYTES))
             cuts = np.flatnonzero(np.r_[True, (np.diff(sample) != 0) | (np.diff(starts) != 1)])
             for a, b in zip(cuts, [*cuts[1:], len(starts)], strict=True):
-                yield int(names[a]), int(starts[a]), hashes[a:b]
+                yield int(self.samples[sample[a]]), int(names[a]), int(starts[a]), hashes[a:b]
 
 
 def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +112,15 @@ def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("name", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("last", pa.int64()), ("hashes", pa.binary())])
+    schema = pa.schema([(c, pa.int64()) for c in ("name", "part", "doc", "start", "last")] + [("hashes", pa.binary())])
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
             text = SampledText(row["text"].encode("utf-8", "surrogatepass"))
             repeated = np.array(row["repeated"], np.int64)
-            for name, start, hashes in text.strings_by_sample(repeated):
-                rows.append({"name": name, "doc": row["doc"], "start": start, "hashes": short_hashes(hashes)})
+            parts = {c["at"]: row["doc"] % -(-c["times"] // CROWD) for c in row["crowded"]}
+            for sample, name, start, hashes in text.strings_by_sample(repeated):
+                rows.append({"name": name, "part": parts.get(sample), "doc": row["doc"], "start": start, "hashes": short_hashes(hashes)})
             # Known to be repeated already: passed on without hashes, under a name that spreads them.
             for start, last in text.repeated_wholes(repeated):
                 rows.append({"name": row["doc"], "doc": row["doc"], "start": start, "last": last, "hashes": b""})
@@ -126,35 +131,42 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_runs(rows: pa.Table) -> pa.RecordBatch:
-    """First and last repeated string of each run, among runs of complete names."""
+    """First and last repeated string of each run, among runs of complete names or parts of names.
+
+    Under a name that comes in parts, every distinct string is also returned once with its
+    hash as ``string``, to be compared with those of the other parts.
+    """
     doc, start, name = (rows[c].to_numpy() for c in ("doc", "start", "name"))
     packed = rows["hashes"].to_pylist()
     sizes = np.array([len(p) // 6 for p in packed])
     strings = from_short_hashes(b"".join(packed)) ^ np.repeat(mixed(name.view(np.uint64)), sizes)
-    _, which, times = np.unique(strings, return_inverse=True, return_counts=True)
+    distinct, one, which, times = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+    run_of = np.repeat(np.arange(len(sizes)), sizes)
+    at = start[run_of] + np.arange(len(strings)) - (sizes.cumsum() - sizes)[run_of]
     hits = np.flatnonzero(times[which] > 1)
-    run = np.repeat(np.arange(len(sizes)), sizes)[hits]
-    at = start[run] + hits - (sizes.cumsum() - sizes)[run]
-    runs, first = np.unique(run, return_index=True)
-    last = np.r_[first[1:], len(run)][: len(first)] - 1
+    runs, first = np.unique(run_of[hits], return_index=True)
+    last = np.r_[first[1:], len(hits)][: len(first)] - 1
     known = rows.filter(rows["last"].is_valid())
+    in_parts = rows["part"].is_valid().to_numpy()[run_of[one]]
+    one, distinct = one[in_parts], distinct[in_parts].view(np.int64)
     columns = [
-        np.r_[doc[runs], known["doc"].to_numpy()],
-        np.r_[at[first], known["start"].to_numpy()],
-        np.r_[at[last], known["last"].to_numpy()],
+        pa.array(np.r_[doc[runs], known["doc"].to_numpy(), doc[run_of[one]]], pa.int64()),
+        pa.array(np.r_[at[hits[first]], known["start"].to_numpy(), at[one]], pa.int64()),
+        pa.array(np.r_[at[hits[last]], known["last"].to_numpy(), at[one]], pa.int64()),
+        pa.concat_arrays([pa.nulls(len(runs) + len(known), pa.int64()), pa.array(distinct, pa.int64())]),
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "first", "last"])
+    return pa.RecordBatch.from_arrays(columns, names=["doc", "first", "last", "string"])
 
 
 def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the strings under each name; rows come sorted by name."""
+    """Compare the strings under each name, or part of a name; rows come sorted by both."""
     waiting = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = rows if waiting is None else pa.concat_tables([waiting, rows])
         if len(rows):
-            names = rows["name"].to_numpy()
-            complete = int(np.searchsorted(names, names[-1]))
+            names, parts = rows["name"].to_numpy(), rows["part"].fill_null(-1).to_numpy()
+            complete = int(np.flatnonzero((names == names[-1]) & (parts == parts[-1]))[0])
             if complete:
                 yield _repeated_runs(rows.slice(0, complete))
             waiting = rows.slice(complete)
@@ -193,12 +205,15 @@ def texts_without_repeats(docs: DataFrame) -> DataFrame:
     long = docs.select(row_key().alias("doc"), "text").where(F.octet_length("text") >= STRING_BYTES)
     named = long.mapInArrow(_name, "doc bigint, at bigint, name bigint, times bigint")
     repeated = named.withColumn("times", F.sum("times").over(Window.partitionBy("name"))).where("times > 1")
-    marks = stored(repeated.groupBy("doc").agg(F.collect_set("at").alias("repeated")))
+    crowded = F.when((F.col("times") > CROWD) & (F.col("at") >= 0), F.struct("at", "times"))
+    marks = stored(repeated.groupBy("doc").agg(F.collect_set("at").alias("repeated"), F.collect_set(crowded).alias("crowded")))
     suspects = stored(probably_in(long, "doc", marks).join(marks, "doc"))
 
-    strings = suspects.mapInArrow(_strings, "name bigint, doc bigint, start bigint, last bigint, hashes binary")
-    sorted_strings = strings.repartition("name").sortWithinPartitions("name")
-    spans = sorted_strings.mapInArrow(_equal_strings, "doc bigint, first bigint, last bigint")
+    strings = suspects.mapInArrow(_strings, "name bigint, part bigint, doc bigint, start bigint, last bigint, hashes binary")
+    sorted_strings = strings.repartition("name", "part").sortWithinPartitions("name", "part")
+    found = stored(sorted_strings.mapInArrow(_equal_strings, "doc bigint, first bigint, last bigint, string bigint"))
+    in_parts = found.where("string IS NOT NULL").withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("string")))
+    spans = found.where("string IS NULL").drop("string").unionByName(in_parts.where("times > 1").select("doc", "first", "last"))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     lost = suspects.select("doc", "text").dropDuplicates(["doc"]).join(spans, "doc")
     return lost.select("doc", "text", "spans").mapInArrow(_remove, "doc bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -7,7 +7,7 @@ import numpy as np
 
 from lakeload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, pack_filter, unpack_filter
 from lakeload.llm.near_dedup import drop_near_duplicates, near_duplicates
-from lakeload.llm.repeated_strings import STRING_BYTES, texts_without_repeats
+from lakeload.llm.repeated_strings import CROWD, STRING_BYTES, texts_without_repeats
 from lakeload.llm.vector_dedup import similar_vectors
 from tests.llm.helpers import components, documents, prose
 
@@ -66,19 +66,38 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(kept, key=str) == sorted({*expected.values(), None}, key=str)
 
 
-def test_repeated_strings_are_removed_byte_by_byte(spark):
-    shared, tail = prose(1, 100), prose(2, 90)
-    rows = [(1, "x" + shared + "1"), (2, prose(3, 200) + shared), (3, "-" * 900), (4, tail + tail), (5, None), (6, ""), (7, "é" * 250), (8, prose(9, 300))]
+def without_repeated_strings(rows):
+    """Sorted remains of the texts that lose something, from a table of all strings."""
     data = {i: (t or "").encode() for i, t in rows}
     seen = {}
     for i, d in data.items():
         for at in range(len(d) - STRING_BYTES + 1):
             seen.setdefault(d[at : at + STRING_BYTES], []).append((i, at))
-    covered = {(i, at + k) for places in seen.values() if len(places) > 1 for i, at in places for k in range(STRING_BYTES)}
-    expected = sorted(bytes(b for k, b in enumerate(d) if (i, k) not in covered) for i, d in data.items() if any((i, k) in covered for k in range(len(d))))
+    covered = {i: set() for i in data}
+    for places in seen.values():
+        if len(places) > 1:
+            for i, at in places:
+                covered[i].update(range(at, at + STRING_BYTES))
+    return sorted(bytes(b for k, b in enumerate(data[i]) if k not in gone) for i, gone in covered.items() if gone)
+
+
+def test_repeated_strings_are_removed_byte_by_byte(spark):
+    shared, tail = prose(1, 100), prose(2, 90)
+    rows = [(1, "x" + shared + "1"), (2, prose(3, 200) + shared), (3, "-" * 900), (4, tail + tail), (5, None), (6, ""), (7, "é" * 250), (8, prose(9, 300))]
+    expected = without_repeated_strings(rows)
     assert sorted(bytes(r["kept"]) for r in texts_without_repeats(documents(spark, rows)).collect()) == expected and len(expected) >= 4
 
 
+def test_passage_in_very_many_texts(spark):
+    passage, pair = prose(1, 100), prose(5, 12)
+    # Two texts also share what follows the passage; only strings across parts of the crowd tell.
+    after = {7: pair, CROWD: pair}
+    rows = [(i, f"{i} {prose(i + 10, 4)} {passage} {after.get(i, prose(-i, 12))}") for i in range(2 * CROWD + 50)]
+    expected = without_repeated_strings(rows)
+    assert len(expected) == len(rows)
+    assert sorted(bytes(r["kept"]) for r in texts_without_repeats(documents(spark, rows)).collect()) == expected
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 16))
