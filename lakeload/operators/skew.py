@@ -23,18 +23,21 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
     adaptive execution can cut a partition with a hot key into several tasks, or
     broadcast a lookup that turns out to be small. The price is a second shuffle of
     one row per key. ``how`` is ``inner`` or ``left``.
+
+    A null key matches nothing. A left join keeps such rows and spreads them by a hash of
+    their other columns, so ``big`` is computed once and many null keys meet in no one task.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    # A null key matches nothing, yet a shuffle would send every such row to one
-    # task: those rows bypass the join (kept with empty lookup columns for a left join).
-    left = big.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key))
-    right = lookup.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key)).drop(key)
-    joined = left.join(right, "_key", how).drop("_key")
-    if how == "left":
-        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields if f.name != key]
-        joined = joined.unionByName(big.where(F.col(key).isNull()).select(*big.columns, *empty))
-    return joined
+    spread = F.lit(0)
+    if how == "inner":
+        big = big.where(F.col(key).isNotNull())
+    else:
+        spread = F.when(F.col(key).isNull(), salt(F.struct(*big.columns))).otherwise(spread)
+    left = big.withColumn("_key", F.struct(F.col(key).alias("value"), spread.alias("spread")))
+    known = lookup.where(F.col(key).isNotNull())
+    right = known.withColumn("_key", F.struct(F.col(key).alias("value"), F.lit(0).alias("spread"))).drop(key)
+    return left.join(right, "_key", how).drop("_key")
 
 
 def salt(col: Column | str, buckets: int = SALT_BUCKETS) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import normalise_upper
+from lakeload.operators.skew import lookup_join
 from lakeload.plans import tables as T
 
 C = "ConstituentSK"
@@ -94,26 +95,20 @@ LEFT JOIN dim_address a ON a.AddressSK = p.AddressSK
 def orphan_links(bridge: DataFrame, constituents: DataFrame, addresses: DataFrame) -> DataFrame:
     """Distinct bridge pairs whose constituent is unknown or whose address is null or unknown.
 
-    Existence is tested with semi and anti joins against the plain key columns of
-    the dimensions: repeated dimension keys cannot duplicate a pair, and adaptive
-    execution can split the pair side if one constituent holds most pairs.
+    The pairs are counted once and looked up in both key lists. Repeated dimension keys
+    cannot duplicate a pair, and a constituent that holds most pairs is split at run time.
     """
     counts = bridge.groupBy(C, A).agg(F.count(F.lit(1)).alias("row_count"))
-    known_c = constituents.select(C)
-    known_a = addresses.select(A)
-    no_c = counts.join(known_c, C, "left_anti")
-    has_c = counts.join(known_c, C, "left_semi")
-
-    def flagged(df: DataFrame, missing_c: bool, missing_a: bool) -> DataFrame:
-        return df.select(
-            C, A, F.lit(missing_c).alias("missing_constituent"), F.lit(missing_a).alias("missing_address"), "row_count"
-        )
-
-    return (
-        flagged(no_c.join(known_a, A, "left_anti"), True, True)
-        .unionAll(flagged(no_c.join(known_a, A, "left_semi"), True, False))
-        .unionAll(flagged(has_c.join(known_a, A, "left_anti"), False, True))
-    )
+    known_c = constituents.select(C).distinct().withColumn("known_constituent", F.lit(True))
+    known_a = addresses.select(A).distinct().withColumn("known_address", F.lit(True))
+    pairs = lookup_join(lookup_join(counts, known_c, C, "left"), known_a, A, "left")
+    return pairs.select(
+        C,
+        A,
+        F.col("known_constituent").isNull().alias("missing_constituent"),
+        F.col("known_address").isNull().alias("missing_address"),
+        "row_count",
+    ).where("missing_constituent OR missing_address")
 
 
 def bridge_orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,7 +355,8 @@ def busiest(bridge: DataFrame, constituents: DataFrame, k: int = 10) -> DataFram
     per = bridge.groupBy(C).agg(F.count(F.lit(1)).alias("row_count"))
     order = [F.col("row_count").desc(), F.col(C).asc()]
     top = per.orderBy(*order).limit(k).withColumn("row_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    names = constituents.select(C, "FullName").dropDuplicates([C])
+    # Only the k constituents are looked up; the rest of the dimension is never shuffled.
+    names = constituents.select(C, "FullName").join(F.broadcast(top.select(C)), C, "left_semi").dropDuplicates([C])
     return top.join(names, C, "left").select(
         "row_rank", C, "FullName", "row_count", (F.col("row_count") / total).cast("double").alias("share")
     )

@@ -1,20 +1,20 @@
 """Column profiles of the source tables, taken before each nightly load.
 
-A profile is one aggregation pass per table. The exact profile counts distinct
-values with Spark's distinct aggregation (an expand and a map-side combined
-shuffle per column); the approximate one keeps a HyperLogLog++ sketch per column
-in the same single pass, which is the one to run on every load at full size.
+A profile is one pass per table. The exact profile shuffles each distinct value of
+each column once per task; the approximate one keeps a HyperLogLog++ sketch per column
+instead, which is the one to run on every load at full size.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, TimestampType
 
 from lakeload.functions.text import value_as_text
 from lakeload.plans import tables as T
@@ -27,35 +27,52 @@ APPROX_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def _unpivot(wide: DataFrame, table_name: str, fields: list[tuple[str, dict]]) -> DataFrame:
-    structs = [
-        F.struct(F.lit(name).alias("column_name"), *[expr.alias(k) for k, expr in parts.items()])
-        for name, parts in fields
-    ]
-    return wide.select(F.lit(table_name).alias("table_name"), "*", F.inline(F.array(*structs)))
+def _one_zero(df: DataFrame, c: str) -> Column:
+    """The column with -0.0 stored as 0.0, since the two are equal."""
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        return F.when(df[c] == 0, F.lit(0.0)).otherwise(df[c])
+    return df[c]
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and exact distinct non-null values of every column of one table."""
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(df[c]).alias(f"_n{i}"), F.count_distinct(df[c]).alias(f"_d{i}")]
-    wide = df.agg(*aggs)
-    fields = [
-        (c, {"null_count": F.col("row_count") - F.col(f"_n{i}"), "distinct_count": F.col(f"_d{i}")})
-        for i, c in enumerate(df.columns)
-    ]
-    return _unpivot(wide, table_name, fields).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_count"
-    )
+def _exact(df: DataFrame, c: str) -> Column:
+    """The column's value as text, equal only for equal values; null for null."""
+    kind = df.schema[c].dataType
+    if isinstance(kind, BinaryType):
+        return F.hex(df[c])
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(df[c]).cast("string")  # local times repeat when clocks go back
+    return _one_zero(df, c).cast("string")
 
 
-def _hashed(df: DataFrame, c: str):
-    """A 64-bit hash of the column's value, null for null; 0.0 and -0.0 hash alike."""
-    col = df[c]
-    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-    return F.when(df[c].isNotNull(), F.xxhash64(col))
+def _hashed(df: DataFrame, c: str) -> Column:
+    """A 64-bit hash of the column's value, null for null."""
+    return F.when(df[c].isNotNull(), F.xxhash64(_one_zero(df, c)))
+
+
+def _long(df: DataFrame, value: Callable[[DataFrame, str], Column]) -> tuple[DataFrame, DataFrame]:
+    """The table as ``(_key, _value)`` rows, one per row and column, and its list of ``(_key, column_name)``.
+
+    A profile starts from the list, so that the columns of an empty table get their rows too.
+    """
+    names = {f"_c{i}": c for i, c in enumerate(df.columns)}
+    cells = df.select(*[value(df, c).alias(k) for k, c in names.items()]).unpivot([], list(names), "_key", "_value")
+    return cells, df.sparkSession.createDataFrame(list(names.items()), "_key string, column_name string")
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, nulls and exact distinct non-null values of every column (of a simple type) of one table.
+
+    Cells are grouped by column and value, which Spark combines before the shuffle, then by column.
+    """
+    cells, columns = _long(df, _exact)
+    values = cells.groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("n"))
+    per = values.groupBy("_key").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("n"))).alias("null_count"),
+        F.count("_value").alias("distinct_count"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return columns.join(per, "_key", "left").select(F.lit(table_name).alias("table_name"), "column_name", *counts)
 
 
 def approx_profile(df: DataFrame, table_name: str, rsd: float = APPROX_RSD) -> DataFrame:
@@ -65,15 +82,11 @@ def approx_profile(df: DataFrame, table_name: str, rsd: float = APPROX_RSD) -> D
     each task keeps one sketch per column; a single wide row of sketches would make
     the generated code grow with the column count.
     """
-    hashed = df.select(*[_hashed(df, c).alias(f"_h{i}") for i, c in enumerate(df.columns)])
-    names = {f"_h{i}": c for i, c in enumerate(df.columns)}
-    long = hashed.unpivot([], list(names), "_key", "_hash")
-    per = long.groupBy("_key").agg(
+    cells, columns = _long(df, _hashed)
+    per = cells.groupBy("_key").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("_hash", rsd).cast("double").alias("approx_distinct"),
+        F.approx_count_distinct("_value", rsd).cast("double").alias("approx_distinct"),
     )
-    # Starting from the column list gives an empty table's columns their rows too.
-    columns = df.sparkSession.createDataFrame(list(names.items()), "_key string, column_name string")
     return columns.join(per, "_key", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",

@@ -52,6 +52,11 @@ def test_bridge_grouping_is_combined_before_the_shuffle(spark, capsys):
     assert "partial_count" in plan or "partial_sum" in plan
 
 
+def test_orphan_links_scan_each_table_once(spark):
+    plan = bridge.bridge_orphan_links(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3 and plan.count("Join ") == 2
+
+
 ANALYTIC_QUERIES = [
     "lakeload.plans.bridge:constituent_preferred_address",
     "lakeload.plans.bridge:bridge_orphan_links",

@@ -46,6 +46,15 @@ def test_join_equals_plain_join(spark, skewed, how):
     assert multiset(got.select("k", "v", "name").collect()) == multiset(plain.select("k", "v", "name").collect())
 
 
+def test_null_keys_are_kept_and_spread(spark, small_skew_limits):
+    big = spark.createDataFrame([(None, i) for i in range(2000)] + [(1, 0)], "k bigint, v bigint").repartition(4)
+    lookup = spark.createDataFrame([(1, "one"), (None, "none")], "k bigint, name string").dropDuplicates(["k"])
+    joined = lookup_join(big, lookup, "k", "left")
+    assert joined.where("name IS NULL").count() == 2000
+    sizes = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert sizes < 1000
+
+
 def test_hub_node_is_split_and_components_stay_exact(spark, small_skew_limits):
     hub = [(1, i) for i in range(2, 5002)]
     chain = [(i, i + 1) for i in range(10000, 10020)]
