@@ -34,17 +34,22 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """Tells documents apart by id and text; only rows repeated in both share it."""
+    """Tells documents apart by a 64-bit hash of id and text; only rows repeated in both share it, but for chance."""
     return F.xxhash64("doc_id", "text")
 
 
+def document_key() -> Column:
+    """Like :func:`row_key`, but documents with different ids never share it, however many there are."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+
+
 def keep_one_row_each(docs: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose :func:`row_key` is in ``winners`` (column ``key``), once per key.
+    """The rows of ``docs`` whose :func:`document_key` is in ``winners`` (column ``key``), once per key.
 
     All columns of ``docs`` stay as they are, whatever their names: they travel in
     one struct beside the key.
     """
-    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
+    rows = docs.select(F.struct("*").alias("doc"), document_key().alias("key"))
     once = Window.partitionBy("key").orderBy("key")
     return (
         rows.join(winners.select("key").distinct(), "key", "left_semi")

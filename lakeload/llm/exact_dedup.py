@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import keep_one_row_each, probably_in, row_key, stored, table, text_or_empty
+from lakeload.llm.common import document_key, keep_one_row_each, probably_in, stored, table, text_or_empty
 from lakeload.operators.skew import lookup_join
 
 QUOTIENT_BITS = 20
@@ -89,14 +89,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per
     input row: ``doc_id``, ``keep_id`` (the document of its group that stays),
     ``group_size``, ``kept``, ``text_sha256`` (of the text without white space) and
-    ``key`` (:func:`lakeload.llm.common.row_key`).
+    ``key`` (:func:`lakeload.llm.common.document_key`).
 
     The longest original text stays, then the smallest ``doc_id``. A null text counts
     as empty, and empty texts are equal to each other. A null ``doc_id`` is larger than
     any other. Of rows repeated as a whole exactly one is kept. An empty table gives no rows.
     """
     squeezed = F.regexp_replace(text_or_empty(), SPACES, "")
-    base = docs.select("doc_id", F.length(text_or_empty()).alias("n_chars"), row_key().alias("key"), F.sha2(squeezed, 256).alias("text_sha256"))
+    base = docs.select("doc_id", F.length(text_or_empty()).alias("n_chars"), document_key().alias("key"), F.sha2(squeezed, 256).alias("text_sha256"))
     fingerprint = F.shiftrightunsigned(F.xxhash64("text_sha256"), 64 - FINGERPRINT_BITS)
     base = stored(base.withColumn("fingerprint", fingerprint).withColumn("row", F.monotonically_increasing_id()))
     n_ranges = 1 << min(QUOTIENT_BITS, max(0, math.ceil(math.log2(max(base.count(), 1) / FINGERPRINTS_PER_RANGE))))
