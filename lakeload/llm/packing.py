@@ -5,7 +5,8 @@ All combinations of up to three bins that fill a sequence are enumerated, and
 non-negative least squares finds how often to repeat each so that together they use up
 the histogram. The repeats are rounded down to what is there, and the lengths left over
 are packed greedily, each into the fullest sequence with room for it. The plan is a short
-table; every piece finds its place in it by its rank among the pieces of its bin.
+table; every piece finds its place in it by its rank among the pieces of its bin. Ranks are
+counted while the pieces are written, so their ids move only once, to their sequence.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,6 @@ from lakeload.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
 BINS = 256
-_SALTS = 64
 _SOLVER_STEPS = 1500
 
 
@@ -94,27 +95,46 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     return {b: np.array(r, np.int64) for b, r in runs.items()}
 
 
+def _ranked(pieces: DataFrame, window: int) -> DataFrame:
+    """Add the bin of each piece, the number of its task and its rank among the task's pieces of that bin."""
+    names = [*pieces.columns, "_bin", "_task", "_rank"]
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(BINS, np.int64)
+        for batch in batches:
+            b = -(-batch.column("length").to_numpy().astype(np.int64) * BINS // window) - 1
+            order = np.argsort(b, kind="stable")
+            ranks = np.empty(len(b), np.int64)
+            ranks[order] = np.arange(len(b)) - np.searchsorted(b[order], b[order])
+            ranks += seen[b]
+            seen += np.bincount(b, minlength=BINS)
+            added = [pa.array(b.astype(np.int32)), pa.array(np.full(len(b), task, np.int32)), pa.array(ranks)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
+
+    added = {"_bin": F.lit(0), "_task": F.lit(0), "_rank": F.lit(0).cast("bigint")}
+    return pieces.mapInArrow(rank, pieces.withColumns(added).schema)
+
+
 def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``window``.
 
     Every row gets a place of its own, repeated rows too; offsets within a sequence start
-    at 0 without gaps. Other columns stay, but the names ``_row``, ``_bin``, ``_salt``,
-    ``_rank``, ``_place`` are taken. An empty table gives no rows.
+    at 0 without gaps. Other columns stay, but the names ``_bin``, ``_task``, ``_rank``,
+    ``_place`` are taken. The rows of a sequence follow one another. An empty table gives no rows.
     """
     columns = pieces.columns
-    bin_ = (F.ceil(F.col("length") * BINS / window) - 1).cast("int")
-    rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()))
-    rows = rows.withColumn("_bin", bin_).withColumn("_salt", F.pmod(F.xxhash64("_row"), F.lit(_SALTS)).cast("int"))
-    counts = np.zeros((BINS, _SALTS), np.int64)
-    for b, salt, n in rows.groupBy("_bin", "_salt").count().collect():  # at most BINS * _SALTS rows
-        counts[b, salt] = n
+    rows = stored(_ranked(pieces, window))
+    counted = rows.groupBy("_bin", "_task").count().toArrow()  # at most BINS rows for each task
+    bins, tasks, times = (counted[c].to_numpy() for c in ("_bin", "_task", "count"))
+    counts = np.zeros((BINS, tasks.max(initial=0) + 1), np.int64)
+    counts[bins, tasks] = times
     ranks_before = counts.cumsum(axis=1) - counts
     slots = _slots(plan_sequences(counts.sum(axis=1)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            b, salt, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_bin", "_salt", "_rank"))
-            rank = rank + ranks_before[b, salt]
+            b, task, rank = (batch.column(c).to_numpy() for c in ("_bin", "_task", "_rank"))
+            rank = rank + ranks_before[b, task]
             sequence, spot = np.empty(len(b), np.int64), np.empty(len(b), np.int64)
             for one in np.unique(b):
                 own, runs = b == one, slots[one]
@@ -123,19 +143,15 @@ def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
             kept = [batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(spot)], names=[*columns, "sequence_id", "_place"])
 
-    # A bin may hold most rows, so ranks are counted in salted parts.
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_bin", "_salt").orderBy("_row")).cast("bigint") - 1)
     schema = pieces.withColumn("sequence_id", F.lit(0).cast("bigint")).withColumn("_place", F.lit(0).cast("bigint")).schema
     before = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranked.mapInArrow(place, schema)
+    placed = rows.mapInArrow(place, schema)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")).drop("_place")
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, window: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
-    pieces = token_pieces(docs, tokenizer_path, window)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(digests, window)
+    """The pieces of all documents with their token ids (see :func:`token_pieces`) and their places in training sequences."""
+    return pack(token_pieces(docs, tokenizer_path, window), window)
 
 
 def default_tokenizer() -> str:
@@ -144,5 +160,6 @@ def default_tokenizer() -> str:
 
 
 def document_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All ``documents`` packed into sequences of 4096 tokens."""
-    return packed_documents(table(spark, source_dir, "documents"), default_tokenizer())
+    """All ``documents`` packed into sequences of 4096 tokens, with a checksum of each piece's ids in place of the ids."""
+    packed = packed_documents(table(spark, source_dir, "documents"), default_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

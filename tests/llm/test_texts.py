@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from lakeload.llm import chat, licences, packing, quality, secrets, sentence_pieces
-from lakeload.llm.tokens import WordEncoder
+from lakeload.llm.tokens import END_OF_DOCUMENT, WordEncoder
 from tests.llm.helpers import documents, prose
 
 
@@ -89,3 +89,13 @@ def test_packing_places_every_piece_once(spark):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= packing.SEQUENCE_TOKENS
     assert len(sequences) <= 1.08 * sum(lengths) / packing.SEQUENCE_TOKENS + 1
     assert packing.pack(pieces.limit(0)).count() == 0 and os.environ["TOKENIZER_DIR"]
+
+
+def test_packed_sequences_hold_the_token_ids(spark):
+    texts = ["One text.", prose(6, 3000), None, "", prose(7, 40)]
+    rows = packing.packed_documents(documents(spark, list(enumerate(texts))), packing.default_tokenizer(), 512).collect()
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    for i, text in enumerate(texts):
+        pieces = sorted((r["start"], bytes(r["ids"])) for r in rows if r["doc_id"] == i)
+        ids = np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT]
