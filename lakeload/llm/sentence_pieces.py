@@ -1,8 +1,10 @@
-"""SentencePiece encoding and decoding with an Aho-Corasick automaton and a single Viterbi pass.
+"""SentencePiece encoding and decoding with an Aho-Corasick automaton and a single pass over the text.
 
 The automaton holds every piece of the vocabulary. Reading a text once, it reports at each
-position all pieces that end there, by following its output links, and each of them may
-improve the best score of that position. The best-scored path gives the pieces.
+position all pieces that end there, by following its output links. The vocabulary is built by
+merging pairs of pieces in a fixed order, so exactly one of them ends the encoding of the text up
+to there: the one whose border with the piece before it no earlier merge crosses. The ids equal
+those of the SentencePiece library, and the time grows with the length of a word, not its square.
 Characters that no piece covers are written as byte pieces, so decoding gives the text back.
 """
 
@@ -24,6 +26,7 @@ from lakeload.llm.common import table, text_or_empty
 
 SPACE = "▁"
 _CACHED_UNITS = 300_000
+_CACHED_BORDERS = 1 << 18
 # Pieces hold spaces only in front and no line breaks, so these parts of a text are encoded one by one.
 _UNITS = re.compile(r" *[^ \n]+| +|\n")
 _ACROSS_UNITS = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.")
@@ -37,9 +40,9 @@ class PieceCodec:
         self.automaton = ahocorasick.Automaton()
         self.spelled: list[bytes] = []
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        lowest = 0.0
+        pieces = []
         for i in range(model.get_piece_size()):
-            piece, score = model.id_to_piece(i), model.get_score(i)
+            piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.spelled.append(bytes([int(piece[1:-1], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
@@ -48,34 +51,73 @@ class PieceCodec:
                 if _ACROSS_UNITS.search(piece):
                     raise ValueError(f"piece {i} joins words")
                 self.spelled.append(piece.replace(SPACE, " ").encode())
-                self.automaton.add_word(piece, (len(piece), score, i))
-                lowest = min(lowest, score)
+                pieces.append((len(piece) > 1, -model.get_score(i), piece, i))
+        # Single characters, then the others in the order in which they are merged; a piece's place is its rank.
+        pieces.sort()
+        self.ids = [i for *_, i in pieces]
+        self._learn_merges([piece for *_, piece, _ in pieces])
         self.automaton.make_automaton()
-        self.uncovered = lowest - 10
+        self.known_border = lru_cache(_CACHED_BORDERS)(self.border_stays)
         self.cache: dict[str, bytes] = {}
 
-    def best_pieces(self, part: str) -> list[int]:
-        """The ids of the best-scored segmentation; of equal scores the one whose last piece is longest."""
+    def _learn_merges(self, pieces: list[str]) -> None:
+        """Find the two halves that each piece is merged from; a single character is both of its halves."""
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self.halves: list[tuple[int, int]] = []
+        self.merges: dict[tuple[int, int], int] = {}
+        for rank, piece in enumerate(pieces):
+            splits = ((ranks.get(piece[:k], rank), ranks.get(piece[k:], rank)) for k in range(1, len(piece)))
+            halves = next((s for s in splits if max(s) < rank and self.border_stays(*s)), None)
+            if halves:
+                self.merges[halves] = rank
+            elif len(piece) > 1:
+                raise ValueError(f"piece {self.ids[rank]} is not merged from others")
+            self.halves.append(halves or (rank, rank))
+            self.automaton.add_word(piece, (len(piece), rank))
+
+    def border_stays(self, left: int, right: int) -> bool:
+        """Whether two neighbouring pieces are what merging their characters in order gives.
+
+        Their merges are undone, latest first. The border would not have lasted if the pieces on both
+        sides of it could be merged before the merge undone last.
+        """
+        merges, halves = self.merges, self.halves
+        limit = len(self.ids)
+        while merges.get((left, right), limit) >= limit:
+            inner_left, inner_right = halves[left][1], halves[right][0]
+            if inner_left != left and (left > right or inner_right == right):
+                limit, left = left, inner_left
+            elif inner_right != right:
+                # Of equal merges the left one goes first.
+                limit, right = right + 1, inner_right
+            else:
+                return True
+        return False
+
+    def merged_pieces(self, part: str) -> list[int]:
+        """The ids that merging the characters of a part in order gives."""
         # A literal "▁" is no space: it becomes a character that no piece holds.
         searched = part.replace(SPACE, "￿").replace(" ", SPACE)
-        best, come_from, reached = [0.0], [(0, -1)], 0
-
-        def pass_over(until: int) -> None:
-            for at in range(reached, until):
-                best.append(best[at] + self.uncovered)
-                come_from.append((at, -1))
-
-        for last, (size, score, piece) in self.automaton.iter(searched):
-            end = last + 1
-            pass_over(end)
-            reached = max(reached, end)
-            if best[end - size] + score > best[end]:
-                best[end], come_from[end] = best[end - size] + score, (end - size, piece)
-        pass_over(len(part))
+        # For each position the start and rank of the piece that ends there; rank -1 is a character without a piece.
+        starts, ranks, found = [0], [-1], 0
+        for last, (size, rank) in self.automaton.iter(searched):
+            if last < found:
+                continue
+            while found < last:
+                starts.append(found)
+                ranks.append(-1)
+                found += 1
+            before = ranks[last + 1 - size]
+            if before < 0 or self.known_border(before, rank):
+                starts.append(last + 1 - size)
+                ranks.append(rank)
+                found += 1
+        starts += range(found, len(part))
+        ranks += [-1] * (len(part) - found)
         ids, at = [], len(part)
         while at:
-            start, piece = come_from[at]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(part[start:at].encode())]
+            start, rank = starts[at], ranks[at]
+            ids += [self.ids[rank]] if rank >= 0 else [self.byte_ids[b] for b in reversed(part[start:at].encode())]
             at = start
         return ids[::-1]
 
@@ -87,7 +129,7 @@ class PieceCodec:
             if ids is None:
                 if len(cache) >= _CACHED_UNITS:
                     cache.clear()
-                ids = cache[part] = np.array(self.best_pieces(part), "<i4").tobytes()
+                ids = cache[part] = np.array(self.merged_pieces(part), "<i4").tobytes()
             out.append(ids)
         return b"".join(out)
 

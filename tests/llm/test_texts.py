@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakeload.llm import chat, licences, packing, quality, secrets, sentence_pieces
@@ -69,6 +70,14 @@ def test_pieces_give_every_text_back():
         assert codec.decode(np.frombuffer(codec.encode(text), "<i4").tolist()) == text
 
 
+def test_piece_ids_equal_the_library():
+    path = sentence_pieces.default_model()
+    codec, library = sentence_pieces.PieceCodec(path), SentencePieceProcessor(model_file=path)
+    texts = ["the international community", "a  b\n\n    c ", "aaaaaaaaa mississippi", "日本語 ¾ 🙂\tnaïve", "def __init__(self):", "", prose(8, 300)]
+    for text in texts:
+        assert np.frombuffer(codec.encode(text), "<i4").tolist() == library.encode(text)
+
+
 def test_token_ids_equal_the_tokenizer():
     path = packing.default_tokenizer()
     encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
