@@ -2,7 +2,9 @@
 
 One model describes random strings, the other ordinary identifiers. Both are counted over
 every document. The labelled random strings are the values that the fixed patterns caught and
-one digest per document, which is random by construction; all other long strings are ordinary. A string is reported when the log-likelihood ratio
+one digest per document, which is random by construction. The ordinary ones are identifiers built
+from the plain words of the texts. Long strings that no pattern knows train neither model, so a kind
+of secret is found however often it occurs. A string is reported when the log-likelihood ratio
 of the two models speaks clearly for a random one. Everything is a DataFrame expression.
 """
 
@@ -19,9 +21,13 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LONG_STRING = r"[A-Za-z0-9+/_=-]{16,}"
+# Words and numbers that stand alone and are too short for a secret.
+PLAIN_WORD = r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z]{1,11}[0-9]{0,4}|[0-9]{1,8})(?![A-Za-z0-9+/_=-])"
 MIN_ASSIGNED = 12
 # Sum of log-likelihood ratios (natural logarithm) from which a string counts as random.
 MIN_EVIDENCE = 12.0
+# Share of each model that is spread evenly, so that no single pair decides, however large the corpus.
+EVEN_SHARE = 0.1
 
 # The characters of LONG_STRING lie between "+" and "z"; a pair of them is one number.
 _FIRST, _N = ord("+"), ord("z") - ord("+") + 1
@@ -67,34 +73,42 @@ def _pairs(string: Column) -> Column:
 
 
 def markov_weights(samples: DataFrame) -> Column:
-    """Train both models on ``samples`` (``string``, boolean ``random``): a constant array of a few thousand weights.
+    """Train both models on ``samples`` (``string``, boolean ``random``, ``times``): a constant array of a few thousand weights.
 
     Entry ``a * n + b`` is the logarithm of how much likelier ``b`` follows ``a`` in a random
-    string than in an ordinary one, with one added to every count. Strings of other
-    characters than those of ``LONG_STRING`` are left out.
+    string than in an ordinary one. Strings of other characters than those of ``LONG_STRING`` are left out.
     """
     clean = samples.where(F.col("string").rlike(f"^{LONG_STRING.replace('{16,}', '{2,}')}$"))
-    pairs = clean.select("random", F.explode(_pairs(F.col("string"))).alias("pair"))
-    counts = pairs.groupBy("pair").agg(F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o"))
+    pairs = clean.select("random", "times", F.explode(_pairs(F.col("string"))).alias("pair"))
+    times = lambda label: F.sum(F.when(label, F.col("times")).otherwise(0))
+    counts = pairs.groupBy("pair").agg(times(F.col("random")).alias("r"), times(~F.col("random")).alias("o"))
     every = samples.sparkSession.range(_N * _N).select(F.col("id").cast("int").alias("pair"))
     counts = every.join(counts, "pair", "left").select("pair", F.coalesce("r", F.lit(0)).alias("r"), F.coalesce("o", F.lit(0)).alias("o"))
     first = F.floor(F.col("pair") / _N).alias("first")
     totals = counts.groupBy(first).agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
-    ratio = F.log((F.col("r") + 1) / (F.col("all_r") + _N)) - F.log((F.col("o") + 1) / (F.col("all_o") + _N))
+    chance = lambda n, total: (1 - EVEN_SHARE) * (F.col(n) + 1) / (F.col(total) + _N) + EVEN_SHARE / _N
+    ratio = F.log(chance("r", "all_r")) - F.log(chance("o", "all_o"))
     weights = counts.withColumn("first", first).join(totals, "first").select(F.struct("pair", ratio.alias("w")).alias("entry"))
     table = weights.agg(F.to_json(F.array_sort(F.collect_list("entry"))["w"])).first()[0]
     return F.from_json(F.lit(table), "array<double>")
 
 
-def _samples(found: DataFrame) -> DataFrame:
-    """Labelled strings from the columns ``found`` (of :func:`_matches`) and ``key``."""
+def _identifiers(word: Column) -> Column:
+    """A word in the usual styles of identifiers and paths, joined to one string; separators may be repeated."""
+    capital, upper = F.initcap(word), F.upper(word)
+    return F.concat(F.lit("//"), word, F.lit("__"), word, F.lit("--"), word, F.lit("=="), capital, capital, F.lit("++"), upper, F.lit("_"), upper)
+
+
+def _samples(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Labelled strings: random ones from the columns ``found`` (of :func:`_matches`) and ``key``, ordinary ones from the words of ``docs``."""
     digest = F.regexp_replace(F.base64(F.unhex(F.sha2(F.col("key").cast("string"), 256))), "=", "")
     value = lambda s: F.regexp_extract(s["match"], ASSIGN, 2)
     whole = lambda s: s["match"]
     known = F.concat(F.array(digest), F.transform("found.assign", value), F.transform("found.access", whole), F.transform("found.hex", whole))
-    label = lambda strings, random: F.transform(strings, lambda s: F.struct(s.alias("string"), F.lit(random).alias("random")))
-    both = F.concat(label(known, True), label(F.transform(_outside(F.col("found")), whole), False))
-    return found.select(F.explode(both).alias("sample")).select("sample.*")
+    random = found.select(F.explode(known).alias("string"), F.lit(True).alias("random"), F.lit(1).cast("bigint").alias("times"))
+    words = docs.select(F.explode(F.regexp_extract_all(text_or_empty(), F.lit(PLAIN_WORD), F.lit(0))).alias("word"))
+    words = words.groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    return random.unionAll(words.select(_identifiers(F.col("word")), F.lit(False), "times"))
 
 
 def _with_random(found: Column, weights: Column) -> Column:
@@ -113,13 +127,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ones; other columns are ignored.
     """
     found = stored(docs.select("doc_id", row_key().alias("key"), _matches(text_or_empty()).alias("found")))
-    weights = markov_weights(_samples(found))
+    weights = markov_weights(_samples(found, docs))
     return found.select("doc_id", _with_random(F.col("found"), weights).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every character of a secret in ``text`` replaced by ``*``; rows and columns stay as they are."""
-    weights = markov_weights(_samples(docs.select(row_key().alias("key"), _matches(text_or_empty()).alias("found"))))
+    weights = markov_weights(_samples(docs.select(row_key().alias("key"), _matches(text_or_empty()).alias("found")), docs))
     rows = docs.select(F.struct("*").alias("doc"), _matches(text_or_empty()).alias("found"))
     rows = rows.select("doc", _with_random(F.col("found"), weights).alias("spans"))
     stars = lambda text, s: F.overlay(text, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])

@@ -1,7 +1,9 @@
 """Quality, secrets, licences, chat, pieces and packing on small made-up texts."""
 
 import os
+import random
 import re
+import string
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -46,6 +48,17 @@ def test_secrets(spark):
     assert masked.columns == docs.columns and by_id[2] == "id " + "*" * 18 + "." and by_id[4] is None and by_id[6] == texts[6]
 
 
+def test_frequent_unknown_secrets_are_found(spark):
+    rng = random.Random(1)
+    # Made-up tokens of a kind that no fixed pattern knows, one in every third text.
+    tokens = {i: "ghp_" + "".join(rng.choices(string.ascii_letters + string.digits, k=36)) for i in range(0, 300, 3)}
+    ordinary = "-" * 40 + " number_of_large_pages LazyReaderOfPages /every/page/number/7"
+    words = "the quick brown fox jumps over a lazy dog while 7 wizards explain large numbers to every patient reader of this page".split()
+    docs = documents(spark, [(i, f"{' '.join(rng.choices(words, k=60))} {tokens.get(i, '')} {ordinary}") for i in range(300)])
+    found = {r["doc_id"]: [s["end"] - s["start"] for s in r["spans"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [40] if i in tokens else [] for i in range(300)}
+
+
 def test_licences(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software. The software is provided \"as is\", without warranty of any kind."
     texts = [mit, "Text.\nLicensed under the Apache License, Version 2.0.", "GNU Lesser General Public License", "My own licence.", None, "", "plain"]
