@@ -39,14 +39,15 @@ _CHUNK_BYTES = 1 << 20
 CROWD = 1024
 
 
-def short_hashes(hashes: np.ndarray) -> bytes:
-    """The first six bytes of each hash: enough among strings that share a name already."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def packed_hashes(hashes: np.ndarray, crowded: bool) -> bytes:
+    """The first six bytes of each hash, enough among few strings that share a name already; all eight under a crowded name."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 8 if crowded else 6].tobytes()
 
 
-def from_short_hashes(data: bytes) -> np.ndarray:
-    padded = np.zeros((len(data) // 6, 8), np.uint8)
-    padded[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+def unpacked_hashes(data: bytes, crowded: bool) -> np.ndarray:
+    width = 8 if crowded else 6
+    padded = np.zeros((len(data) // width, 8), np.uint8)
+    padded[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
     return padded.view("<u8").ravel()
 
 
@@ -120,7 +121,8 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeated = np.array(row["repeated"], np.int64)
             parts = {c["at"]: row["doc"] % -(-c["times"] // CROWD) for c in row["crowded"]}
             for sample, name, start, hashes in text.strings_by_sample(repeated):
-                rows.append({"name": name, "part": parts.get(sample), "doc": row["doc"], "start": start, "hashes": short_hashes(hashes)})
+                part = parts.get(sample)
+                rows.append({"name": name, "part": part, "doc": row["doc"], "start": start, "hashes": packed_hashes(hashes, part is not None)})
             # Known to be repeated already: passed on without hashes, under a name that spreads them.
             for start, last in text.repeated_wholes(repeated):
                 rows.append({"name": row["doc"], "doc": row["doc"], "start": start, "last": last, "hashes": b""})
@@ -137,9 +139,10 @@ def _repeated_runs(rows: pa.Table) -> pa.RecordBatch:
     hash as ``string``, to be compared with those of the other parts.
     """
     doc, start, name = (rows[c].to_numpy() for c in ("doc", "start", "name"))
-    packed = rows["hashes"].to_pylist()
-    sizes = np.array([len(p) // 6 for p in packed])
-    strings = from_short_hashes(b"".join(packed)) ^ np.repeat(mixed(name.view(np.uint64)), sizes)
+    crowded = rows["part"].is_valid().to_numpy()
+    unpacked = [unpacked_hashes(p, c) for p, c in zip(rows["hashes"].to_pylist(), crowded, strict=True)]
+    sizes = np.array([len(u) for u in unpacked])
+    strings = np.concatenate(unpacked) ^ np.repeat(mixed(name.view(np.uint64)), sizes)
     distinct, one, which, times = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
     run_of = np.repeat(np.arange(len(sizes)), sizes)
     at = start[run_of] + np.arange(len(strings)) - (sizes.cumsum() - sizes)[run_of]
@@ -147,7 +150,7 @@ def _repeated_runs(rows: pa.Table) -> pa.RecordBatch:
     runs, first = np.unique(run_of[hits], return_index=True)
     last = np.r_[first[1:], len(hits)][: len(first)] - 1
     known = rows.filter(rows["last"].is_valid())
-    in_parts = rows["part"].is_valid().to_numpy()[run_of[one]]
+    in_parts = crowded[run_of[one]]
     one, distinct = one[in_parts], distinct[in_parts].view(np.int64)
     columns = [
         pa.array(np.r_[doc[runs], known["doc"].to_numpy(), doc[run_of[one]]], pa.int64()),

@@ -4,10 +4,11 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from lakeload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, pack_filter, unpack_filter
 from lakeload.llm.near_dedup import drop_near_duplicates, near_duplicates
-from lakeload.llm.repeated_strings import CROWD, STRING_BYTES, texts_without_repeats
+from lakeload.llm.repeated_strings import CROWD, STRING_BYTES, _repeated_runs, packed_hashes, texts_without_repeats
 from lakeload.llm.vector_dedup import similar_vectors
 from tests.llm.helpers import components, documents, prose
 
@@ -98,6 +99,15 @@ def test_passage_in_very_many_texts(spark):
     assert sorted(bytes(r["kept"]) for r in texts_without_repeats(documents(spark, rows)).collect()) == expected
 
 
+def test_strings_of_a_crowd_are_told_apart_by_whole_hashes():
+    # Made-up hashes that differ in their last byte only.
+    hashes = np.array([5, 5 + (1 << 56)], np.uint64)
+    for part, repeated in ((0, 0), (None, 2)):
+        rows = [{"name": 1, "part": part, "doc": i, "start": 0, "last": None, "hashes": packed_hashes(hashes[i : i + 1], part is not None)} for i in (0, 1)]
+        schema = pa.schema([(c, pa.int64()) for c in ("name", "part", "doc", "start", "last")] + [("hashes", pa.binary())])
+        assert _repeated_runs(pa.Table.from_pylist(rows, schema))["string"].null_count == repeated
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 16))
