@@ -8,6 +8,10 @@ hashes where documents are sparse, three where they are dense. What is still lar
 at that depth is cut into blocks, and every pair of blocks is compared, so
 no candidate is dropped and no task holds a whole region.
 
+There are enough trees for the greater depth: of pairs that share exactly 75%, expected misses are
+0.005% at a depth of two hashes with 12 trees and at three with 18; the 19 trees used here miss
+0.003% in dense regions and under 0.0001% in sparse ones.
+
 Candidates are confirmed on the full shingle sets. A group of similar documents
 yields at most one link per member and block, which is enough for its component.
 """
@@ -27,8 +31,8 @@ from lakeload.operators.components import connected_components
 from lakeload.operators.skew import lookup_join
 
 MIN_PERCENT_SHARED = 75
-TREES = 12
-HASHES_PER_TREE = 4
+TREES = 19
+HASHES_PER_TREE = 3
 BYTES_PER_HASH = 4
 SPARSE_DEPTH, DENSE_DEPTH = 2, 3
 DENSE_REGION = 1024

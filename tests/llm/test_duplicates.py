@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from lakeload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, pack_filter, unpack_filter
-from lakeload.llm.near_dedup import drop_near_duplicates, near_duplicates
+from lakeload.llm.near_dedup import DENSE_DEPTH, MIN_PERCENT_SHARED, TREES, drop_near_duplicates, near_duplicates
 from lakeload.llm.repeated_strings import CROWD, STRING_BYTES, _repeated_runs, packed_hashes, texts_without_repeats
 from lakeload.llm.vector_dedup import similar_vectors
 from tests.llm.helpers import components, documents, prose
@@ -67,6 +67,10 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(kept, key=str) == sorted({*expected.values(), None}, key=str)
 
 
+def test_dense_regions_miss_very_few_pairs():
+    assert (1 - (MIN_PERCENT_SHARED / 100) ** DENSE_DEPTH) ** TREES < 5e-5
+
+
 def without_repeated_strings(rows):
     """Sorted remains of the texts that lose something, from a table of all strings."""
     data = {i: (t or "").encode() for i, t in rows}
