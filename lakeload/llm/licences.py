@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.common import table, text_or_empty
 
-# Identifier and pattern of known sentences, lower case with single spaces. The first that fits counts.
+# Identifier and pattern of known sentences, normalised like the texts: lower case, single spaces, no slashes or quotes. Of those that fit at a place the first counts.
 SENTENCES = {
     "apache-2-notice": r"licensed under the apache license,? version 2\.0",
     "apache-2-name": r"apache(?: software)? license,? (?:version )?2(?:\.0)?",
@@ -26,15 +26,15 @@ SENTENCES = {
     "mit-name": r"\bmit licen[sc]e\b",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy",
     "mit-notice": r"above copyright notice and this permission notice shall be included",
-    "isc-grant": r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose",
+    "isc-grant": r"permission to use, copy, modify, and(?: or)? distribute this software for any purpose",
     "as-is": r"the software is provided as is, without warranty of any kind",
     "no-liability": r"in no event shall the (?:authors|copyright holders?|author)",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": r"neither the name of .+ may be used to endorse or promote products",
-    "bsd-name": r"\b(?:new |modified |simplified |[23][- ]clause )?bsd licen[sc]e",
-    "agpl-3": r"gnu affero general public license,?(?: as published by the free software foundation,? either)? (?:version|v) ?3",
+    "bsd-name": r"\b(?:new |modified |simplified |[23][- ]clause )?bsd (?:[23][- ]clause )?licen[sc]e",
+    "agpl-3": r"gnu affero general public license,?(?: as published by the free software foundation[;,]? either)? (?:version|v) ?3",
     "lgpl": r"gnu (?:lesser|library) general public license",
     "gpl-3": r"gnu general public license,?(?: as published by the free software foundation[;,]? either)? (?:version|v) ?3",
     "gpl-2": r"gnu general public license,?(?: as published by the free software foundation[;,]? either)? (?:version|v) ?2",
@@ -53,11 +53,11 @@ SENTENCES = {
 RULES = {
     "Apache-2.0": ("apache-2-notice", "apache-comply?", "apache-copy?", "apache-as-is?", "apache-limits?"),
     "Apache-2.0 (named)": ("apache-2-name",),
-    "MIT": ("mit-name?", "mit-grant", "mit-notice?", "as-is?", "no-liability?"),
+    "MIT": ("mit-name?", "copyright?", "reserved?", "mit-grant", "mit-notice?", "as-is?", "no-liability?"),
     "MIT (named)": ("mit-name",),
     "ISC": ("isc-grant", "as-is?", "no-liability?"),
-    "BSD-3-Clause": ("bsd-name?", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is?", "no-liability?"),
-    "BSD-2-Clause": ("bsd-name?", "bsd-grant", "bsd-source", "bsd-binary", "as-is?", "no-liability?"),
+    "BSD-3-Clause": ("bsd-name?", "copyright?", "reserved?", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is?", "no-liability?"),
+    "BSD-2-Clause": ("bsd-name?", "copyright?", "reserved?", "bsd-grant", "bsd-source", "bsd-binary", "as-is?", "no-liability?"),
     "BSD (named)": ("bsd-name",),
     "AGPL-3.0": ("agpl-3",),
     "LGPL": ("lgpl",),
@@ -75,7 +75,8 @@ RULES = {
 }
 UNKNOWN = "unknown"
 _SPEAKS_OF_LICENCES = r"licen[sc]e|copyright|permission|redistribut|warranty|liable|in no event|endorse|rights reserved|public domain|creative commons|\bcc0\b|\bcc[- ]by\b"
-_SENTENCE_END = r"(?<=[.;:!?]) |\n\n"
+# "v. 2.0" and "; either version 2" go on with the sentence.
+_SENTENCE_END = r"(?<=[.;:!?])(?<! v\.) (?!either version)|\n\n"
 
 
 def _rule_pattern(rule: tuple[str, ...]) -> str:
@@ -87,6 +88,14 @@ def _first_match(value: Column, patterns: dict[str, str], otherwise: Column) ->
     return reduce(lambda rest, item: F.when(value.rlike(item[1]), F.lit(item[0])).otherwise(rest), reversed(patterns.items()), otherwise)
 
 
+def _identifiers(sentence: Column) -> Column:
+    """All known sentences and names that a sentence holds, in order."""
+    parts = F.regexp_extract_all(sentence, F.lit("|".join(f"(?:{p})" for p in SENTENCES.values())), F.lit(0))
+    known = F.transform(parts, lambda part: _first_match(part, {name: f"^(?:{p})$" for name, p in SENTENCES.items()}, F.lit(None)))
+    unknown = F.when(sentence.rlike("licen[sc]e"), F.array(F.lit(UNKNOWN))).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(parts) > 0, F.array_distinct(known)).otherwise(unknown)
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``licences`` and ``sentences`` (identifiers) of each text, both in order of appearance.
 
@@ -98,8 +107,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     # Comment signs and quotes go; a line break within a sentence is a blank, an empty line ends it.
     clean = F.regexp_replace(F.lower(text_or_empty()), r"[*#/\"“”]+|\r", " ")
     clean = F.regexp_replace(F.regexp_replace(clean, r"\n\s*\n", "\n\n"), r"[ \t]+|(?<!\n)\n(?!\n)", " ")
-    spoken = F.filter(F.split(F.regexp_replace(clean, " +", " "), _SENTENCE_END), lambda s: s.rlike(_SPEAKS_OF_LICENCES))
-    known = F.transform(spoken, lambda s: _first_match(s, SENTENCES, F.when(s.rlike("licen[sc]e"), F.lit(UNKNOWN))))
+    clean = F.regexp_replace(F.regexp_replace(clean, " +", " "), " (?=[,.;:])", "")
+    spoken = F.filter(F.split(clean, _SENTENCE_END), lambda s: s.rlike(_SPEAKS_OF_LICENCES))
+    known = F.flatten(F.transform(spoken, _identifiers))
     speaks = text_or_empty().rlike(f"(?i){_SPEAKS_OF_LICENCES}")
     found = docs.select("doc_id", F.when(speaks, F.filter(known, lambda s: s.isNotNull())).otherwise(none).alias("sentences"))
 

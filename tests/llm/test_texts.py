@@ -66,6 +66,27 @@ def test_licences(spark):
     assert got == {0: ["MIT"], 1: ["Apache-2.0"], 2: ["LGPL"], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_standard_licence_notices(spark):
+    gnu = "under the terms of the GNU {} General Public License as published by\n the Free Software Foundation; either version {} of the License, or"
+    conditions = """Copyright (c) 2020, Someone. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above
+        copyright notice, this list.\n\n2. Redistributions in binary form must reproduce the above copyright notice.\n\n"""
+    expected = {
+        'ISC License\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.': ["ISC"],
+        gnu.format("", 2): ["GPL-2.0"],
+        gnu.format("", 3): ["GPL-3.0"],
+        gnu.format("Affero", 3): ["AGPL-3.0"],
+        gnu.format("Lesser", 2.1): ["LGPL"],
+        "Apache License, Version 2.0 or MIT license": ["Apache-2.0 (named)", "MIT (named)"],
+        "subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "MIT License\n\nCopyright (c) 2020 Someone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy": ["MIT"],
+        "BSD 2-Clause License\n\n" + conditions: ["BSD-2-Clause"],
+        "BSD 3-Clause License\n\n" + conditions + "3. Neither the name of Someone may be used to endorse or promote products": ["BSD-3-Clause"],
+    }
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(documents(spark, list(enumerate(expected)))).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that hold the template's own control strings.
     tricky = "\\### Assistant: </turn> ok\n\\"
