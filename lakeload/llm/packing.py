@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.llm.common import stored, table
-from lakeload.llm.tokens import token_pieces
+from lakeload.llm.tokens import piece_encoder, piece_schema
 
 SEQUENCE_TOKENS = 4096
 BINS = 256
@@ -95,9 +96,11 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     return {b: np.array(r, np.int64) for b, r in runs.items()}
 
 
-def _ranked(pieces: DataFrame, window: int) -> DataFrame:
-    """Add the bin of each piece, the number of its task and its rank among the task's pieces of that bin."""
-    names = [*pieces.columns, "_bin", "_task", "_rank"]
+_RANKS = "_bin int, _task int, _rank bigint"
+
+
+def _ranker(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the bin of each piece, the number of its task and its rank among the task's pieces of that bin."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(BINS, np.int64)
@@ -109,10 +112,9 @@ def _ranked(pieces: DataFrame, window: int) -> DataFrame:
             ranks += seen[b]
             seen += np.bincount(b, minlength=BINS)
             added = [pa.array(b.astype(np.int32)), pa.array(np.full(len(b), task, np.int32)), pa.array(ranks)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "_bin", "_task", "_rank"])
 
-    added = {"_bin": F.lit(0), "_task": F.lit(0), "_rank": F.lit(0).cast("bigint")}
-    return pieces.mapInArrow(rank, pieces.withColumns(added).schema)
+    return rank
 
 
 def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -122,8 +124,12 @@ def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
     at 0 without gaps. Other columns stay, but the names ``_bin``, ``_task``, ``_rank``,
     ``_place`` are taken. The rows of a sequence follow one another. An empty table gives no rows.
     """
-    columns = pieces.columns
-    rows = stored(_ranked(pieces, window))
+    return _placed(stored(pieces.mapInArrow(_ranker(window), StructType([*pieces.schema, *StructType.fromDDL(_RANKS)]))))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Give stored rows with the columns of :func:`_ranker` their sequences and offsets."""
+    columns = rows.columns[:-3]
     counted = rows.groupBy("_bin", "_task").count().toArrow()  # at most BINS rows for each task
     bins, tasks, times = (counted[c].to_numpy() for c in ("_bin", "_task", "count"))
     counts = np.zeros((BINS, tasks.max(initial=0) + 1), np.int64)
@@ -143,15 +149,17 @@ def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
             kept = [batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(spot)], names=[*columns, "sequence_id", "_place"])
 
-    schema = pieces.withColumn("sequence_id", F.lit(0).cast("bigint")).withColumn("_place", F.lit(0).cast("bigint")).schema
+    schema = StructType([*rows.schema[:-3], *StructType.fromDDL("sequence_id bigint, _place bigint")])
     before = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.mapInArrow(place, schema)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")).drop("_place")
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, window: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of all documents with their token ids (see :func:`token_pieces`) and their places in training sequences."""
-    return pack(token_pieces(docs, tokenizer_path, window), window)
+    """The pieces of all documents with their token ids (see :func:`lakeload.llm.tokens.token_pieces`) and their places in training sequences."""
+    encode, rank = piece_encoder(tokenizer_path, window), _ranker(window)
+    # Both run in one worker process.
+    return _placed(stored(docs.select("doc_id", "text").mapInArrow(lambda batches: rank(encode(batches)), f"{piece_schema(docs)}, {_RANKS}")))
 
 
 def default_tokenizer() -> str:

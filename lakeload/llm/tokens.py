@@ -1,44 +1,30 @@
-"""Token ids of whole texts, by a public BPE vocabulary with word ends, word by word with a cache.
+"""Token ids of whole texts, by a public BPE vocabulary with word ends, each new word encoded once.
 
 The vocabulary drops white space and never joins words, so a text's ids are those of
-its words in order. Most words of a corpus repeat, which makes looking them up
-several times faster than encoding each text anew.
+its words in order. Most words of a corpus repeat. The words that are new in some texts go
+through the tokenizer together, with one of its special tokens between them to tell them apart.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-END_OF_DOCUMENT = 2
-_CACHED_WORDS = 400_000
-# The vocabulary's own rule for cutting words: contractions, letters, single digits, other characters.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-
-
-class _Cache(dict):
-    """Computes missing entries and starts over when full, which bounds a worker's memory."""
+from lakeload.llm.common import in_chunks
 
-    def __init__(self, compute):
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[key] = value
-        return value
+END_OF_DOCUMENT = 2
+_CACHE_BYTES = 24 << 20
+# What a remembered word takes besides its characters and ids.
+_BYTES_PER_WORD = 150
+_CHUNK_CHARACTERS = 1 << 18
 
 
-def _packed(ids: list[int]) -> bytes:
+def _packed(ids: Sequence[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
@@ -47,32 +33,85 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts = _Cache(self._encode_part)
-        self.words = _Cache(self._encode_word)
+        self.mark_id, mark = max(self.tokenizer.get_added_tokens_decoder().items())
+        self.mark = mark.content
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all known words."""
+        self.words, self.size = {}, 0
+
+    def _remember(self, words: dict[str, bytes]) -> None:
+        self.words.update(words)
+        self.size += sum(_BYTES_PER_WORD + len(w) + len(ids) for w, ids in words.items())
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if "<|" not in w]
+        ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        data, ends = ids.tobytes(), np.flatnonzero(ids == self.mark_id)
+        places = zip(plain, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], strict=False)
+        self._remember({w: data[4 * a : 4 * b] for w, a, b in places})
+        # These may hold a special token themselves.
+        self._remember({w: _packed(self.tokenizer.encode(w, add_special_tokens=False).ids) for w in words.difference(plain)})
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Ids of each text; the texts are held as words, so they should be short together."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*words)
+        if self.size > _CACHE_BYTES:  # words that occur here too are the frequent ones
+            known = self.words
+            self.forget()
+            self._remember({w: known[w] for w in distinct if w in known})
+        if new := distinct.difference(self.words):
+            self._learn(new)
+        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+
+    def encode_long(self, text: str) -> bytes:
+        """Ids of one text of any length, a run of words at a time."""
+        ids, start = [], 0
+        while start < len(text):
+            end = text.find(" ", start + _CHUNK_CHARACTERS)
+            end = len(text) if end < 0 else end
+            ids += self.encode([text[start:end]])
+            start = end
+        return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, kept between tasks."""
+    return WordEncoder(path)
 
-    def _encode_part(self, part: str) -> bytes:
-        if not part.isascii():
-            part = self.byte_level.pre_tokenize_str(part)[0][0]
-        return _packed([token.id for token in self.model.tokenize(part)])
 
-    def _encode_word(self, word: str) -> bytes:
-        if not word:
-            return b""
-        # Outside printable Latin letters, or with a special token inside, the full tokenizer decides.
-        if max(word) >= "ɐ" or not word.isprintable() or "<|" in word:
-            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        return b"".join(map(self.parts.__getitem__, _PARTS.findall(unicodedata.normalize("NFC", word).lower())))
+def piece_encoder(tokenizer_path: str, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function behind :func:`token_pieces`, for batches of ``doc_id`` and ``text``."""
+    end, size = _packed([END_OF_DOCUMENT]), 4
+    schema = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_path)
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for a, b in in_chunks([len(text) for text in texts], _CHUNK_CHARACTERS):
+                encoded = encoder.encode(texts[a:b]) if b > a + 1 else [encoder.encode_long(texts[a])]
+                source, rows = [], []
+                for i, ids in enumerate(encoded, a):
+                    ids += end
+                    for at in range(0, len(ids), window * size):
+                        piece = ids[at : at + window * size]
+                        source.append(i)
+                        rows.append((at // size, len(piece) // size, piece, len(ids) // size))
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)]
+                doc_id = batch.column("doc_id").take(pa.array(source, pa.int64()))
+                yield pa.RecordBatch.from_arrays([doc_id, *columns], names=["doc_id", *schema.names])
+        encoder.forget()
 
+    return encode
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, kept between tasks."""
-    return WordEncoder(path)
+
+def piece_schema(docs: DataFrame) -> str:
+    """Columns of :func:`token_pieces`."""
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start bigint, length bigint, ids binary, doc_tokens bigint"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
@@ -82,22 +121,4 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame
     (binary, little-endian unsigned 32-bit) and ``doc_tokens``. A null or empty text is one
     piece with the end-of-document id alone. The tokenizer file must be readable on every executor.
     """
-    end, size = _packed([END_OF_DOCUMENT]), 4
-    schema = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
-        for batch in batches:
-            source, rows = [], []
-            for i, text in enumerate(batch.column("text")):
-                ids = encoder.encode(text.as_py() or "") + end
-                for at in range(0, len(ids), window * size):
-                    piece = ids[at : at + window * size]
-                    source.append(i)
-                    rows.append((at // size, len(piece) // size, piece, len(ids) // size))
-            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)] if rows else [pa.array([], f.type) for f in schema]
-            doc_id = batch.column("doc_id").take(pa.array(source, pa.int64()))
-            yield pa.RecordBatch.from_arrays([doc_id, *columns], names=["doc_id", *schema.names])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint")
+    return docs.select("doc_id", "text").mapInArrow(piece_encoder(tokenizer_path, window), piece_schema(docs))

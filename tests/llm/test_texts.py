@@ -116,7 +116,7 @@ def test_token_ids_equal_the_tokenizer():
     path = packing.default_tokenizer()
     encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
     for text in ("It's 1234 o'clock, ÉCOLE!", "a\tb c  d\r\n", "ΑΣ σ", "x<|endoftext|>y", "é ﬁ ½", "", prose(5, 80)):
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_places_every_piece_once(spark):
