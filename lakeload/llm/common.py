@@ -59,15 +59,24 @@ def keep_one_row_each(docs: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def _in_buckets(df: DataFrame, column: str, keys: DataFrame, how: str) -> DataFrame:
+    """Join with the hash buckets of ``keys``: at most ``2**18`` numbers are broadcast, whatever the size of ``keys``."""
+    bucket = F.pmod(F.xxhash64(column), F.lit(1 << 18)).cast("int")
+    buckets = keys.select(bucket.alias("bucket")).distinct()
+    return df.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", how).drop("bucket")
+
+
 def probably_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` may be in the column of the same name of ``keys``; it loses no match.
 
-    At most ``2**18`` hash buckets are broadcast, whatever the size of ``keys``. It goes before an
-    exact join and spares most rows that match nothing the shuffle.
+    It goes before an exact join and spares most rows that match nothing the shuffle.
     """
-    bucket = F.pmod(F.xxhash64(column), F.lit(1 << 18)).cast("int")
-    buckets = keys.select(bucket.alias("bucket")).distinct()
-    return df.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
+    return _in_buckets(df, column, keys, "left_semi")
+
+
+def surely_not_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`probably_in` leaves out."""
+    return _in_buckets(df, column, keys, "left_anti")
 
 
 def smallest_reachable(linked: np.ndarray) -> np.ndarray:

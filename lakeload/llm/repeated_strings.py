@@ -1,6 +1,7 @@
 """Strings of 400 bytes that occur more than once in a corpus, and texts without them.
 
-This is a difference-cover suffix sort, cut off at the length that matters. Equal strings must
+Like a difference-cover suffix sort it samples positions, names them and places all others relative to them, but it
+compares hashes of a fixed length and never ranks whole suffixes. Equal strings must
 have sampled positions at the same places, so positions are sampled by their content: those whose
 next bytes hash to a multiple of a constant. The steps are
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import in_chunks, probably_in, row_key, stored, table, text_or_empty
+from lakeload.llm.common import in_chunks, probably_in, row_key, stored, surely_not_in, table, text_or_empty
 from lakeload.llm.shingles import BytePolynomial, mixed
 
 STRING_BYTES = 400
@@ -222,13 +223,29 @@ def texts_without_repeats(docs: DataFrame) -> DataFrame:
     return lost.select("doc", "text", "spans").mapInArrow(_remove, "doc bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
-def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each of the ``documents`` is repeated elsewhere, with a digest of what remains."""
-    docs = table(spark, source_dir, "documents")
-    data = text_or_empty().cast("binary")
-    whole = stored(docs.select("doc_id", row_key().alias("doc"), F.octet_length(data).cast("bigint").alias("n_bytes"), F.sha2(data, 256).alias("sha256")))
-    lost = texts_without_repeats(docs).select("doc", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Each of ``docs`` (``doc_id``, ``text``) without the strings that are repeated anywhere.
+
+    Returns one row per input row: ``doc_id``, ``n_bytes`` of the text before, ``n_removed``, ``n_spans`` (removed runs), ``kept``
+    (the remaining UTF-8 bytes) and ``text``, the same as a string, in which a character cut in two becomes a replacement
+    character. A null text is empty. See :func:`texts_without_repeats` for what counts as repeated.
+    """
+    lost = stored(texts_without_repeats(docs))
+    rows = docs.select("doc_id", row_key().alias("doc"), text_or_empty().alias("text"))
     none = F.lit(0).cast("bigint")
-    return whole.join(lost, "doc", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256")
+    whole = surely_not_in(rows, "doc", lost).withColumns({"n_removed": none, "n_spans": none, "kept": F.col("text").cast("binary")})
+    changed = probably_in(rows, "doc", lost).join(lost, "doc", "left").withColumn("kept", F.coalesce("kept", F.col("text").cast("binary")))
+    return whole.unionByName(changed).select(
+        "doc_id",
+        F.octet_length("text").cast("bigint").alias("n_bytes"),
+        F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"),
+        "kept",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each of the ``documents`` is repeated elsewhere, what remains, and a digest of it."""
+    rest = without_repeats(table(spark, source_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text")
