@@ -18,10 +18,11 @@ from tokenizers import Tokenizer
 from lakeload.llm.common import in_chunks
 
 END_OF_DOCUMENT = 2
-_CACHE_BYTES = 24 << 20
+# Two generations of words are remembered, each of about this size.
+_CACHE_BYTES = 48 << 20
 # What a remembered word takes besides its characters and ids.
 _BYTES_PER_WORD = 150
-_CHUNK_CHARACTERS = 1 << 18
+_CHUNK_CHARACTERS = 1 << 20
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -39,7 +40,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         """Free the memory of all known words."""
-        self.words, self.size = {}, 0
+        self.words, self.older, self.size = {}, {}, 0
 
     def _remember(self, words: dict[str, bytes]) -> None:
         self.words.update(words)
@@ -58,11 +59,11 @@ class WordEncoder:
         """Ids of each text; the texts are held as words, so they should be short together."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         distinct = set().union(*words)
-        if self.size > _CACHE_BYTES:  # words that occur here too are the frequent ones
-            known = self.words
-            self.forget()
-            self._remember({w: known[w] for w in distinct if w in known})
-        if new := distinct.difference(self.words):
+        if self.size > _CACHE_BYTES:
+            self.words, self.older, self.size = {}, self.words, 0
+        new = distinct.difference(self.words)
+        self._remember({w: self.older[w] for w in new if w in self.older})
+        if new := new.difference(self.words):
             self._learn(new)
         return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
