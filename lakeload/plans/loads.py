@@ -128,11 +128,15 @@ def load_table(
     run_ts: RunTimestamp | Column = None,
     split: SplitSpec | None = None,
     max_records_per_file: int | None = None,
+    staged: bool = False,
 ) -> str:
-    """Read one source table, build its snapshot and overwrite it in the lake; return the path."""
+    """Read one source table, build its snapshot and overwrite it in the lake; return the path.
+
+    With ``staged``, a failed load keeps the old snapshot (see :func:`lakeload.operators.sink.write_snapshot`).
+    """
     ts = run_timestamp(run_ts)
     df = build_load(source.read(spark, spec.source, split), spec, mask, ts)
-    return write_snapshot(df, root, spec.area, spec.table, max_records_per_file)
+    return write_snapshot(df, root, spec.area, spec.table, max_records_per_file, staged=staged)
 
 
 def read_table_snapshot(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
@@ -179,6 +183,7 @@ def run_job(
     check_first: bool = True,
     max_records_per_file: int | None = None,
     pieces: int | None = None,
+    staged: bool = False,
 ) -> DataFrame:
     """Refresh every table of a job, one after another, under one run timestamp.
 
@@ -187,7 +192,8 @@ def run_job(
     writing stops the job too; tables written before it keep their new snapshot,
     and a rerun rewrites every snapshot in full. With ``pieces``, each table is
     read as that many key ranges of its split column, in parallel; a database
-    serves each range on its own connection. Returns one summary row per table.
+    serves each range on its own connection. With ``staged`` the table at which a run fails keeps its
+    old snapshot, too. Returns one summary row per table.
     """
     # Resolved once: every table of the run is stamped with the same instant.
     ts = run_timestamp(run_ts)
@@ -195,7 +201,7 @@ def run_job(
         check_sources(spark, source, job.tables)
     for spec in job.tables:
         split = split_for(spark, source, spec, pieces)
-        load_table(spark, source, spec, root, mask, ts, split=split, max_records_per_file=max_records_per_file)
+        load_table(spark, source, spec, root, mask, ts, split=split, max_records_per_file=max_records_per_file, staged=staged)
     return snapshot_counts(spark, root, job.tables)
 
 

@@ -15,6 +15,8 @@ CONSTITUENTS = "dim_constituent"
 PROSPECTS = "dim_prospect"
 PROSPECT_DEMOGRAPHICS = "dim_prospect_demographic"
 TERRITORY_LINES = "territory_csv"
+PROSPECT_CONTACTS = "prospect_contact"
+FORMER_NAMES = "constituent_former_name"
 
 # The eight source tables of the two nightly jobs, in load order.
 SOURCE_TABLES = (

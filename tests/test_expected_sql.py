@@ -2,7 +2,21 @@
 
 import pytest
 
-from lakeload.plans import addresses, bridge, constituents, emails, households, mask_audits, nightly, profiling, prospects, reconcile
+from lakeload.plans import (
+    addresses,
+    bridge,
+    constituents,
+    duplicates,
+    emails,
+    households,
+    mask_audits,
+    nightly,
+    profiling,
+    prospects,
+    reconcile,
+    reidentification,
+    repair,
+)
 from tests.conftest import odd_dir, sf_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -56,6 +70,15 @@ CASES = {
         mask_audits.masked_clear_snapshot_agreement,
         mask_audits.MASKED_CLEAR_SNAPSHOT_AGREEMENT_SQL,
     ),
+    "bridge_repair_load": (repair.bridge_repair_load, repair.BRIDGE_REPAIR_LOAD_SQL),
+    "constituent_duplicate_candidates": (
+        duplicates.constituent_duplicate_candidates,
+        duplicates.CONSTITUENT_DUPLICATE_CANDIDATES_SQL,
+    ),
+    "masked_demographic_reidentification": (
+        reidentification.masked_demographic_reidentification,
+        reidentification.MASKED_DEMOGRAPHIC_REIDENTIFICATION_SQL,
+    ),
     "load_reconciliation": (reconcile.load_reconciliation, reconcile.LOAD_RECONCILIATION_SQL),
     "warehouse_full_load_masked": (nightly.warehouse_full_load_masked, nightly.WAREHOUSE_JOB_SUMMARY_SQL),
     "prospect_full_load_clear": (nightly.prospect_full_load_clear, nightly.PROSPECT_JOB_SUMMARY_SQL),

@@ -1,6 +1,7 @@
 """Prospect-to-constituent matching on small hand-built tables with awkward rows."""
 
 from lakeload.plans.matching import match_prospects
+from lakeload.plans.solicitation import mailing_per_home
 
 # Made-up people, addresses and email addresses for the test.
 PROSPECTS = [
@@ -89,3 +90,39 @@ def test_ties_are_ambiguous_until_other_evidence_decides(spark):
 def test_placeholder_is_never_matched(spark):
     got = _match(spark, [(1, "Anonymous", "Donor")], [(1, "Anonymous Donor"), (2, "Q")], [("a", 1, 1)])
     assert got == {1: (None, "none")}
+
+
+def test_contact_lines_and_former_names_are_evidence(spark):
+    # Made-up people: 1 moved in under a maiden name, 2 only shares a home, 3 is known by email, 4 matches two records.
+    frame = spark.createDataFrame
+    prospects = frame([(1, "Ann", "Lee"), (2, "Bo", "Day"), (3, "Cy", "Fox"), (4, "Di", "Elm"), (5, "No", "Body")], "ProspectSK bigint, IndividualFirstName string, IndividualLastName string")
+    constituents = frame([(11, "Ann Day"), (12, "Other"), (13, "Di Elm"), (14, "di elm"), (15, "Ann Lee")], "ConstituentSK bigint, FullName string")
+    former = frame([(11, "ann  LEE "), (11, None), (99, "No Body")], "ConstituentSK bigint, FormerName string")
+    emails = frame([("cy@example.org", None, 12)], "EmailAddressNK string, ProspectID bigint, ConstituentSK bigint")
+    bridge = frame([(11, 1), (11, 1), (13, 2), (14, 2), (15, 3)], "ConstituentSK bigint, AddressSK bigint")
+    addresses = frame([(1, "Elm 1", "0123"), (2, "Oak 2", "9"), (3, "Elm 1", None)], "AddressSK bigint, StreetLine string, PostalCode string")
+    lines = [(1, None, " elm 1", "0123 ", None), (2, "Bo Day", "ELM 1", "0123", None), (3, None, None, None, " CY@example.org"), (4, "D. Elm", "oak 2", "9", None)]
+    contacts = frame(lines, "ProspectSK bigint, MailingName string, StreetLine string, PostalCode string, EmailAddress string")
+    rows = match_prospects(prospects, emails, constituents, bridge, addresses, contacts, former).collect()
+    assert {r["ProspectSK"]: (r["ConstituentSK"], r["match_level"]) for r in rows} == {
+        1: (11, "name_and_home"),
+        2: (None, "none"),
+        3: (12, "email"),
+        4: (None, "ambiguous_home"),
+        5: (None, "none"),
+    }
+
+
+def test_one_mailing_per_home(spark):
+    schema = "ProspectSK bigint, MailingName string, StreetLine string, PostalCode string, CityName string, CountryCode string"
+    lines = [
+        (3, "C", "Elm 1", "01", "Ulm", "DE"),
+        (2, None, " ELM 1", "01 ", "ulm", None),
+        (2, None, " ELM 1", "01 ", "ulm", None),
+        (2, "B", "Oak", "5", "Bonn", "DE"),
+        (1, "A", "elm 1", "01", "Ulm", "DE"),
+        (4, "D", "elm 1", " ", "Ulm", "DE"),
+    ]
+    strangers = spark.createDataFrame([(2,), (3,), (4,)], "ProspectSK bigint")
+    got = {tuple(r) for r in mailing_per_home(strangers, spark.createDataFrame(lines, schema)).collect()}
+    assert got == {("ELM 1", "01", 2, 2, None, "ulm", None), ("OAK", "5", 2, 1, "B", "Bonn", "DE")}
