@@ -76,7 +76,7 @@ def test_standard_licence_notices(spark):
         gnu.format("", 2): ["GPL-2.0"],
         gnu.format("", 3): ["GPL-3.0"],
         gnu.format("Affero", 3): ["AGPL-3.0"],
-        gnu.format("Lesser", 2.1): ["LGPL"],
+        gnu.format("Lesser", 2.1): ["LGPL-2.1"],
         "Apache License, Version 2.0 or MIT license": ["Apache-2.0 (named)", "MIT (named)"],
         "subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
         "MIT License\n\nCopyright (c) 2020 Someone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy": ["MIT"],
@@ -87,6 +87,48 @@ def test_standard_licence_notices(spark):
     assert got == dict(enumerate(expected.values()))
 
 
+def test_licence_tags_and_short_names(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["MIT (named)"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nimport os": ["MIT (named)", "Apache-2.0 (named)"],
+        "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */": ["GPL-2.0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause (named)"],
+        "SPDX-License-Identifier: ISC": ["ISC (named)"],
+        "SPDX-License-Identifier: 0BSD": ["0BSD (named)"],
+        "SPDX-License-Identifier: Unlicense": ["Unlicense (named)"],
+        "SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "Released under GPLv3.": ["GPL-3.0"],
+        "This library is LGPL-2.1 software.": ["LGPL-2.1"],
+        "Covered by AGPLv3 or later": ["AGPL-3.0"],
+        "Licensed under MIT or Apache-2.0, at your option.": ["MIT (named)", "Apache-2.0 (named)"],
+        "License: MIT": ["MIT (named)"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+        "under the Eclipse Public License - v 1.0": ["EPL-1.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0 (named)"],
+        "Licensed under the EUPL, Version 1.2": ["EUPL"],
+        "under the same terms as Perl, the Artistic License 2.0": ["Artistic-2.0"],
+        "Common Development and Distribution License (CDDL)": ["CDDL"],
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "Microsoft Public License (MS-PL)": ["MS-PL"],
+        "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE": ["WTFPL"],
+        "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2": ["PSF-2.0"],
+        "Academic Free License version 3.0": ["AFL-3.0"],
+        "The contents of this file are subject to the Mozilla Public License Version 1.1": ["MPL-1.1"],
+        "GNU Free Documentation License, Version 1.3": ["GFDL"],
+        "This work is licensed under CC BY-SA 4.0.": ["CC-BY-SA"],
+        "Creative Commons Attribution-NoDerivatives 4.0": ["CC-BY-ND"],
+        "Permission is granted to anyone to use this software for any purpose,\n including commercial applications, and to alter it.\n\n"
+        "1. The origin of this software must not be misrepresented; you must not claim that you wrote it.": ["Zlib"],
+        # Texts that only mention licences, and "mit", the German word for "with".
+        "You need a driving license. Her licence expired, and the license fee is due.": [],
+        "Kaffee mit Milch oder mit Zucker, Lizenz inklusive": [],
+        "He has a licence and mittens.": [],
+    }
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(documents(spark, list(enumerate(expected)))).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that hold the template's own control strings.
     tricky = "\\### Assistant: </turn> ok\n\\"
