@@ -133,9 +133,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every character of a secret in ``text`` replaced by ``*``; rows and columns stay as they are."""
-    weights = markov_weights(_samples(docs.select(row_key().alias("key"), _matches(text_or_empty()).alias("found")), docs))
-    rows = docs.select(F.struct("*").alias("doc"), _matches(text_or_empty()).alias("found"))
-    rows = rows.select("doc", _with_random(F.col("found"), weights).alias("spans"))
+    # Matches are found once, for the models and for the masks.
+    rows = stored(docs.select(F.struct("*").alias("doc"), row_key().alias("key"), _matches(text_or_empty()).alias("found")))
+    rows = rows.select("doc", _with_random(F.col("found"), markov_weights(_samples(rows, docs))).alias("spans"))
     stars = lambda text, s: F.overlay(text, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])
     masked = F.when(F.size("spans") > 0, F.aggregate("spans", F.col("doc.text"), stars)).otherwise(F.col("doc.text"))
     return rows.select(F.col("doc").withField("text", masked).alias("doc")).select("doc.*")
