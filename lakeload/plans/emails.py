@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.text import email_domain, email_like, is_blank, normalise_lower
+from lakeload.operators.skew import lookup_join
 from lakeload.plans import tables as T
+from lakeload.plans.matching import PLACEHOLDER_CONSTITUENT
 
 NK = "EmailAddressNK"
 
@@ -158,3 +160,43 @@ LATERAL (SELECT CASE pos WHEN 1 THEN c_null WHEN 2 THEN c_blank WHEN 3 THEN c_ed
                          WHEN 5 THEN c_at WHEN 6 THEN c_shaped WHEN 7 THEN c_not WHEN 8 THEN c_long
                          ELSE c_ascii END AS row_count)
 """
+
+
+# Stands for a missing address on many records.
+NO_EMAIL = "noemail@unknown.invalid"
+# Statuses that forbid mailing, lower case.
+BLOCKING = ("unsubscribed", "bounced")
+
+
+def campaign_list(emails: DataFrame, constituents: DataFrame) -> DataFrame:
+    """One row per address that may be mailed, with the first of the constituents behind it.
+
+    An opt-out or a bounce on any record removes the address, however it is spelled there.
+    """
+    address = F.replace(normalise_lower("EmailAddressNK"), F.lit(" at "), F.lit("@"))
+    blocked = F.coalesce(normalise_lower("EmailStatus").isin(*BLOCKING), F.lit(False))
+    rows = emails.select(address.alias("email_address"), "ConstituentSK", blocked.alias("blocked"))
+    rows = rows.where(F.col("email_address").rlike(r"^[^@\s]+@[^@\s]+$") & (F.col("email_address") != NO_EMAIL))
+    known = constituents.where(F.col("ConstituentSK") != PLACEHOLDER_CONSTITUENT).select("ConstituentSK", F.struct("ConstituentSK", "FullName").alias("person"))
+    people = lookup_join(rows, known, "ConstituentSK", "left").groupBy("email_address").agg(
+        F.max("blocked").alias("blocked"), F.min("person").alias("person"), F.count_distinct("person.ConstituentSK").alias("constituent_count")
+    )
+    return people.where("NOT blocked").select("email_address", "person.ConstituentSK", "person.FullName", "constituent_count")
+
+
+def email_campaign_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The addresses that an email campaign may use."""
+    return campaign_list(T.read(spark, source_dir, T.EMAILS), T.read(spark, source_dir, T.CONSTITUENTS))
+
+
+EMAIL_CAMPAIGN_LIST_SQL = r"""
+WITH e AS (
+  SELECT replace(lower(regexp_replace(EmailAddressNK, '^\s+|\s+$', '', 'g')), ' at ', '@') AS email_address, ConstituentSK AS k,
+    coalesce(lower(trim(EmailStatus)) IN ('unsubscribed', 'bounced'), false) AS blocked
+  FROM dim_email_address)
+SELECT email_address, min(c.ConstituentSK) AS ConstituentSK, arg_min(struct_pack(n := c.FullName), c.ConstituentSK).n AS FullName,
+  count(DISTINCT c.ConstituentSK) AS constituent_count
+FROM e LEFT JOIN dim_constituent c ON c.ConstituentSK = e.k AND e.k <> 1
+WHERE regexp_full_match(email_address, '[^@\s]+@[^@\s]+') AND email_address <> 'noemail@unknown.invalid'
+GROUP BY email_address HAVING NOT bool_or(blocked)
+"""

@@ -232,8 +232,8 @@ MASKED_SNAPSHOT_PII_SCAN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS TableName, '{col}' AS column_name, count({col}) AS value_count, "
     f"count(*) FILTER (WHERE {_EMAIL_SHAPE_SQL.format(c=col)}) AS email_like_count FROM {source}"
     for table, source, col in (
-        ("DataWarehouse.DimSource", "dim_source", "SourceName"),
-        ("DataWarehouse.DimSource", "dim_source", "SourceSystemCode"),
+        (S.SOURCE.table_name, "dim_source", "SourceName"),
+        (S.SOURCE.table_name, "dim_source", "SourceSystemCode"),
         ("Model.DimEmailAddress", "dim_email_address", "Segment"),
         ("Model.DimEmailAddress", "dim_email_address", "EmailStatus"),
         ("Model.DimConstituentAggDemographic", "dim_constituent_demographic", "IncomeIqPlusDisplay"),

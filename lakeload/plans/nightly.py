@@ -178,14 +178,14 @@ def split_table_scan(
     return source.read(spark, S.CONSTITUENT_ADDRESS.source, split)
 
 
-WAREHOUSE_JOB_SUMMARY_SQL = """
-SELECT 'DataWarehouse.DimSource' AS TableName, 'glue-job-datawarehouse-dim-migration' AS JobName,
+WAREHOUSE_JOB_SUMMARY_SQL = f"""
+SELECT '{S.SOURCE.table_name}' AS TableName, '{S.WAREHOUSE_SOURCE_JOB}' AS JobName,
        (SELECT count(*) FROM dim_source) AS row_count
-UNION ALL SELECT 'Model.DimEmailAddress', 'datawarehouse-dim-migration', (SELECT count(*) FROM dim_email_address)
-UNION ALL SELECT 'Model.DimConstituentAggDemographic', 'datawarehouse-dim-migration',
+UNION ALL SELECT 'Model.DimEmailAddress', '{S.WAREHOUSE_DIM_JOB}', (SELECT count(*) FROM dim_email_address)
+UNION ALL SELECT 'Model.DimConstituentAggDemographic', '{S.WAREHOUSE_DIM_JOB}',
                  (SELECT count(*) FROM dim_constituent_demographic)
-UNION ALL SELECT 'Model.DimAddress', 'datawarehouse-dim-migration', (SELECT count(*) FROM dim_address)
-UNION ALL SELECT 'Model.FactConstituentAddress', 'datawarehouse-dim-migration',
+UNION ALL SELECT 'Model.DimAddress', '{S.WAREHOUSE_DIM_JOB}', (SELECT count(*) FROM dim_address)
+UNION ALL SELECT 'Model.FactConstituentAddress', '{S.WAREHOUSE_DIM_JOB}',
                  (SELECT count(*) FROM fact_constituent_address)
 UNION ALL SELECT 'Model.DimConstituent', 'glue-job-dimconstituent-data-migration', (SELECT count(*) FROM dim_constituent)
 """
@@ -206,54 +206,54 @@ FROM fact_constituent_address
 
 # What each load writes, apart from the run timestamp (which a caller chooses):
 # the kept columns in order, mask tokens in place, and the two audit labels.
-LOAD_SOURCE_SQL = """
+LOAD_SOURCE_SQL = f"""
 SELECT SourceSK, SourceName, SourceSystemCode, IsActive, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate,
-       'glue-job-datawarehouse-dim-migration' AS JobName, 'DataWarehouse.DimSource' AS TableName
+       '{S.WAREHOUSE_SOURCE_JOB}' AS JobName, '{S.SOURCE.table_name}' AS TableName
 FROM dim_source
 """
 
-LOAD_EMAIL_MASKED_SQL = """
+LOAD_EMAIL_MASKED_SQL = f"""
 SELECT EmailAddressSK, 'masked' AS EmailAddressNK, 'masked' AS ProspectID, 'masked' AS CEREmailID,
        ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate,
-       'datawarehouse-dim-migration' AS JobName, 'Model.DimEmailAddress' AS TableName
+       '{S.WAREHOUSE_DIM_JOB}' AS JobName, 'Model.DimEmailAddress' AS TableName
 FROM dim_email_address
 """
 
-LOAD_EMAIL_CLEAR_SQL = """
+LOAD_EMAIL_CLEAR_SQL = f"""
 SELECT EmailAddressSK, EmailAddressNK, ProspectID, CEREmailID,
        ConstituentSK, SourceSK, Segment, EmailStatus, maxrowversion, ETLModifiedDate::TIMESTAMP AS ETLModifiedDate,
-       'datawarehouse-dim-migration' AS JobName, 'Model.DimEmailAddress' AS TableName
+       '{S.WAREHOUSE_DIM_JOB}' AS JobName, 'Model.DimEmailAddress' AS TableName
 FROM dim_email_address
 """
 
-LOAD_DEMOGRAPHIC_MASKED_SQL = """
+LOAD_DEMOGRAPHIC_MASKED_SQL = f"""
 SELECT Age, ChildrenInterestsIndicator, 'masked' AS Education, 'masked' AS EthnicCode, 'masked' AS EthnicGroup,
        EthnicIq, 'masked' AS EthnicIqZip4, 'masked' AS GrandChildrenIndicator, HomeToIncomeRatio,
        HomeToIncomeRatioZip4, IncomeChangeIn12Month, IncomeIqPlus, IncomeIqPlusDisplay, IncomeIqPlusDisplayZip4,
        IncomeIqPlusRatio, IncomeIqPlusRatioZip4, IncomeIqPlusZip4, 'masked' AS LanguageCode, 'masked' AS Marital,
        'masked' AS SpendexEducation, SpendexEducationZip4,
-       'datawarehouse-dim-migration' AS JobName, 'Model.DimConstituentAggDemographic' AS TableName
+       '{S.WAREHOUSE_DIM_JOB}' AS JobName, 'Model.DimConstituentAggDemographic' AS TableName
 FROM dim_constituent_demographic
 """
 
-LOAD_DEMOGRAPHIC_CLEAR_SQL = """
+LOAD_DEMOGRAPHIC_CLEAR_SQL = f"""
 SELECT Age, ChildrenInterestsIndicator, Education, EthnicCode, EthnicGroup, EthnicIq, EthnicIqZip4,
        GrandChildrenIndicator, HomeToIncomeRatio, HomeToIncomeRatioZip4, IncomeChangeIn12Month, IncomeIqPlus,
        IncomeIqPlusDisplay, IncomeIqPlusDisplayZip4, IncomeIqPlusRatio, IncomeIqPlusRatioZip4, IncomeIqPlusZip4,
        LanguageCode, Marital, SpendexEducation, SpendexEducationZip4,
-       'datawarehouse-dim-migration' AS JobName, 'Model.DimConstituentAggDemographic' AS TableName
+       '{S.WAREHOUSE_DIM_JOB}' AS JobName, 'Model.DimConstituentAggDemographic' AS TableName
 FROM dim_constituent_demographic
 """
 
-LOAD_ADDRESS_SQL = """
+LOAD_ADDRESS_SQL = f"""
 SELECT AddressSK, CityName, PostalCode, PostalCodeExtension, CountryCode, CountryDescription,
-       'datawarehouse-dim-migration' AS JobName, 'Model.DimAddress' AS TableName
+       '{S.WAREHOUSE_DIM_JOB}' AS JobName, 'Model.DimAddress' AS TableName
 FROM dim_address
 """
 
-LOAD_CONSTITUENT_ADDRESS_SQL = """
+LOAD_CONSTITUENT_ADDRESS_SQL = f"""
 SELECT ConstituentSK, AddressSK, ConstituentAddressPreferredIndicator,
-       'datawarehouse-dim-migration' AS JobName, 'Model.FactConstituentAddress' AS TableName
+       '{S.WAREHOUSE_DIM_JOB}' AS JobName, 'Model.FactConstituentAddress' AS TableName
 FROM fact_constituent_address
 """
 
@@ -292,9 +292,9 @@ FROM dim_prospect_demographic
 
 # Expected results: every column the eight loads keep, mask or drop, looked up in the
 # source schemas without regard to case; a missing keep or mask column blocks.
-SOURCE_SCHEMA_PREFLIGHT_SQL = """
+SOURCE_SCHEMA_PREFLIGHT_SQL = f"""
 WITH named(TableName, source, column_name, role) AS (VALUES
-    ('DataWarehouse.DimSource', 'dim_source', 'maxrowversion', 'drop'),
+    ('{S.SOURCE.table_name}', 'dim_source', 'maxrowversion', 'drop'),
     ('Model.DimEmailAddress', 'dim_email_address', 'EmailAddressNK', 'mask'),
     ('Model.DimEmailAddress', 'dim_email_address', 'ProspectID', 'mask'),
     ('Model.DimEmailAddress', 'dim_email_address', 'CEREmailID', 'mask'),

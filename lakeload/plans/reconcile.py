@@ -74,10 +74,10 @@ def load_reconciliation(spark: SparkSession, source_dir: str, root: str | None =
 
 
 # Expected results: every snapshot holds exactly its source's rows.
-LOAD_RECONCILIATION_SQL = """
+LOAD_RECONCILIATION_SQL = f"""
 SELECT TableName, n AS source_rows, n AS lake_rows, true AS fingerprint_match, true AS reconciled
 FROM (
-    SELECT 1 AS pos, 'DataWarehouse.DimSource' AS TableName, count(*) AS n FROM dim_source
+    SELECT 1 AS pos, '{S.SOURCE.table_name}' AS TableName, count(*) AS n FROM dim_source
     UNION ALL SELECT 2, 'Model.DimEmailAddress', count(*) FROM dim_email_address
     UNION ALL SELECT 3, 'Model.DimConstituentAggDemographic', count(*) FROM dim_constituent_demographic
     UNION ALL SELECT 4, 'Model.DimAddress', count(*) FROM dim_address

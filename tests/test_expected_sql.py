@@ -70,6 +70,7 @@ CASES = {
         mask_audits.masked_clear_snapshot_agreement,
         mask_audits.MASKED_CLEAR_SNAPSHOT_AGREEMENT_SQL,
     ),
+    "email_campaign_list": (emails.email_campaign_list, emails.EMAIL_CAMPAIGN_LIST_SQL),
     "bridge_repair_load": (repair.bridge_repair_load, repair.BRIDGE_REPAIR_LOAD_SQL),
     "constituent_duplicate_candidates": (
         duplicates.constituent_duplicate_candidates,

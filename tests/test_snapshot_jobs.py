@@ -1,5 +1,6 @@
 """Refreshing, repairing, auditing and erasing from a lake, worked out by hand on small made-up tables."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,8 @@ from lakeload.operators.sink import read_snapshot, snapshot_exists, write_snapsh
 from lakeload.plans import specs as S
 from lakeload.plans import tables as T
 from lakeload.plans.erasure import erased_constituents, without_people
+from lakeload.plans.guarded import guarded_refresh
+from lakeload.plans.history import update_address_history
 from lakeload.plans.incremental import refresh_emails
 from lakeload.plans.lake_audit import audit_masks
 from lakeload.plans.loads import load_table, read_table_snapshot
@@ -113,3 +116,27 @@ def test_pairs_of_attributes(spark):
     got = {tuple(r) for r in pair_uniqueness(rows, ["x", "y", "z"]).collect()}
     assert got == {("x", "y", 3, 2, 2), ("x", "z", 3, 2, 2), ("y", "z", 3, 2, 2)}
     assert {tuple(r)[2:] for r in pair_uniqueness(rows.limit(0), ["x", "y", "z"]).collect()} == {(0, 0, 0)}
+
+
+def test_guard_holds_back_broken_sources(spark, lake):
+    names = lambda rows: FrameSource({T.PROSPECTS: spark.createDataFrame(rows, "ProspectSK bigint, IndividualFirstName string, IndividualLastName string")})
+    run = lambda rows: tuple(guarded_refresh(spark, names(rows), lake, [S.PROSPECT]).first())[1:]
+    kept = lambda: read_table_snapshot(spark, lake, S.PROSPECT).count()
+    assert run([(i, "", "Lee") for i in range(4)]) == (0, 4, 0, True)
+    assert run([(1, "", "Lee")]) == (4, 1, 0, False) and kept() == 4
+    assert run([(i, None, "Lee") for i in range(9)]) == (4, 9, 1, False) and kept() == 4
+    assert run([(1, "", "Lee"), (2, None, None)]) == (4, 2, 0, True) and kept() == 2
+
+
+def test_address_versions_follow_the_nights(spark, lake):
+    schema = "AddressSK bigint, CityName string, PostalCode string, PostalCodeExtension string, CountryCode string, CountryDescription string, StreetLine string"
+    night = lambda day, rows: {
+        (r["AddressSK"], r["CityName"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
+        for r in update_address_history(spark, spark.createDataFrame([(k, c, None, None, None, None, "s") for k, c in rows], schema), lake, dt.date(2024, 1, day)).collect()
+    }
+    first = {(1, "Ulm", 1, None), (2, None, 1, None), (3, "Bonn", 1, None)}
+    assert night(1, [(1, "Ulm"), (2, None), (3, "Bonn")]) == night(1, [(1, "Ulm"), (2, None), (3, "Bonn")]) == first
+    second = {(1, "Ulm", 1, 2), (1, "ulm", 2, None), (2, None, 1, None), (3, "Bonn", 1, 2)}
+    assert night(2, [(1, "ulm"), (2, None)]) == second
+    third = {(1, "Ulm", 1, 2), (1, "ulm", 2, 3), (1, "Ulm", 3, None), (2, None, 1, None), (3, "Bonn", 1, 2), (3, "Bonn", 3, None)}
+    assert night(3, [(1, "Ulm"), (2, None), (3, "Bonn")]) == night(3, [(1, "Ulm"), (2, None), (3, "Bonn")]) == third
