@@ -37,7 +37,24 @@ JOBS = {"warehouse": specs.WAREHOUSE, "prospect": specs.PROSPECTS}
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query that can be run by name."""
-    from lakeload.plans import addresses, bridge, constituents, emails, households, mask_audits, matching, nightly, profiling, prospects, reconcile, steps
+    from lakeload.plans import (
+        addresses,
+        bridge,
+        constituents,
+        duplicates,
+        emails,
+        households,
+        mask_audits,
+        matching,
+        nightly,
+        profiling,
+        prospects,
+        reconcile,
+        reidentification,
+        repair,
+        solicitation,
+        steps,
+    )
 
     return {
         "keep_columns": steps.keep_columns,
@@ -104,6 +121,11 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "demographic_value_frequencies": profiling.demographic_value_frequencies,
         "source_modified_dates": profiling.source_modified_dates,
         "load_reconciliation": reconcile.load_reconciliation,
+        "email_campaign_list": emails.email_campaign_list,
+        "bridge_repair_load": repair.bridge_repair_load,
+        "constituent_duplicate_candidates": duplicates.constituent_duplicate_candidates,
+        "masked_demographic_reidentification": reidentification.masked_demographic_reidentification,
+        "prospect_solicitation_list": solicitation.prospect_solicitation_list,
     }
 
 
@@ -143,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--pieces", type=int, help="key ranges per table read")
     job.add_argument("--run-ts", help="run timestamp, ISO 8601 (default: now)")
     job.add_argument("--max-records-per-file", type=int)
+    job.add_argument("--staged", action="store_true", help="write each table beside its snapshot first, so that a failure keeps the old one")
 
     query = sub.add_parser("query", help="run one analytic query and write its result")
     query.add_argument("name")
@@ -167,6 +190,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             run_ts,
             max_records_per_file=args.max_records_per_file,
             pieces=args.pieces,
+            staged=args.staged,
         )
         for row in summary.collect():
             print(f"{row['TableName']}\t{row['JobName']}\t{row['row_count']}")
