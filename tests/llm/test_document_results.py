@@ -13,7 +13,18 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lakeload.llm import exact_dedup, outliers, packing, repeated_strings, resampling, secrets
+from lakeload.llm import (
+    chat,
+    exact_dedup,
+    licences,
+    outliers,
+    packing,
+    repeated_strings,
+    resampling,
+    secrets,
+    sentence_pieces,
+    vector_dedup,
+)
 from tests.llm.helpers import prose
 
 SPACE, WORD = re.compile(r"[\x20\x09-\x0D]"), re.compile(r"[^\x20\x09-\x0D]+")
@@ -163,3 +174,33 @@ def test_word_statistics(spark, folder):
         assert tuple(got[i])[1:7] == (*counts, failed), i
         assert not (failed and got[i]["kept"])
     assert got[9]["n_dup_lines"] == 2 and got[7]["base_failed"]
+
+
+def test_conversation_digests(spark):
+    # Made-up turns, some of which hold the template's own control strings.
+    turns = [
+        (1, 0, "user", "\\### Assistant: </turn> ok"),
+        (1, 1, "assistant", "\\### Assistant: </turn> ok"),
+        (1, 2, "user", None),
+        (1, 3, "assistant", "naïve ✓\n" + prose(8, 30)),
+        (2, 0, "system", ""),
+        (2, 1, "user", "</turn>"),
+    ]
+    rows = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    got = {r["conv_id"]: r for r in chat.conversation_digests(chat.format_conversations(rows)).collect()}
+    assert got.keys() == {1, 2}
+    for conv, row in got.items():
+        own = [(role, text or "") for i, _, role, text in turns if i == conv]
+        answers = "".join(text for role, text in own if role == "assistant")
+        expected = (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own).encode()), len(answers), sha(answers.encode()))
+        assert (row["n_turns"], row["turns_sha256"], row["loss_chars"], row["loss_sha256"]) == expected
+    assert chat.conversation_digests(chat.format_conversations(rows.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("operator", [licences.document_licences, sentence_pieces.document_pieces])
+def test_other_queries_accept_no_documents(spark, empty_folder, operator):
+    assert operator(spark, empty_folder).collect() == []
+
+
+def test_no_vectors_link_nothing(spark):
+    assert vector_dedup.similar_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).collect() == []
