@@ -5,8 +5,10 @@ signature defines one sorted order (one tree of the forest), in which similar
 documents tend to be neighbours with a long common prefix. Runs of neighbours that
 share a prefix form a *region*. The depth of the prefix adapts to the region: two
 hashes where documents are sparse, three where they are dense. What is still large
-at that depth is cut into blocks, and every pair of blocks is compared, so
-no candidate is dropped and no task holds a whole region.
+at that depth is cut into blocks, so that no task holds a whole region. Each block is compared
+with itself and with a few representatives of the region, which links most copies of a template.
+Only documents that are then still outside the region's largest component are compared with all
+of its blocks. No candidate is dropped, and the work grows in proportion to the number of copies.
 
 There are enough trees for the greater depth: of pairs that share exactly 75%, expected misses are
 0.005% at a depth of two hashes with 12 trees and at three with 18; the 19 trees used here miss
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import probably_in, smallest_reachable, stored, table
@@ -38,6 +40,9 @@ SPARSE_DEPTH, DENSE_DEPTH = 2, 3
 DENSE_REGION = 1024
 # A block of a dense region holds about this many shingles, with 512 added for each document.
 BLOCK_WEIGHT = 1 << 19
+# About this many documents of a region of several blocks are compared with all of them first.
+REPRESENTATIVES = 8
+GROUP = ["region", "block", "visitors"]
 _COLUMNS_AT_ONCE = 4096
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 32, (TREES * HASHES_PER_TREE, 1), np.uint32) | np.uint32(1)
@@ -64,29 +69,61 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """Candidates: ``(node, region_xor, region_size, low, high)``, one row per node and pair of blocks to compare."""
+    """Members of all regions: ``(node, weight, region, region_size, blocks, block)``.
+
+    Regions are named by hashes; should two share a name by chance, more documents are compared, never fewer.
+    """
     width = HASHES_PER_TREE * BYTES_PER_HASH
-    trees = [F.struct(F.lit(t).alias("tree"), F.substring("signature", t * width + 1, width).alias("order")) for t in range(TREES)]
-    rows = sets.select("node", "n_shingles", F.explode(F.array(*trees)).alias("t")).select("node", "n_shingles", "t.*")
-    rows = rows.withColumn("sparse", F.substring("order", 1, SPARSE_DEPTH * BYTES_PER_HASH))
-    rows = rows.withColumn("near", F.count(F.lit(1)).over(Window.partitionBy("tree", "sparse"))).where("near > 1")
-    dense = F.substring("order", 1, DENSE_DEPTH * BYTES_PER_HASH)
-    rows = rows.withColumn("prefix", F.when(F.col("near") <= DENSE_REGION, F.col("sparse")).otherwise(dense))
-    region = Window.partitionBy("tree", "sparse", "prefix")
-    weight = F.sum(F.col("n_shingles") + 512)
-    rows = rows.select(
-        "node",
-        F.count(F.lit(1)).over(region).alias("region_size"),
-        # Orders that bring the same documents together are compared once.
-        F.bit_xor(F.xxhash64("node")).over(region).alias("region_xor"),
-        F.floor((weight.over(region.orderBy("node")) - 1) / BLOCK_WEIGHT).alias("block"),
-        F.floor((weight.over(region) - 1) / BLOCK_WEIGHT).alias("last_block"),
-    )
-    rows = rows.where("region_size > 1").distinct()
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), "last_block"))
-    return rows.select("node", "region_xor", "region_size", "block", other.alias("other")).select(
-        "node", "region_xor", "region_size", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+
+    def prefix(tree: int, depth: int) -> Column:
+        return F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, depth * BYTES_PER_HASH))
+
+    trees = [F.struct(prefix(t, SPARSE_DEPTH).alias("sparse"), prefix(t, DENSE_DEPTH).alias("dense")) for t in range(TREES)]
+    rows = sets.select("node", (F.col("n_shingles") + 512).alias("weight"), F.explode(F.array(*trees)).alias("t")).select("node", "weight", "t.*")
+    near = rows.groupBy("sparse").agg(F.count(F.lit(1)).alias("near")).where("near > 1")
+    adaptive = F.when(F.col("near") <= DENSE_REGION, F.col("sparse")).otherwise(F.col("dense"))
+    rows = stored(lookup_join(rows, near, "sparse").select("node", "weight", adaptive.alias("prefix")))
+    members = F.bit_xor(F.xxhash64("node"))
+    wholes = rows.groupBy("prefix").agg(
+        F.count(F.lit(1)).alias("region_size"), members.alias("members"), F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks")
     )
+    rows = lookup_join(rows, wholes.where("region_size > 1"), "prefix")
+    # Orders that bring the same documents together are compared once.
+    region = F.xxhash64("members", "region_size").alias("region")
+    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
+    return rows.select("node", "weight", region, "region_size", "blocks", block).distinct()
+
+
+def _numbers_below(n: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+
+
+def within_blocks(regions: DataFrame) -> DataFrame:
+    """First comparison: each block with itself and with a few representatives of its region.
+
+    Returns ``(node, region, block, visitors)``, one row per document and group that it is compared in.
+    """
+    represents = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit("representative")), "region_size") < REPRESENTATIVES)
+    blocks = F.when(represents, _numbers_below("blocks")).otherwise(F.array("block"))
+    return regions.select("node", "region", F.explode(blocks).alias("block"), F.lit(-1).cast("bigint").alias("visitors"))
+
+
+def across_blocks(regions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Second comparison, for regions of several blocks, given the components (``node``, ``component``) found so far.
+
+    Most members of a dense region are in one component by now and need no comparison with each other.
+    All others visit every block. Returns rows like :func:`within_blocks`.
+    """
+    large = regions.where("blocks > 1").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    weights = large.groupBy("region", "component").agg(F.sum("weight").alias("weight"))
+    main = weights.groupBy("region").agg(F.max_by("component", F.struct("weight", "component")).alias("main"))
+    large = lookup_join(large, main, "region").withColumn("visits", F.col("component") != F.col("main"))
+    visiting = large.where("visits").groupBy("region").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("parts"))
+    large = lookup_join(large, visiting, "region")
+    hosts = large.select("node", "region", "block", F.explode(_numbers_below("parts")).alias("visitors"))
+    part = F.pmod(F.xxhash64("node"), "parts").alias("visitors")
+    visitors = large.where("visits").select("node", "region", F.explode(_numbers_below("blocks")).alias("block"), part)
+    return hosts.unionByName(visitors).distinct()
 
 
 def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -120,7 +157,7 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pylist([{"src": a, "dst": b} for a, b in pairs], pa.schema([("src", pa.int64()), ("dst", pa.int64())]))
 
     for batch in batches:
-        keys = zip(*(batch.column(c).to_pylist() for c in ("region_xor", "region_size", "low", "high")), strict=True)
+        keys = zip(*(batch.column(c).to_pylist() for c in GROUP), strict=True)
         rows = zip(keys, batch.column("node").to_pylist(), shingle_sets(batch.column("text").to_pylist()), strict=True)
         for key, node, shingles in rows:
             if key != group:
@@ -133,6 +170,16 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links()
 
 
+def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the full shingle sets of the documents that meet in each group."""
+    together = groups.join(probably_in(texts, "node", groups), "node").repartition(*GROUP).sortWithinPartitions(*GROUP)
+    return together.select(*GROUP, "node", "text").mapInArrow(_link, "src bigint, dst bigint")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("src != dst")).select("node", "component")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of documents that share at least 75% of the union of their shingle sets.
 
@@ -156,13 +203,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     regions = stored(_regions(sets))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").where("doc_id IS NOT NULL")
-    group = ["region_xor", "region_size", "low", "high"]
-    compared = regions.join(probably_in(texts, "node", regions), "node").repartition(*group).sortWithinPartitions(*group)
-    similar = compared.select(*group, "node", "text").mapInArrow(_link, "src bigint, dst bigint")
+    labels = _components(copies.unionByName(_links(within_blocks(regions), texts)))
+    apart = stored(across_blocks(regions, labels))
+    if not apart.isEmpty():
+        known = labels.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        labels = _components(known.unionByName(_links(apart, texts)))
 
-    labels = connected_components(copies.unionByName(similar).where("src != dst")).select(F.col("node").alias("doc_id"), "component")
     component = F.coalesce("component", "doc_id")
-    return signed.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
+    return signed.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from lakeload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, pack_filter, unpack_filter
-from lakeload.llm.near_dedup import DENSE_DEPTH, MIN_PERCENT_SHARED, TREES, drop_near_duplicates, near_duplicates
+from lakeload.llm.near_dedup import BLOCK_WEIGHT, DENSE_DEPTH, MIN_PERCENT_SHARED, TREES, across_blocks, drop_near_duplicates, near_duplicates, within_blocks
 from lakeload.llm.repeated_strings import CROWD, STRING_BYTES, _repeated_runs, packed_hashes, texts_without_repeats
 from lakeload.llm.vector_dedup import similar_vectors
 from tests.llm.helpers import components, documents, prose
@@ -71,6 +71,45 @@ def test_dense_regions_miss_very_few_pairs():
     assert (1 - (MIN_PERCENT_SHARED / 100) ** DENSE_DEPTH) ** TREES < 5e-5
 
 
+def template_copies(n):
+    """Texts of one template with a word of their own each, and two pairs that share little more than its beginning."""
+    template = prose(50, 60)
+    rows = [(i, f"{template} own{i}") for i in range(n)]
+    for at, seed in ((n // 3, 51), (n // 2, 52)):
+        tail = prose(seed, 40)
+        rows[at], rows[at + 1] = ((at + k, f"{' '.join(template.split()[:45])} {tail} own{k}") for k in (0, 1))
+    return rows
+
+
+def test_near_copies_in_thousands_are_compared_in_proportion(spark):
+    compared = {}
+    for n in (3000, 6000):
+        rows = template_copies(n)
+        got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, rows)).collect()}
+        expected = dict.fromkeys(range(n), 0) | {at + k: at for at in (n // 3, n // 2) for k in (0, 1)}
+        assert got == expected
+
+        # One region of all copies, in which the two pairs are found to be apart.
+        blocks = n // 1000
+        regions = spark.range(n).selectExpr("id node", "570L weight", "1L region", f"{n}L region_size", f"{blocks}L blocks", f"pmod(xxhash64(id), {blocks}L) block")
+        labels = spark.createDataFrame(list(expected.items()), "node bigint, component bigint")
+        groups = within_blocks(regions).unionByName(across_blocks(regions, labels)).groupBy("block", "visitors").count()
+        compared[n] = sum(r["count"] ** 2 for r in groups.collect())
+    assert compared[6000] < 2.2 * compared[3000]
+
+
+def test_outsiders_of_a_dense_region_meet_all_of_its_members(spark):
+    n, blocks = 400, 5
+    regions = spark.range(n).selectExpr("id node", f"{BLOCK_WEIGHT // 80}L weight", "1L region", f"{n}L region_size", f"{blocks}L blocks", f"pmod(xxhash64(id), {blocks}L) block")
+    labels = spark.range(n).selectExpr("id node", "IF(id % 3 = 0, id, 1) component")
+    groups = {}
+    for r in across_blocks(regions, labels).collect():
+        groups.setdefault((r["block"], r["visitors"]), set()).add(r["node"])
+    assert len(groups) > blocks
+    for outsider in range(0, n, 3):
+        assert set().union(*(g for g in groups.values() if outsider in g)) == set(range(n))
+
+
 def without_repeated_strings(rows):
     """Sorted remains of the texts that lose something, from a table of all strings."""
     data = {i: (t or "").encode() for i, t in rows}
