@@ -16,11 +16,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import smallest_reachable, stored, table
 from lakeload.operators.components import connected_components
+from lakeload.operators.skew import lookup_join
 
 MIN_COSINE = 0.98
 BLOCKS = 4
@@ -147,8 +148,10 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     rows = stored(vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", "label").withColumn("row", F.monotonically_increasing_id()))
     usable = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL")
     spread = usable.mapInArrow(_spread, "cell string, block int, home boolean, row bigint, vec_id bigint, vector binary")
-    last = F.floor((F.count(F.lit(1)).over(Window.partitionBy("cell")) - 1) / CELL_PART)
-    parts = spread.withColumn("last", last).withColumn("part", F.pmod(F.xxhash64("row"), F.col("last") + 1))
+    # Counted apart from the vectors, so that a crowded cell never meets in one task.
+    sizes = spread.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    lasts = sizes.select("cell", F.floor((F.col("size") - 1) / CELL_PART).alias("last"))
+    parts = lookup_join(spread, lasts, "cell").withColumn("part", F.pmod(F.xxhash64("row"), F.col("last") + 1))
     pairs = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
     pairs = pairs.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("last", "other")
     group = ["cell", "low", "high"]

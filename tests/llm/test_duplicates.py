@@ -9,7 +9,7 @@ import pyarrow as pa
 from lakeload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, pack_filter, unpack_filter
 from lakeload.llm.near_dedup import BLOCK_WEIGHT, DENSE_DEPTH, MIN_PERCENT_SHARED, TREES, across_blocks, drop_near_duplicates, near_duplicates, within_blocks
 from lakeload.llm.repeated_strings import CROWD, STRING_BYTES, _repeated_runs, packed_hashes, texts_without_repeats
-from lakeload.llm.vector_dedup import similar_vectors
+from lakeload.llm.vector_dedup import CELL_PART, similar_vectors
 from tests.llm.helpers import components, documents, prose
 
 
@@ -163,3 +163,11 @@ def test_similar_vectors_match_all_pairs(spark):
     assert links
     for r in similar_vectors(vectors).collect():
         assert (r["n_links"], r["component_id"]) == (sum(a == r["vec_id"] for a, _ in links), expected[r["vec_id"]])
+
+
+def test_vectors_of_a_crowded_cell_count_all_their_links(spark):
+    n = CELL_PART + 300
+    rows = [(i, [1.0, 0.5, i * 1e-6, 0.25], 1) for i in range(n)] + [(n, [-1.0, 0.5, 0.0, 0.25], 1), (n + 1, [1.0, 0.5, 0.0, 0.25], 2)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(vectors).collect()}
+    assert got == dict.fromkeys(range(n), (n - 1, 0)) | {i: (0, i) for i in (n, n + 1)}
