@@ -44,6 +44,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         duplicates,
         emails,
         households,
+        joinable,
         mask_audits,
         matching,
         nightly,
@@ -125,6 +126,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "bridge_repair_load": repair.bridge_repair_load,
         "constituent_duplicate_candidates": duplicates.constituent_duplicate_candidates,
         "masked_demographic_reidentification": reidentification.masked_demographic_reidentification,
+        "joinable_masked_load": joinable.joinable_masked_load,
         "prospect_solicitation_list": solicitation.prospect_solicitation_list,
     }
 

@@ -9,6 +9,7 @@ from lakeload.plans import (
     duplicates,
     emails,
     households,
+    joinable,
     mask_audits,
     nightly,
     profiling,
@@ -80,6 +81,7 @@ CASES = {
         reidentification.masked_demographic_reidentification,
         reidentification.MASKED_DEMOGRAPHIC_REIDENTIFICATION_SQL,
     ),
+    "joinable_masked_load": (joinable.joinable_masked_load, joinable.JOINABLE_MASKED_LOAD_SQL),
     "load_reconciliation": (reconcile.load_reconciliation, reconcile.LOAD_RECONCILIATION_SQL),
     "warehouse_full_load_masked": (nightly.warehouse_full_load_masked, nightly.WAREHOUSE_JOB_SUMMARY_SQL),
     "prospect_full_load_clear": (nightly.prospect_full_load_clear, nightly.PROSPECT_JOB_SUMMARY_SQL),
