@@ -1,42 +1,58 @@
 """Packing documents into training sequences of a fixed length with little padding.
 
-Lengths are counted in a histogram of a few hundred bins, whatever the size of the corpus.
+Pieces are dealt at random into batches of about two thousand sequences, however large the corpus is.
+A batch is packed by one task, and nothing about it leaves that task. Its lengths are counted in a histogram.
 All combinations of up to three bins that fill a sequence are enumerated, and
 non-negative least squares finds how often to repeat each so that together they use up
 the histogram. The repeats are rounded down to what is there, and the lengths left over
-are packed greedily, each into the fullest sequence with room for it. The plan is a short
-table; every piece finds its place in it by its rank among the pieces of its bin. Ranks are
-counted while the pieces are written, so their ids move only once, to their sequence.
+are packed greedily, each into the fullest sequence with room for it. Every piece finds its
+place in this plan by its rank among the pieces of its bin. Token ids are shuffled once.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.llm.common import stored, table
-from lakeload.llm.tokens import piece_encoder, piece_schema
+from lakeload.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
 BINS = 256
+# Sequences in a batch: enough for well-filled ones, few enough for one task's memory (32 MB of token ids).
+BATCH_SEQUENCES = 2048
 _SOLVER_STEPS = 1500
 
 
-def fitted_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative ``x`` that minimises ``|combinations.T @ x - histogram|``, by accelerated projected gradients."""
-    step = 1 / np.linalg.norm(combinations, 2) ** 2
-    x = ahead = np.zeros(len(combinations))
+@cache
+def combinations(room: int) -> tuple[np.ndarray, float]:
+    """All ways to fill ``room`` units with up to three pieces, and the largest step at which their fit converges.
+
+    Units 0 stand for "no piece", so pairs and single pieces are triples too.
+    """
+    triples = np.array([(a, b, room - a - b) for a in range(room // 3 + 1) for b in range(a, (room - a) // 2 + 1)])
+    fills = np.zeros((len(triples), room + 1))
+    np.add.at(fills, (np.repeat(np.arange(len(triples)), 3), triples.ravel()), 1)
+    return triples, 1 / np.linalg.norm(fills[:, 1:].T @ fills[:, 1:], 2)
+
+
+def fitted_repeats(histogram: np.ndarray) -> np.ndarray:
+    """How often to repeat each of the combinations: non-negative least squares against ``histogram``, by accelerated projected gradients."""
+    triples, step = combinations(len(histogram))
+    wanted = np.concatenate([[0], histogram])
+    x = ahead = np.zeros(len(triples))
     momentum = 1.0
     for _ in range(_SOLVER_STEPS):
-        new = np.maximum(ahead - step * (combinations @ (ahead @ combinations - histogram)), 0)
+        excess = np.bincount(triples.ravel(), np.repeat(ahead, 3), len(wanted)) - wanted
+        excess[0] = 0
+        new = np.maximum(ahead - step * excess[triples].sum(axis=1), 0)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead = new + (momentum - 1) / following * (new - x)
         x, momentum = new, following
@@ -49,16 +65,13 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     The work depends on the number of bins, not on how many pieces they count.
     """
     room, left = len(histogram), histogram.astype(np.int64).copy()
-    triples = [(a, b, room - a - b) for a in range(room // 3 + 1) for b in range(a, (room - a) // 2 + 1)]
-    # Units 0 stand for "no piece", so pairs and single pieces are triples too.
-    fills = np.zeros((len(triples), room + 1))
-    np.add.at(fills, (np.repeat(np.arange(len(triples)), 3), np.ravel(triples)), 1)
-    repeats = np.floor(fitted_repeats(fills[:, 1:], left.astype(float)) + 0.5).astype(np.int64)
+    triples, _ = combinations(room)
+    repeats = np.floor(fitted_repeats(left) + 0.5).astype(np.int64)
     plan = []
     for i in np.argsort(-repeats, kind="stable"):
         if not repeats[i]:
             break
-        need = Counter(units - 1 for units in triples[i] if units)
+        need = Counter(units - 1 for units in triples[i].tolist() if units)
         times = min(int(repeats[i]), *(int(left[b]) // n for b, n in need.items()))
         if times:
             plan.append((tuple(need.elements()), times))
@@ -96,70 +109,47 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     return {b: np.array(r, np.int64) for b, r in runs.items()}
 
 
-_RANKS = "_bin int, _task int, _rank bigint"
-
-
-def _ranker(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds the bin of each piece, the number of its task and its rank among the task's pieces of that bin."""
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(BINS, np.int64)
-        for batch in batches:
-            b = -(-batch.column("length").to_numpy().astype(np.int64) * BINS // window) - 1
-            order = np.argsort(b, kind="stable")
-            ranks = np.empty(len(b), np.int64)
-            ranks[order] = np.arange(len(b)) - np.searchsorted(b[order], b[order])
-            ranks += seen[b]
-            seen += np.bincount(b, minlength=BINS)
-            added = [pa.array(b.astype(np.int32)), pa.array(np.full(len(b), task, np.int32)), pa.array(ranks)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "_bin", "_task", "_rank"])
-
-    return rank
+def pack_batch(pieces: pa.Table, window: int) -> pa.Table:
+    """The pieces in the order of their places, with ``sequence_id`` (from 0) and ``offset`` added."""
+    lengths = pieces.column("length").to_numpy().astype(np.int64)
+    bins = -(-lengths * BINS // window) - 1
+    by_bin = np.argsort(bins, kind="stable")
+    slots = _slots(plan_sequences(np.bincount(bins, minlength=BINS)))
+    sequence, place = np.empty(len(bins), np.int64), np.empty(len(bins), np.int64)
+    for own in np.split(by_bin, np.flatnonzero(np.diff(bins[by_bin])) + 1):
+        ranks, runs = np.arange(len(own)), slots[bins[own[0]]]
+        run = runs[np.searchsorted(runs[:, 0], ranks, side="right") - 1]
+        sequence[own], place[own] = run[:, 1] + ranks - run[:, 0], run[:, 2]
+    order = np.lexsort((place, sequence))
+    sequence, before = sequence[order], np.cumsum(lengths[order]) - lengths[order]
+    offset = before - before[np.searchsorted(sequence, sequence)]
+    return pieces.take(pa.array(order)).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
 
 def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``window``.
 
     Every row gets a place of its own, repeated rows too; offsets within a sequence start
-    at 0 without gaps. Other columns stay, but the names ``_bin``, ``_task``, ``_rank``,
-    ``_place`` are taken. The rows of a sequence follow one another. An empty table gives no rows.
+    at 0 without gaps. Other columns stay, but the names ``_deal`` and ``_batch`` are taken. The rows of
+    a sequence follow one another. An empty table gives no rows.
     """
-    return _placed(stored(pieces.mapInArrow(_ranker(window), StructType([*pieces.schema, *StructType.fromDDL(_RANKS)]))))
-
-
-def _placed(rows: DataFrame) -> DataFrame:
-    """Give stored rows with the columns of :func:`_ranker` their sequences and offsets."""
-    columns = rows.columns[:-3]
-    counted = rows.groupBy("_bin", "_task").count().toArrow()  # at most BINS rows for each task
-    bins, tasks, times = (counted[c].to_numpy() for c in ("_bin", "_task", "count"))
-    counts = np.zeros((BINS, tasks.max(initial=0) + 1), np.int64)
-    counts[bins, tasks] = times
-    ranks_before = counts.cumsum(axis=1) - counts
-    slots = _slots(plan_sequences(counts.sum(axis=1)))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            b, task, rank = (batch.column(c).to_numpy() for c in ("_bin", "_task", "_rank"))
-            rank = rank + ranks_before[b, task]
-            sequence, spot = np.empty(len(b), np.int64), np.empty(len(b), np.int64)
-            for one in np.unique(b):
-                own, runs = b == one, slots[one]
-                run = runs[np.searchsorted(runs[:, 0], rank[own], side="right") - 1]
-                sequence[own], spot[own] = run[:, 1] + rank[own] - run[:, 0], run[:, 2]
-            kept = [batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(spot)], names=[*columns, "sequence_id", "_place"])
-
-    schema = StructType([*rows.schema[:-3], *StructType.fromDDL("sequence_id bigint, _place bigint")])
-    before = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.mapInArrow(place, schema)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")).drop("_place")
+    # Rows are dealt by their position, so that repeated ones part. It is stored, since a task that runs again may see another.
+    dealt = stored(pieces.withColumn("_deal", F.xxhash64(F.monotonically_increasing_id())))
+    tokens = dealt.agg(F.sum("length")).first()[0] or 0
+    batches = -(-tokens // (BATCH_SEQUENCES * window)) or 1
+
+    def place(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
+        placed = pack_batch(batch.drop_columns(["_deal", "_batch"]), window)
+        ids = placed.column("sequence_id").to_numpy() * batches + key[0].as_py()
+        return placed.set_column(placed.schema.get_field_index("sequence_id"), "sequence_id", pa.array(ids))
+
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    return dealt.withColumn("_batch", F.pmod("_deal", F.lit(batches))).groupBy("_batch").applyInArrow(place, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, window: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of all documents with their token ids (see :func:`lakeload.llm.tokens.token_pieces`) and their places in training sequences."""
-    encode, rank = piece_encoder(tokenizer_path, window), _ranker(window)
-    # Both run in one worker process.
-    return _placed(stored(docs.select("doc_id", "text").mapInArrow(lambda batches: rank(encode(batches)), f"{piece_schema(docs)}, {_RANKS}")))
+    return pack(token_pieces(docs, tokenizer_path, window), window)
 
 
 def default_tokenizer() -> str:
