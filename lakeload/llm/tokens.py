@@ -2,7 +2,7 @@
 
 The vocabulary drops white space and never joins words, so a text's ids are those of
 its words in order. Most words of a corpus repeat. The words that are new in some texts go
-through the tokenizer together, with one of its special tokens between them to tell them apart.
+through the tokenizer together, with a sign between them that is a token of its own and in none of them.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from lakeload.llm.common import in_chunks
 
 END_OF_DOCUMENT = 2
 # Two generations of words are remembered, each of about this size.
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 96 << 20
 # What a remembered word takes besides its characters and ids.
 _BYTES_PER_WORD = 150
 _CHUNK_CHARACTERS = 1 << 20
+_MARK = "~"
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -34,8 +35,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark_id, mark = max(self.tokenizer.get_added_tokens_decoder().items())
-        self.mark = mark.content
+        (self.mark_id,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
@@ -44,15 +44,15 @@ class WordEncoder:
 
     def _remember(self, words: dict[str, bytes]) -> None:
         self.words.update(words)
-        self.size += sum(_BYTES_PER_WORD + len(w) + len(ids) for w, ids in words.items())
+        self.size += _BYTES_PER_WORD * len(words) + sum(map(len, words)) + sum(map(len, words.values()))
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if "<|" not in w]
-        ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        plain = [w for w in words if _MARK not in w and "<|" not in w]
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {_MARK} ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
         data, ends = ids.tobytes(), np.flatnonzero(ids == self.mark_id)
         places = zip(plain, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], strict=False)
         self._remember({w: data[4 * a : 4 * b] for w, a, b in places})
-        # These may hold a special token themselves.
+        # These hold the mark, or may hold a special token.
         self._remember({w: _packed(self.tokenizer.encode(w, add_special_tokens=False).ids) for w in words.difference(plain)})
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
