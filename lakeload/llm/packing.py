@@ -1,6 +1,6 @@
 """Packing documents into training sequences of a fixed length with little padding.
 
-Pieces are dealt at random into batches of about two thousand sequences, however large the corpus is.
+Pieces are dealt at random into batches of about a thousand sequences, however large the corpus is.
 A batch is packed by one task, and nothing about it leaves that task. Its lengths are counted in a histogram.
 All combinations of up to three bins that fill a sequence are enumerated, and
 non-negative least squares finds how often to repeat each so that together they use up
@@ -26,8 +26,8 @@ from lakeload.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
 BINS = 256
-# Sequences in a batch: enough for well-filled ones, few enough for one task's memory (32 MB of token ids).
-BATCH_SEQUENCES = 2048
+# Sequences in a batch: enough for well-filled ones, few enough for one task's memory (16 MB of token ids).
+BATCH_SEQUENCES = 1024
 _SOLVER_STEPS = 1500
 
 
@@ -139,6 +139,7 @@ def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
     batches = -(-tokens // (BATCH_SEQUENCES * window)) or 1
 
     def place(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the batch before
         placed = pack_batch(batch.drop_columns(["_deal", "_batch"]), window)
         ids = placed.column("sequence_id").to_numpy() * batches + key[0].as_py()
         return placed.set_column(placed.schema.get_field_index("sequence_id"), "sequence_id", pa.array(ids))
