@@ -1,37 +1,39 @@
-"""Near-duplicate embeddings by cosine similarity, found with a subspace pigeonhole join.
-
-For unit vectors a cosine is a squared distance, and that distance is the sum over blocks of
-dimensions. Two vectors within the whole budget are therefore within a block's proportional
-share of it in at least one block. Vectors are rotated first, which spreads their length
-evenly over the blocks. Each block is then joined by range on a grid over its first dimensions:
-a vector goes to its own cell and to the neighbouring cells it is close enough to. What meets in a cell is
-compared exactly over all dimensions.
+"""Near-duplicate embeddings by cosine similarity: a filter by short vectors, then an exact comparison.
+
+Vectors are rotated, which spreads their length evenly over the dimensions. A short vector holds the first of them and,
+as its last number, the length of the rest. The cosine of two vectors is never above the product of their
+short ones, so pairs of short vectors with a lower product are settled. The few others form clusters, and only within
+a cluster are whole vectors brought together and compared over all dimensions.
+
+All short vectors of a label are compared, in large parts of which each pair meets once. That moves little data, but
+its work grows with the square of a label's vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import smallest_reachable, stored, table
+from lakeload.llm.common import stored, table
 from lakeload.operators.components import connected_components
-from lakeload.operators.skew import lookup_join
 
 MIN_COSINE = 0.98
-BLOCKS = 4
-GRID_DIMENSIONS = 3
-# Cells are this many times as wide as a block's largest distance.
-CELL_WIDTH = 1.5
-# Cells with more vectors are cut into parts of about this size, compared pair by pair.
-CELL_PART = 1024
-_SLACK = 1 + 1e-9
-_ROWS_AT_ONCE = 64
+SHORT_DIMENSIONS = 24
+# Short vectors are kept as 16-bit numbers, which changes a product by less than this.
+_SHORT_SLACK = 0.002
+# A label's short vectors are cut into parts of at most the larger size, and up to four parts even if they are smaller.
+SHORT_PART, SMALL_SHORT_PART = 1 << 18, 1 << 12
+# Clusters with more vectors are cut into parts of about this size.
+CELL_PART = 1 << 15
+_TILE = 512
+_PAIRS_AT_ONCE = 1 << 20
 
 
 @lru_cache
@@ -40,99 +42,122 @@ def _rotation(n: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(8).normal(size=(n, n)))[0]
 
 
-def _blocks(n: int) -> list[tuple[slice, float]]:
-    """Blocks of dimensions with their shares of the squared-distance budget."""
-    ends = np.linspace(0, n, min(BLOCKS, n) + 1).astype(int)
-    budget = 2 * (1 - MIN_COSINE) * _SLACK
-    return [(slice(a, b), budget * (b - a) / n) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-
-
 def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cells(vectors: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-    """For each block the cells that vectors go to: ``(block, at home, vector numbers, cells)``.
+def short_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors of at most ``SHORT_DIMENSIONS`` whose products are not below the cosines of ``vectors``, but for rounding."""
+    units = _units(vectors)
+    if units.shape[1] > SHORT_DIMENSIONS:
+        first = units @ _rotation(units.shape[1])[:, : SHORT_DIMENSIONS - 1]
+        rest = np.sqrt(np.maximum(1 - (first**2).sum(axis=1, keepdims=True), 0))
+        units = np.hstack([first, rest])
+    return units.astype(np.float16)
 
-    Of two neighbouring cells only the first one's vectors visit the other, so a pair meets once per block.
-    """
-    rotated = _units(vectors) @ _rotation(vectors.shape[1])
-    for number, (dimensions, budget) in enumerate(_blocks(vectors.shape[1])):
-        spots = rotated[:, dimensions][:, :GRID_DIMENSIONS] / (CELL_WIDTH * np.sqrt(budget))
-        home = np.floor(spots)
-        yield number, True, np.arange(len(spots)), home.astype(np.int64)
-        for step in product((-1, 0, 1), repeat=spots.shape[1]):
-            if step > (0,) * len(step):
-                step = np.array(step)
-                away = np.where(step > 0, home + 1 - spots, np.where(step < 0, spots - home, 0))
-                near = (away**2).sum(axis=1) <= _SLACK / CELL_WIDTH**2
-                yield number, False, np.flatnonzero(near), (home[near] + step).astype(np.int64)
-
-
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send every usable vector to its cells."""
+
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows; null components become NaN."""
+    return embeddings.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(embeddings), -1)
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The short vector of every usable vector."""
     for batch in batches:
-        sizes = [len(v) if v and None not in v and np.isfinite(v).all() and np.any(v) else 0 for v in batch.column("embedding").to_pylist()]
-        for size in set(sizes) - {0}:
-            same = batch.filter(pa.array([s == size for s in sizes]))
-            vectors = np.array(same.column("embedding").to_pylist(), float)
-            spelled = pa.array([v.tobytes() for v in vectors], pa.binary())
-            labels = same.column("label").to_pylist()
-            for block, home, which, cells in _cells(vectors):
-                names = [f"{labels[i]}/{size}/{block}/{'/'.join(map(str, cell))}" for i, cell in zip(which, cells.tolist(), strict=True)]
-                columns = [pa.array(names, pa.string()), pa.array([block] * len(which), pa.int32()), pa.array([home] * len(which), pa.bool_())]
-                columns += [same.column("row").take(pa.array(which)), same.column("vec_id").take(pa.array(which)), spelled.take(pa.array(which))]
-                yield pa.RecordBatch.from_arrays(columns, names=["cell", "block", "home", "row", "vec_id", "vector"])
-
-
-def compare(vectors: np.ndarray, home: np.ndarray, part: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count each vector's links within a cell and find the components they form.
-
-    Two visitors are not compared, and with two parts at hand only pairs across them. A pair that is
-    close in several blocks is counted in the first of them.
+        sizes = pc.list_value_length(batch.column("embedding")).to_numpy()
+        for size in np.unique(sizes):
+            same = batch.filter(pa.array(sizes == size))
+            vectors = _matrix(same.column("embedding"))
+            usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+            short = pa.array([v.tobytes() for v in short_vectors(vectors[usable])], pa.binary())
+            same = same.filter(pa.array(usable))
+            yield pa.RecordBatch.from_arrays([same.column("group"), same.column("row"), short], names=["group", "row", "short"])
+
+
+def _merge(label: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Join the sets of each pair; ``label`` holds the smallest index of every index's set."""
+    i, j = (np.concatenate(side) for side in zip(*pairs, strict=True))
+    while True:
+        a, b = label[i], label[j]
+        if (a == b).all():
+            return label
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def compare(units: np.ndarray, part: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Link vectors whose product is at least ``least``: each one's number of links, and the smallest index it reaches.
+
+    With two parts at hand, which follow one another, only pairs across them are compared.
     """
-    units = _units(vectors)
-    rotated = units @ _rotation(vectors.shape[1])
-    blocks = _blocks(vectors.shape[1])
-    linked = np.zeros((len(units), len(units)), bool)
-    links = np.zeros(len(units), np.int64)
-    across = len(np.unique(part)) > 1
-    for start in range(0, len(units), _ROWS_AT_ONCE):
-        some = slice(start, start + _ROWS_AT_ONCE)
-        close = units[some] @ units.T >= MIN_COSINE
-        close &= home[some, None] | home
-        if across:
-            close &= part[some, None] != part
-        linked[some] = close
-        i, j = np.nonzero(close)
-        i += start
-        i, j = i[i != j], j[i != j]
-        apart = (rotated[i] - rotated[j]) ** 2
-        first = np.argmax(np.stack([apart[:, d].sum(axis=1) <= budget for d, budget in blocks]), axis=0)
-        links += np.bincount(i[first == block], minlength=len(units))
-    return links, smallest_reachable(linked)
+    n, cut = len(units), int(np.searchsorted(part, part[0], side="right"))
+    across = cut < n
+    links, label, pairs, waiting = np.zeros(n, np.int64), np.arange(n), [], 0
+    for a in range(0, cut, _TILE):
+        a_end = min(a + _TILE, cut)
+        for b in range(cut if across else a, n, _TILE):
+            product = units[a:a_end] @ units[b : b + _TILE].T
+            if product.max() < least:
+                continue
+            close = product >= least
+            if a == b:
+                close = np.triu(close, 1)
+            links[a:a_end] += close.sum(axis=1)
+            links[b : b + _TILE] += close.sum(axis=0)
+            i, j = np.nonzero(close & (label[a:a_end, None] != label[b : b + _TILE]))
+            pairs.append((i + a, j + b))
+            waiting += len(i)
+            if waiting > _PAIRS_AT_ONCE:
+                label, pairs, waiting = _merge(label, pairs), [], 0
+    return links, _merge(label, pairs) if pairs else label
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows with equal ``group``, ``low`` and ``high``, which follow one another, as one table each if there are several."""
+    waiting, last = [], None
+    for batch in batches:
+        keys = [batch.column(k) for k in ("group", "low", "high")]
+        changes = [pc.not_equal(k[1:], k[:-1]).to_numpy(zero_copy_only=False) for k in keys]
+        for start, end in pairwise([0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist(), len(batch)]):
+            if start == end:
+                continue
+            if start or last != [k[0].as_py() for k in keys]:
+                if sum(map(len, waiting)) > 1:
+                    yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(start, end - start))
+        if len(batch):
+            last = [k[-1].as_py() for k in keys]
+    if sum(map(len, waiting)) > 1:
+        yield pa.Table.from_batches(waiting)
+
+
+def _cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows that connect all those whose short vectors are close."""
+    for rows in _meetings(batches):
+        short = np.frombuffer(b"".join(rows["short"].to_pylist()), np.float16).reshape(len(rows), -1).astype(np.float32)
+        _, label = compare(short, rows["part"].to_numpy(), MIN_COSINE - _SHORT_SLACK)
+        row, linked = rows["row"].to_numpy(), np.flatnonzero(label != np.arange(len(label)))
+        yield pa.RecordBatch.from_arrays([pa.array(row[linked]), pa.array(row[label[linked]])], names=["src", "dst"])
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    group, rows = None, []
+    """Compare the whole vectors of each cluster: links of every row, and pairs of ids that connect the linked ones."""
+    for rows in _meetings(batches):
+        units = _units(_matrix(rows["embedding"].combine_chunks()))
+        links, label = compare(units, rows["part"].to_numpy(), MIN_COSINE)
+        row, vec_id, linked = rows["row"].to_numpy(), rows["vec_id"].to_numpy(), np.flatnonzero(links)
+        columns = [row[linked], links[linked], vec_id[linked], vec_id[label[linked]]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "links", "src", "dst"])
 
-    def found() -> pa.RecordBatch:
-        vectors = np.stack([np.frombuffer(r["vector"]) for r in rows])
-        home, part = np.array([r["home"] for r in rows]), np.array([r["part"] for r in rows])
-        links, label = compare(vectors, home, part, rows[0]["block"])
-        out = [{"row": r["row"], "links": int(n), "src": r["vec_id"], "dst": rows[j]["vec_id"]} for r, n, j in zip(rows, links, label, strict=True) if n or r is not rows[j]]
-        return pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("row", "links", "src", "dst")]))
 
-    for batch in batches:
-        for row in batch.to_pylist():
-            key = row["cell"], row["low"], row["high"]
-            if key != group:
-                if len(rows) > 1:
-                    yield found()
-                group, rows = key, []
-            rows.append(row)
-    if len(rows) > 1:
-        yield found()
+def _bring_together(rows: DataFrame, parts: Column) -> DataFrame:
+    """Send rows to the tasks that compare their ``group``, cut into so many ``parts``; every two parts meet in one place."""
+    dealt = rows.withColumn("parts", parts.cast("bigint")).withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    pairs = pairs.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("parts", "other")
+    return pairs.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "part")
 
 
 def similar_vectors(vectors: DataFrame) -> DataFrame:
@@ -145,17 +170,18 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     those with a null label or ``vec_id`` or vectors of different lengths. Repeated rows link with each
     other. Other columns are ignored; an empty table gives no rows.
     """
-    rows = stored(vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", "label").withColumn("row", F.monotonically_increasing_id()))
-    usable = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL")
-    spread = usable.mapInArrow(_spread, "cell string, block int, home boolean, row bigint, vec_id bigint, vector binary")
-    # Counted apart from the vectors, so that a crowded cell never meets in one task.
-    sizes = spread.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    lasts = sizes.select("cell", F.floor((F.col("size") - 1) / CELL_PART).alias("last"))
-    parts = lookup_join(spread, lasts, "cell").withColumn("part", F.pmod(F.xxhash64("row"), F.col("last") + 1))
-    pairs = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
-    pairs = pairs.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("last", "other")
-    group = ["cell", "low", "high"]
-    together = pairs.repartition(*group).sortWithinPartitions(*group)
+    group = F.when(F.expr("vec_id IS NOT NULL AND label IS NOT NULL AND size(embedding) > 0"), F.concat_ws("/", F.col("label").cast("string"), F.size("embedding")))
+    rows = stored(vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", group.alias("group"), F.monotonically_increasing_id().alias("row")))
+    usable = rows.where("group IS NOT NULL")
+    # At most one in SMALL_SHORT_PART rows, so it is small enough for every task.
+    large = usable.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_SHORT_PART)
+    short = usable.select("group", "row", "embedding").mapInArrow(_shorten, "group string, row bigint, short binary")
+    parts = F.greatest(F.ceil(F.col("size") / SHORT_PART), F.least(F.lit(4), F.ceil(F.col("size") / SMALL_SHORT_PART)))
+    short = _bring_together(short.join(F.broadcast(large), "group", "left"), F.coalesce(parts, F.lit(1))).drop("size")
+    clusters = connected_components(short.mapInArrow(_cluster, "src bigint, dst bigint"))
+
+    members = rows.drop("group").join(clusters.select(F.col("node").alias("row"), F.col("component").alias("group"), "component_size"), "row")
+    together = _bring_together(members, F.ceil(F.col("component_size") / CELL_PART)).drop("component_size")
     found = stored(together.mapInArrow(_link, "row bigint, links bigint, src bigint, dst bigint"))
 
     links = found.groupBy("row").agg(F.sum("links").alias("n_links"))

@@ -171,3 +171,16 @@ def test_vectors_of_a_crowded_cell_count_all_their_links(spark):
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(vectors).collect()}
     assert got == dict.fromkeys(range(n), (n - 1, 0)) | {i: (0, i) for i in (n, n + 1)}
+
+
+def test_unrelated_vectors_take_little_shuffled_data(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getName(): f.length() for f in map(files.apply, range(files.size()))}
+
+    rows = [(i, v, 1) for i, v in enumerate(np.random.default_rng(4).normal(size=(5000, 64)).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    before = shuffled()
+    assert similar_vectors(vectors).where("n_links = 0 AND kept").count() == len(rows)
+    written = sum(size for name, size in shuffled().items() if name not in before)
+    assert 0 < written < 4 * len(rows) * 64 * 4
