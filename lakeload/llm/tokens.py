@@ -1,8 +1,9 @@
 """Token ids of whole texts, by a public BPE vocabulary with word ends, each new word encoded once.
 
 The vocabulary drops white space and never joins words, so a text's ids are those of
-its words in order. Most words of a corpus repeat. The words that are new in some texts go
-through the tokenizer together, with a sign between them that is a token of its own and in none of them.
+its words in order. Most words of a corpus repeat. Arrow splits the texts, numbers their distinct words and
+puts the ids together. The words that are new go through the tokenizer together: Latin words without their case and
+final sign, all others with a sign between them that is a token of its own and in none of them.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lakeload.llm.common import in_chunks
 
@@ -22,8 +24,11 @@ END_OF_DOCUMENT = 2
 _CACHE_BYTES = 48 << 20
 # What a remembered word takes besides its characters and ids.
 _BYTES_PER_WORD = 150
-_CHUNK_CHARACTERS = 1 << 20
+_CHUNK_CHARACTERS = 1 << 21
 _MARK = "~"
+# Latin letters, which the tokenizer only turns to lower case, and a sign that it always parts from them.
+_SIGNS = ".,:;!?"
+_LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_SIGNS}]?$"
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -36,6 +41,13 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark_id,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.sign_ids = pa.array([_packed(self.tokenizer.encode(s, add_special_tokens=False).ids) for s in _SIGNS], pa.binary())
+        # The same vocabulary for lower-case Latin words between spaces, which byte-level texts spell as below.
+        self.latin = Tokenizer(self.tokenizer.model)
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence([byte_level, pre_tokenizers.Split("Ġ", "removed")])
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -46,6 +58,12 @@ class WordEncoder:
         self.words.update(words)
         self.size += _BYTES_PER_WORD * len(words) + sum(map(len, words)) + sum(map(len, words.values()))
 
+    def _learn_latin(self, words: set[str]) -> None:
+        """Learn words of lower-case Latin letters, each of which ends at the only id that ends a word."""
+        ids = np.array(self.latin.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        self._remember({w: data[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)})
+
     def _learn(self, words: set[str]) -> None:
         plain = [w for w in words if _MARK not in w and "<|" not in w]
         ids = np.array(self.tokenizer.encode_batch_fast([f" {_MARK} ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
@@ -55,17 +73,31 @@ class WordEncoder:
         # These hold the mark, or may hold a special token.
         self._remember({w: _packed(self.tokenizer.encode(w, add_special_tokens=False).ids) for w in words.difference(plain)})
 
+    def _known(self, words: pa.Array, learn: Callable[[set[str]], None]) -> pa.Array:
+        """Ids of each word, after learning the new ones."""
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        new = set(words).difference(self.words)
+        self._remember({w: self.older[w] for w in new if w in self.older})
+        if new := new.difference(self.words):
+            learn(new)
+        return pa.array(map(self.words.__getitem__, words), pa.binary())
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        is_latin = pc.match_substring_regex(words, _LATIN_WORD)
+        latin, is_other = words.filter(is_latin), pc.invert(is_latin)
+        letters = self._known(pc.utf8_lower(pc.utf8_rtrim(latin, _SIGNS)), self._learn_latin)
+        signs = self.sign_ids.take(pc.index_in(pc.utf8_slice_codeunits(latin, -1), pa.array(list(_SIGNS))))
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_latin, pc.binary_join_element_wise(letters, signs.fill_null(b""), b""))
+        return pc.replace_with_mask(ids, is_other, self._known(words.filter(is_other), self._learn))
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text; the texts are held as words, so they should be short together."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set().union(*words)
         if self.size > _CACHE_BYTES:
             self.words, self.older, self.size = {}, self.words, 0
-        new = distinct.difference(self.words)
-        self._remember({w: self.older[w] for w in new if w in self.older})
-        if new := new.difference(self.words):
-            self._learn(new)
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = words.values.dictionary_encode()
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def encode_long(self, text: str) -> bytes:
         """Ids of one text of any length, a run of words at a time."""

@@ -161,6 +161,16 @@ def test_token_ids_equal_the_tokenizer():
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_latin_words_are_learnt_without_case_and_final_sign():
+    path = packing.default_tokenizer()
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    texts = ["The the, THE\tthe. École école! ÉCOLE?", "the... the's J\u030c j\u030c A\u0301, ~ ,", " ".join(f"x{chr(c)}Y{chr(c)}." for c in range(33, 0x250)), "\x1cthe\x85the\xa0the"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder.forget()
+    encoder.encode(texts[:1])
+    assert set(encoder.words) == {"the", "école"}
+
+
 def test_packing_places_every_piece_once(spark):
     lengths = [1, 2, 4096, 700, 700, 3396, 1365, 1365, 1366] + [(i * 37) % 900 + 1 for i in range(400)]
     pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id bigint, length bigint")
